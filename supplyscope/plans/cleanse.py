@@ -239,13 +239,16 @@ KEPT_LINES_SQL = (
 )
 
 
-def with_cleansed(body: str) -> str:
-    """Prefix a query with CTEs naming every cleansed table."""
-    return (
-        "WITH kept_suppliers AS (" + CLEANSED_SUPPLIERS_SQL + "), "
-        "kept_departments AS (" + CLEANSED_DEPARTMENTS_SQL + "), "
-        "kept_contracts AS (" + CLEANSED_CONTRACTS_SQL + "), "
-        "kept_receipts AS (" + CLEANSED_RECEIPTS_SQL + "), "
-        "kept_lines AS (" + KEPT_LINES_SQL + "), "
-        "line_rows AS (" + LINE_ROWS_SQL + ") " + body
-    )
+def with_cleansed(body: str, *ctes: str) -> str:
+    """Prefix a query with CTEs naming every cleansed table, then ``ctes``
+    (each ``name AS (...)``)."""
+    named = [
+        "kept_suppliers AS (" + CLEANSED_SUPPLIERS_SQL + ")",
+        "kept_departments AS (" + CLEANSED_DEPARTMENTS_SQL + ")",
+        "kept_contracts AS (" + CLEANSED_CONTRACTS_SQL + ")",
+        "kept_receipts AS (" + CLEANSED_RECEIPTS_SQL + ")",
+        "kept_lines AS (" + KEPT_LINES_SQL + ")",
+        "line_rows AS (" + LINE_ROWS_SQL + ")",
+        *ctes,
+    ]
+    return "WITH " + ", ".join(named) + " " + body
