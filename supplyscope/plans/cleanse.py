@@ -27,7 +27,7 @@ from supplyscope.sources.specs import (
     SUPPLIERS,
     TableSpec,
 )
-from supplyscope.sources.tables import Staged, read_staged
+from supplyscope.sources.tables import Staged, persist, read_staged
 
 # The load time used when a job is run for inspection rather than as a
 # scheduled load, so repeated runs give identical tables.
@@ -147,39 +147,40 @@ def line_rows(staged: Staged, load_ts=None) -> DataFrame:
     return cleanse_po_lines(staged.po_lines, staged.contracts, load_ts, contract_match="join")
 
 
-# Jobs over a folder of staged Parquet tables, pinned load time.
+# Jobs over a folder of staged Parquet tables, pinned load time; each stores
+# its cleansed table and returns the stored copy.
 
 
 def cleanse_suppliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleanse_suppliers(read_staged(spark, tables_dir).suppliers)
+    return persist(spark, "dds", "suppliers", cleanse_suppliers(read_staged(spark, tables_dir).suppliers))
 
 
 def cleanse_departments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleanse_departments(read_staged(spark, tables_dir).departments)
+    return persist(spark, "dds", "departments", cleanse_departments(read_staged(spark, tables_dir).departments))
 
 
 def cleanse_contracts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleanse_contracts(read_staged(spark, tables_dir).contracts)
+    return persist(spark, "dds", "contracts", cleanse_contracts(read_staged(spark, tables_dir).contracts))
 
 
 def cleanse_contracts_default_lead_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleanse_contracts(read_staged(spark, tables_dir).contracts, default_lead_days=0)
+    return persist(spark, "dds", "contracts", cleanse_contracts(read_staged(spark, tables_dir).contracts, default_lead_days=0))
 
 
 def cleanse_po_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return line_rows(read_staged(spark, tables_dir))
+    return persist(spark, "dds", "po_lines", line_rows(read_staged(spark, tables_dir)))
 
 
 def cleanse_po_lines_exists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kept_lines(read_staged(spark, tables_dir))
+    return persist(spark, "dds", "po_lines", kept_lines(read_staged(spark, tables_dir)))
 
 
 def cleanse_receipts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleanse_receipts(read_staged(spark, tables_dir).receipts_qc)
+    return persist(spark, "dds", "receipts_qc", cleanse_receipts(read_staged(spark, tables_dir).receipts_qc))
 
 
 def cleanse_receipts_null_false_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleanse_receipts(read_staged(spark, tables_dir).receipts_qc, null_as_false=True)
+    return persist(spark, "dds", "receipts_qc", cleanse_receipts(read_staged(spark, tables_dir).receipts_qc, null_as_false=True))
 
 
 # Reference SQL (DuckDB) over the staged tables registered as views under their

@@ -27,7 +27,7 @@ from supplyscope.functions.ratios import percent, round_ratio, sql_percent, sql_
 from supplyscope.operators.relational import lookup
 from supplyscope.plans.cleanse import cleanse_departments, cleanse_receipts, cleanse_suppliers, kept_lines, line_rows, with_cleansed
 from supplyscope.sources.specs import FLAG_NO_CONTRACT, UNSPECIFIED_REASON
-from supplyscope.sources.tables import Staged, read_staged
+from supplyscope.sources.tables import Staged, persist, read_staged
 
 
 def desc_nulls_first(c: str) -> Column:
@@ -205,7 +205,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> Staged:
 
 def supplier_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _inputs(spark, tables_dir)
-    return supplier_delay(line_rows(s), cleanse_receipts(s.receipts_qc), cleanse_suppliers(s.suppliers))
+    return persist(spark, "dm", "supplier_delay", supplier_delay(line_rows(s), cleanse_receipts(s.receipts_qc), cleanse_suppliers(s.suppliers)), ordered=True)
 
 
 def supplier_delay_by_exists_flag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,26 +215,28 @@ def supplier_delay_by_exists_flag_job(spark: SparkSession, tables_dir: str) -> D
 
 def supplier_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _inputs(spark, tables_dir)
-    return supplier_rejects(cleanse_receipts(s.receipts_qc), line_rows(s), cleanse_suppliers(s.suppliers))
+    mart = supplier_rejects(cleanse_receipts(s.receipts_qc), line_rows(s), cleanse_suppliers(s.suppliers))
+    return persist(spark, "dm", "supplier_rejects", mart, ordered=True)
 
 
 def supplier_reject_reasons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _inputs(spark, tables_dir)
-    return supplier_reject_reasons(cleanse_receipts(s.receipts_qc), line_rows(s), cleanse_suppliers(s.suppliers))
+    mart = supplier_reject_reasons(cleanse_receipts(s.receipts_qc), line_rows(s), cleanse_suppliers(s.suppliers))
+    return persist(spark, "dm", "supplier_reject_reasons", mart, ordered=True)
 
 
 def contract_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return contract_share(line_rows(_inputs(spark, tables_dir)))
+    return persist(spark, "dm", "contract_share", contract_share(line_rows(_inputs(spark, tables_dir))), ordered=True)
 
 
 def no_contract_suppliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _inputs(spark, tables_dir)
-    return no_contract_suppliers(line_rows(s), cleanse_suppliers(s.suppliers))
+    return persist(spark, "dm", "no_contract_suppliers", no_contract_suppliers(line_rows(s), cleanse_suppliers(s.suppliers)), ordered=True)
 
 
 def no_contract_depts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _inputs(spark, tables_dir)
-    return no_contract_depts(line_rows(s), cleanse_departments(s.departments))
+    return persist(spark, "dm", "no_contract_depts", no_contract_depts(line_rows(s), cleanse_departments(s.departments)), ordered=True)
 
 
 def line_delay_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:

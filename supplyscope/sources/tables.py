@@ -169,3 +169,15 @@ class TableStore:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def persist(spark: SparkSession, layer: str, name: str, df: DataFrame, ordered: bool = False, root: str | None = None) -> DataFrame:
+    """Write ``df`` as table ``layer.name`` of a store and return the stored
+    table.  Without ``root`` the store is a fresh folder under the session's
+    shared work folder.  ``ordered`` keeps the row order of a sorted report
+    (written as one file)."""
+    from supplyscope.session import fresh_folder
+
+    store = TableStore(spark, root or fresh_folder(spark, "tables"))
+    store.replace_layer(layer, {name: df}, ordered={name} if ordered else None)
+    return store.read(layer, name)
