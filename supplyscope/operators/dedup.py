@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 _ROW = "_kept_row"
 
 
-def dedup_by_key(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Keep one whole row per distinct ``key`` value; all NULL keys form one group."""
+def dedup_by_key(df: DataFrame, key: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """Keep one whole row per distinct ``key`` value (one or more columns);
+    all NULL keys form one group."""
     cols = list(columns or df.columns)
-    return df.groupBy(key).agg(F.max(F.struct(*[F.col(c) for c in cols])).alias(_ROW)).select(
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in cols])).alias(_ROW)).select(
         *[F.col(f"{_ROW}.{c}").alias(c) for c in cols]
     )
 
@@ -40,13 +42,14 @@ def dedup_latest(df: DataFrame, key: str, version: str, columns: Sequence[str] |
     return df.groupBy(key).agg(F.max(ranked).alias(_ROW)).select(*[F.col(f"{_ROW}.{c}").alias(c) for c in cols])
 
 
-def sql_dedup(source: str, key: str, columns: Sequence[str], version: str | None = None) -> str:
+def sql_dedup(source: str, key: str | Sequence[str], columns: Sequence[str], version: str | None = None) -> str:
     """The same survivor rule as DuckDB SQL text (for reference queries)."""
     order = [f'"{c}" DESC NULLS LAST' for c in columns]
     if version:
         order = [f'("{version}" IS NULL) DESC', f'"{version}" DESC NULLS LAST'] + order
     cols = ", ".join(f'"{c}"' for c in columns)
+    keys = ", ".join(f'"{k}"' for k in ([key] if isinstance(key, str) else key))
     return (
-        f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY \"{key}\" ORDER BY {', '.join(order)}) AS _rn "
+        f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {', '.join(order)}) AS _rn "
         f"FROM {source}) WHERE _rn = 1"
     )

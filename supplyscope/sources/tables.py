@@ -105,7 +105,8 @@ class TableStore:
     def _pointer_dir(self, layer: str, table: str) -> str:
         return f"{self._table_dir(layer, table)}/_pointers"
 
-    def current_run(self, layer: str, table: str) -> str | None:
+    def current_runs(self, layer: str, table: str) -> list[str] | None:
+        """The run folders that make up the live table, or None if never written."""
         from pyspark.errors import AnalysisException
 
         try:
@@ -119,19 +120,19 @@ class TableStore:
         pointers = [json.loads(r[0]) for r in rows if r[0]]
         if not pointers:
             return None
-        return max(pointers, key=lambda p: p["seq"])["run"]
+        return max(pointers, key=lambda p: p["seq"])["runs"]
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.current_run(layer, table) is not None
+        return self.current_runs(layer, table) is not None
 
-    def path_of(self, layer: str, table: str) -> str:
-        run = self.current_run(layer, table)
-        if run is None:
+    def paths_of(self, layer: str, table: str) -> list[str]:
+        runs = self.current_runs(layer, table)
+        if runs is None:
             raise FileNotFoundError(f"table {layer}.{table} has never been written")
-        return f"{self._table_dir(layer, table)}/{run}"
+        return [f"{self._table_dir(layer, table)}/{run}" for run in runs]
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path_of(layer, table))
+        return self.spark.read.parquet(*self.paths_of(layer, table))
 
     def write_run(self, layer: str, table: str, df: DataFrame, run_id: str, single_file: bool = False) -> str:
         """Write the data of one table for a run without making it live."""
@@ -140,15 +141,16 @@ class TableStore:
         out.write.mode("errorifexists").parquet(f"{self._table_dir(layer, table)}/{run}")
         return run
 
-    def publish(self, layer: str, table: str, run: str) -> None:
-        """Make a written run the live version of a table."""
+    def publish(self, layer: str, table: str, runs: str | list[str]) -> None:
+        """Make written runs the live version of a table."""
+        runs = [runs] if isinstance(runs, str) else list(runs)
         seq = time.time_ns()
-        payload = json.dumps({"seq": seq, "run": run})
+        payload = json.dumps({"seq": seq, "runs": runs})
         (
             self.spark.createDataFrame([(payload,)], "value string")
             .coalesce(1)
             .write.mode("errorifexists")
-            .text(f"{self._pointer_dir(layer, table)}/{seq:020d}-{run}")
+            .text(f"{self._pointer_dir(layer, table)}/{seq:020d}-{runs[-1]}")
         )
 
     def replace_layer(self, layer: str, tables: dict[str, DataFrame], ordered: set[str] | None = None) -> dict[str, int]:
@@ -166,6 +168,15 @@ class TableStore:
             self.publish(layer, name, run)
         return {name: self.read(layer, name).count() for name in tables}
 
+    def append(self, layer: str, table: str, df: DataFrame) -> str:
+        """Add rows to a table: the rows go to a new run folder, then a new
+        pointer lists the old runs plus the new one.  A failure before the
+        pointer is written leaves the table as it was."""
+        previous = self.current_runs(layer, table) or []
+        run = self.write_run(layer, table, df, new_run_id())
+        self.publish(layer, table, [*previous, run])
+        return run
+
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
