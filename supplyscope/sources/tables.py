@@ -153,6 +153,10 @@ class TableStore:
             .text(f"{self._pointer_dir(layer, table)}/{seq:020d}-{runs[-1]}")
         )
 
+    def begin(self) -> "PendingWrites":
+        """Start a group of writes that becomes live together."""
+        return PendingWrites(self)
+
     def replace_layer(self, layer: str, tables: dict[str, DataFrame], ordered: set[str] | None = None) -> dict[str, int]:
         """Write every table of a layer, then switch all pointers.
 
@@ -161,11 +165,10 @@ class TableStore:
         row order of a sorted report survives a read.  Returns row counts of
         the stored tables.
         """
-        run_id = new_run_id()
-        ordered = ordered or set()
-        runs = {name: self.write_run(layer, name, df, run_id, single_file=name in ordered) for name, df in tables.items()}
-        for name, run in runs.items():
-            self.publish(layer, name, run)
+        pending = self.begin()
+        for name, df in tables.items():
+            pending.write(layer, name, df, single_file=name in (ordered or set()))
+        pending.commit()
         return {name: self.read(layer, name).count() for name in tables}
 
     def append(self, layer: str, table: str, df: DataFrame) -> str:
@@ -192,3 +195,34 @@ def persist(spark: SparkSession, layer: str, name: str, df: DataFrame, ordered:
     store = TableStore(spark, root or fresh_folder(spark, "tables"))
     store.replace_layer(layer, {name: df}, ordered={name} if ordered else None)
     return store.read(layer, name)
+
+
+class PendingWrites:
+    """Tables written for one run but not yet live.
+
+    Later steps of the run can read what earlier steps wrote; ``commit``
+    switches every pointer at the end, so a failure at any step leaves all
+    live tables as they were.
+    """
+
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.run_id = new_run_id()
+        self.runs: dict[tuple[str, str], str] = {}
+
+    def write(self, layer: str, table: str, df: DataFrame, single_file: bool = False) -> str:
+        run = self.store.write_run(layer, table, df, self.run_id, single_file=single_file)
+        self.runs[(layer, table)] = run
+        return run
+
+    def read(self, layer: str, table: str) -> DataFrame:
+        """The pending version of a table if this run wrote it, else the live one."""
+        run = self.runs.get((layer, table))
+        if run is None:
+            return self.store.read(layer, table)
+        return self.store.spark.read.parquet(f"{self.store.root}/{layer}/{table}/{run}")
+
+    def commit(self) -> None:
+        for (layer, table), run in self.runs.items():
+            self.store.publish(layer, table, run)
+
