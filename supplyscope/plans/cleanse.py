@@ -63,7 +63,7 @@ def deduplicate(stg: DataFrame, spec: TableSpec) -> DataFrame:
     return dedup_by_key(stg, spec.key, spec.column_names)
 
 
-def _typed(kept: DataFrame, spec: TableSpec, overrides: dict[str, Column] | None = None) -> list[Column]:
+def typed_columns(kept: DataFrame, spec: TableSpec, overrides: dict[str, Column] | None = None) -> list[Column]:
     overrides = overrides or {}
     return [overrides.get(c, typed_column(spec, c, r)).alias(c) for c, r in spec.columns]
 
@@ -71,12 +71,12 @@ def _typed(kept: DataFrame, spec: TableSpec, overrides: dict[str, Column] | None
 def cleanse_suppliers(stg: DataFrame, load_ts=None) -> DataFrame:
     """Latest version per supplier (greatest raw ``updated_at``, NULL first)."""
     kept = deduplicate(stg, SUPPLIERS)
-    return kept.select(*_typed(kept, SUPPLIERS), load_ts_column(load_ts).alias("load_dttm"))
+    return kept.select(*typed_columns(kept, SUPPLIERS), load_ts_column(load_ts).alias("load_dttm"))
 
 
 def cleanse_departments(stg: DataFrame, load_ts=None) -> DataFrame:
     kept = deduplicate(stg, DEPARTMENTS)
-    return kept.select(*_typed(kept, DEPARTMENTS), load_ts_column(load_ts).alias("load_dttm"))
+    return kept.select(*typed_columns(kept, DEPARTMENTS), load_ts_column(load_ts).alias("load_dttm"))
 
 
 def cleanse_contracts(stg: DataFrame, load_ts=None, default_lead_days: int | None = None) -> DataFrame:
@@ -87,14 +87,14 @@ def cleanse_contracts(stg: DataFrame, load_ts=None, default_lead_days: int | Non
     if default_lead_days is not None:
         lead = typed_column(CONTRACTS, "agreed_lead_time_days", "int")
         overrides["agreed_lead_time_days"] = F.coalesce(lead, F.lit(default_lead_days))
-    return kept.select(*_typed(kept, CONTRACTS, overrides), load_ts_column(load_ts).alias("load_dttm"))
+    return kept.select(*typed_columns(kept, CONTRACTS, overrides), load_ts_column(load_ts).alias("load_dttm"))
 
 
 def cleanse_receipts(stg: DataFrame, load_ts=None, null_as_false: bool = False) -> DataFrame:
     """One row per receipt with ``is_rejected = qty_rejected > 0``; a NULL
     quantity gives a NULL flag unless ``null_as_false``."""
     kept = deduplicate(stg, RECEIPTS)
-    typed = kept.select(*_typed(kept, RECEIPTS))
+    typed = kept.select(*typed_columns(kept, RECEIPTS))
     return typed.select(
         *typed.columns,
         reject_flag(F.col("qty_rejected"), null_as_false).alias("is_rejected"),
@@ -115,7 +115,7 @@ def cleanse_po_lines(stg_lines: DataFrame, stg_contracts: DataFrame, load_ts=Non
     if contract_match not in ("join", "exists"):
         raise ValueError("contract_match must be 'join' or 'exists'")
     kept = deduplicate(stg_lines, PO_LINES)
-    typed = kept.select(*_typed(kept, PO_LINES))
+    typed = kept.select(*typed_columns(kept, PO_LINES))
     cid = F.col("contract_id")
     if contract_match == "join":
         statuses = stg_contracts.where(F.col("contract_id").isNotNull()).select(
