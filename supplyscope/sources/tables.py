@@ -83,44 +83,57 @@ def read_staged(spark: SparkSession, tables_dir: str) -> Staged:
 
 
 class TableStore:
-    """Named tables under one root folder, replaced per layer without a
-    window in which a table is missing or half written.
-
-    Layout: ``<root>/<layer>/<table>/run-<id>/`` holds the data of one run and
-    ``<root>/<layer>/<table>/_pointers/<seq>-<run>/`` holds a one-line JSON
-    pointer.  Publishing adds a new pointer and never deletes anything; the
-    pointer with the highest sequence is live.  Readers therefore see either
-    the old or the new run, never a partial one.  Switching the pointers of
-    several tables is not atomic across tables: a reader between two switches
-    can see one new and one old table.
+    """Named tables under one root folder, replaced without a window in
+    which a table is missing or half written.
+
+    Layout: ``<root>/<layer>/<table>/run-<id>/`` holds the data of one write
+    and ``<root>/_commits/<seq>-<id>/`` holds one commit: a JSON line per
+    table naming the run folders that make it up.  A commit is written only
+    after all its data is, and nothing is ever deleted, so readers see either
+    the old or the new version of every table of a commit.  For each table
+    the commit with the highest sequence wins.
+
+    A store object reads the commit log once and then follows its own
+    commits; call :meth:`refresh` to see commits made by another process.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._live: dict[tuple[str, str], tuple[int, list[str]]] | None = None
 
     def _table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def _pointer_dir(self, layer: str, table: str) -> str:
-        return f"{self._table_dir(layer, table)}/_pointers"
+    def _commit_dir(self) -> str:
+        return f"{self.root}/_commits"
+
+    def refresh(self) -> None:
+        self._live = None
+
+    def _log(self) -> dict[tuple[str, str], tuple[int, list[str]]]:
+        if self._live is None:
+            from pyspark.errors import AnalysisException
+
+            live: dict[tuple[str, str], tuple[int, list[str]]] = {}
+            try:
+                rows = self.spark.read.option("recursiveFileLookup", "true").text(self._commit_dir()).collect()
+            except AnalysisException:
+                rows = []
+            for row in rows:
+                if not row[0]:
+                    continue
+                entry = json.loads(row[0])
+                key = (entry["layer"], entry["table"])
+                if key not in live or entry["seq"] > live[key][0]:
+                    live[key] = (entry["seq"], entry["runs"])
+            self._live = live
+        return self._live
 
     def current_runs(self, layer: str, table: str) -> list[str] | None:
         """The run folders that make up the live table, or None if never written."""
-        from pyspark.errors import AnalysisException
-
-        try:
-            rows = (
-                self.spark.read.option("recursiveFileLookup", "true")
-                .text(self._pointer_dir(layer, table))
-                .collect()
-            )
-        except AnalysisException:
-            return None
-        pointers = [json.loads(r[0]) for r in rows if r[0]]
-        if not pointers:
-            return None
-        return max(pointers, key=lambda p: p["seq"])["runs"]
+        entry = self._log().get((layer, table))
+        return None if entry is None else entry[1]
 
     def exists(self, layer: str, table: str) -> bool:
         return self.current_runs(layer, table) is not None
@@ -141,43 +154,45 @@ class TableStore:
         out.write.mode("errorifexists").parquet(f"{self._table_dir(layer, table)}/{run}")
         return run
 
-    def publish(self, layer: str, table: str, runs: str | list[str]) -> None:
-        """Make written runs the live version of a table."""
-        runs = [runs] if isinstance(runs, str) else list(runs)
+    def publish(self, tables: dict[tuple[str, str], list[str]]) -> None:
+        """Make written runs the live versions of their tables, in one commit."""
+        if not tables:
+            return
         seq = time.time_ns()
-        payload = json.dumps({"seq": seq, "runs": runs})
+        lines = [json.dumps({"seq": seq, "layer": layer, "table": table, "runs": runs}) for (layer, table), runs in tables.items()]
         (
-            self.spark.createDataFrame([(payload,)], "value string")
+            self.spark.createDataFrame([(line,) for line in lines], "value string")
             .coalesce(1)
             .write.mode("errorifexists")
-            .text(f"{self._pointer_dir(layer, table)}/{seq:020d}-{runs[-1]}")
+            .text(f"{self._commit_dir()}/{seq:020d}-{new_run_id()}")
         )
+        log = self._log()
+        for key, runs in tables.items():
+            log[key] = (seq, list(runs))
 
     def begin(self) -> "PendingWrites":
         """Start a group of writes that becomes live together."""
         return PendingWrites(self)
 
-    def replace_layer(self, layer: str, tables: dict[str, DataFrame], ordered: set[str] | None = None) -> dict[str, int]:
-        """Write every table of a layer, then switch all pointers.
+    def replace_layer(self, layer: str, tables: dict[str, DataFrame], ordered: set[str] | None = None) -> None:
+        """Write every table of a layer, then make them live in one commit.
 
-        If any write fails, no pointer moves and the previous tables stay
+        If any write fails, nothing is committed and the previous tables stay
         readable.  Tables named in ``ordered`` are written as one file so the
-        row order of a sorted report survives a read.  Returns row counts of
-        the stored tables.
+        row order of a sorted report survives a read.
         """
         pending = self.begin()
         for name, df in tables.items():
             pending.write(layer, name, df, single_file=name in (ordered or set()))
         pending.commit()
-        return {name: self.read(layer, name).count() for name in tables}
 
     def append(self, layer: str, table: str, df: DataFrame) -> str:
-        """Add rows to a table: the rows go to a new run folder, then a new
-        pointer lists the old runs plus the new one.  A failure before the
-        pointer is written leaves the table as it was."""
+        """Add rows to a table: the rows go to a new run folder, then a commit
+        lists the old runs plus the new one.  A failure before the commit
+        leaves the table as it was."""
         previous = self.current_runs(layer, table) or []
         run = self.write_run(layer, table, df, new_run_id())
-        self.publish(layer, table, [*previous, run])
+        self.publish({(layer, table): [*previous, run]})
         return run
 
 
@@ -223,6 +238,5 @@ class PendingWrites:
         return self.store.spark.read.parquet(f"{self.store.root}/{layer}/{table}/{run}")
 
     def commit(self) -> None:
-        for (layer, table), run in self.runs.items():
-            self.store.publish(layer, table, run)
+        self.store.publish({key: [run] for key, run in self.runs.items()})
 
