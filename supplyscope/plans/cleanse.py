@@ -21,7 +21,6 @@ from supplyscope.sources.specs import (
     ACTIVE_CONTRACT_STATUS,
     CONTRACTS,
     DEPARTMENTS,
-    FLAG_NO_CONTRACT,
     PO_LINES,
     RECEIPTS,
     SUPPLIERS,
@@ -128,13 +127,14 @@ def cleanse_po_lines(stg_lines: DataFrame, stg_contracts: DataFrame, load_ts=Non
             .agg(F.max(F.col("status") == F.lit(ACTIVE_CONTRACT_STATUS)).alias("_active"))
             .select("_cid", F.when(F.col("_active"), F.lit(ACTIVE_CONTRACT_STATUS)).alias("_status"))
         )
-    # Off-contract lines (NULL id) cannot match; keep them out of the join so
-    # they do not gather in the shuffle partition of the NULL key.
-    with_id = typed.where(cid.isNotNull())
-    matched = with_id.join(statuses, with_id["contract_id"] == statuses["_cid"], "left")
-    flagged = matched.select(*typed.columns, contract_flag(F.col("contract_id"), F.col("_status")).alias("contract_flag"))
-    off = typed.where(cid.isNull()).select(*typed.columns, F.lit(FLAG_NO_CONTRACT).alias("contract_flag"))
-    return flagged.unionByName(off).withColumn("load_dttm", load_ts_column(load_ts))
+    # One left join: contract rows are few per id, so the planner broadcasts
+    # them when their measured size allows and the lines keep their
+    # partitioning on po_line_id.  Otherwise it is a sort-merge join whose
+    # hot partitions (a busy contract, or the NULL id of off-contract lines)
+    # adaptive execution splits.
+    matched = typed.join(statuses, typed["contract_id"] == statuses["_cid"], "left")
+    flag = contract_flag(cid, F.col("_status")).alias("contract_flag")
+    return matched.select(*typed.columns, flag, load_ts_column(load_ts).alias("load_dttm"))
 
 
 def kept_lines(staged: Staged, load_ts=None) -> DataFrame:
