@@ -849,3 +849,64 @@ WAREHOUSE_WEEKLY_RECEIPTS_SQL = with_cleansed(
     "SELECT warehouse, CAST(date_trunc('week', receipt_date) AS DATE) AS week_start, count(*) AS receipts, "
     "CAST(sum(qty_received) AS BIGINT) AS qty_received_total FROM kept_receipts GROUP BY warehouse, date_trunc('week', receipt_date)"
 )
+
+
+# Further checks and trends.
+
+
+def receipts_before_order(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Receipts dated on or before their line's order date: a goods receipt
+    cannot precede the order, so these point at wrong dates or wrong line
+    references."""
+    r = receipts.where(F.col("po_line_id").isNotNull()).select("receipt_id", "po_line_id", "receipt_date")
+    joined = r.join(lines.select("po_line_id", "supplier_id", "po_date"), "po_line_id")
+    return joined.where(F.col("receipt_date") <= F.col("po_date")).select(
+        "receipt_id", "po_line_id", "supplier_id", "po_date", "receipt_date", F.datediff("po_date", "receipt_date").alias("days_early")
+    )
+
+
+def receipts_before_order_job(spark, tables_dir):
+    lines, receipts, _ = _lines_receipts(spark, tables_dir)
+    return receipts_before_order(lines, receipts)
+
+
+def supplier_price_drift(lines: DataFrame) -> DataFrame:
+    """Mean unit price per item, supplier and order month, with the change
+    against the same pair's previous month that has orders.  The window per
+    (item, supplier) runs over monthly rows, at most one per month."""
+    monthly = lines.where(F.col("item_id").isNotNull() & F.col("supplier_id").isNotNull()).groupBy(
+        "item_id", "supplier_id", month_text(F.col("po_date")).alias("month")
+    ).agg(F.count(F.lit(1)).alias("lines"), F.sum("unit_price").alias("_sum_price"))
+    avg = round_ratio(F.col("_sum_price"), F.col("lines"), num_scale=2)
+    with_avg = monthly.select("item_id", "supplier_id", "month", "lines", avg.alias("avg_unit_price"))
+    w = Window.partitionBy("item_id", "supplier_id").orderBy("month")
+    prev = F.lag("avg_unit_price").over(w)
+    return with_avg.select(
+        "item_id",
+        "supplier_id",
+        "month",
+        "lines",
+        "avg_unit_price",
+        prev.alias("prev_avg_unit_price"),
+        percent(F.col("avg_unit_price") - prev, prev, num_scale=2, den_scale=2).alias("change_pct"),
+    )
+
+
+def supplier_price_drift_job(spark, tables_dir):
+    return supplier_price_drift(kept_lines(_staged(spark, tables_dir)))
+
+
+RECEIPTS_BEFORE_ORDER_SQL = with_cleansed(
+    "SELECT r.receipt_id, r.po_line_id, l.supplier_id, l.po_date, r.receipt_date, "
+    "CAST(date_diff('day', r.receipt_date, l.po_date) AS INTEGER) AS days_early FROM kept_receipts AS r "
+    "JOIN kept_lines AS l ON l.po_line_id = r.po_line_id WHERE r.receipt_date <= l.po_date"
+)
+
+_AVG_PRICE = sql_round_ratio("sum(unit_price)", "count(*)", num_scale=2)
+SUPPLIER_PRICE_DRIFT_SQL = with_cleansed(
+    "SELECT item_id, supplier_id, month, lines, avg_unit_price, prev AS prev_avg_unit_price, "
+    + sql_percent("avg_unit_price - prev", "prev", num_scale=2, den_scale=2)
+    + " AS change_pct FROM (SELECT *, lag(avg_unit_price) OVER (PARTITION BY item_id, supplier_id ORDER BY month) AS prev FROM ("
+    f"SELECT item_id, supplier_id, strftime(po_date, '%Y-%m') AS month, count(*) AS lines, {_AVG_PRICE} AS avg_unit_price "
+    "FROM kept_lines WHERE item_id IS NOT NULL AND supplier_id IS NOT NULL GROUP BY item_id, supplier_id, strftime(po_date, '%Y-%m')))"
+)

@@ -34,6 +34,8 @@ NAMES = [
     "reject_reason_pareto",
     "quality_trend_monthly",
     "warehouse_weekly_receipts",
+    "receipts_before_order",
+    "supplier_price_drift",
 ]
 
 
