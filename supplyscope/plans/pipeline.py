@@ -43,7 +43,16 @@ MART_NAMES = (
     "no_contract_depts",
 )
 
-_RESULT_SCHEMA = "layer string, table_name string, row_count bigint"
+def stored_counts(store: TableStore, tables: list[tuple[str, str, str]]) -> DataFrame:
+    """(layer, table_name, row_count) of stored tables, as one lazy query:
+    ``tables`` holds (layer, stored name, reported name)."""
+    out = None
+    for layer, stored, reported in tables:
+        one = store.read(layer, stored).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(layer).alias("layer"), F.lit(reported).alias("table_name"), F.col("row_count").cast("bigint")
+        )
+        out = one if out is None else out.unionByName(one)
+    return out
 
 
 def _stage(pending: PendingWrites, data_dir: str, delimiter: str, encoding: str, multiline: bool) -> list[tuple[str, bool]]:
@@ -72,8 +81,9 @@ def stage_all(
     pending = store.begin()
     loaded = _stage(pending, data_dir, delimiter, encoding, multiline)
     pending.commit()
-    rows = [(name, ok, store.read("stg", name).count()) for name, ok in loaded]
-    return spark.createDataFrame(rows, "table_name string, loaded boolean, row_count bigint")
+    flags = spark.createDataFrame(loaded, "table_name string, loaded boolean")
+    counts = stored_counts(store, [("stg", name, name) for name, _ in loaded]).drop("layer")
+    return flags.join(counts, "table_name").select("table_name", "loaded", "row_count")
 
 
 def _cleanse(pending: PendingWrites, load_ts) -> None:
@@ -108,8 +118,7 @@ def cleanse_all(spark: SparkSession, store: TableStore, load_ts=None) -> DataFra
     pending = store.begin()
     _cleanse(pending, load_ts)
     pending.commit()
-    rows = [(CLEANSED_NAMES[n], store.read("dds", n).count()) for n in CLEANSED_NAMES]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    return stored_counts(store, [("dds", n, CLEANSED_NAMES[n]) for n in CLEANSED_NAMES]).drop("layer")
 
 
 def build_marts(spark: SparkSession, store: TableStore) -> DataFrame:
@@ -118,8 +127,7 @@ def build_marts(spark: SparkSession, store: TableStore) -> DataFrame:
     pending = store.begin()
     _marts(pending)
     pending.commit()
-    rows = [(n, store.read("dm", n).count()) for n in MART_NAMES]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    return stored_counts(store, [("dm", n, n) for n in MART_NAMES]).drop("layer")
 
 
 def full_refresh(
@@ -141,10 +149,10 @@ def full_refresh(
     _cleanse(pending, load_ts)
     _marts(pending)
     pending.commit()
-    rows = [("stg", spec.name, store.read("stg", spec.name).count()) for spec in ALL_SPECS]
-    rows += [("dds", CLEANSED_NAMES[n], store.read("dds", n).count()) for n in CLEANSED_NAMES]
-    rows += [("dm", n, store.read("dm", n).count()) for n in MART_NAMES]
-    return spark.createDataFrame(rows, _RESULT_SCHEMA)
+    tables = [("stg", spec.name, spec.name) for spec in ALL_SPECS]
+    tables += [("dds", n, CLEANSED_NAMES[n]) for n in CLEANSED_NAMES]
+    tables += [("dm", n, n) for n in MART_NAMES]
+    return stored_counts(store, tables)
 
 
 def csv_roundtrip(po_lines: DataFrame, folder: str) -> DataFrame:
