@@ -254,15 +254,22 @@ def exact_delay_percentiles_job(spark, tables_dir):
 
 
 def lead_time_vs_agreed(lines: DataFrame, receipts: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Days from order to last receipt against the contract's agreed lead."""
+    """Days from order to last receipt against the contract's agreed lead.
+
+    Received lines are first counted per (contract, supplier, actual days),
+    so a busy contract meets its single contract row as a handful of rows.
+    """
     rec = received_lines(lines.where(F.col("contract_id").isNotNull()), receipts, "po_date", "contract_id")
+    per_days = rec.groupBy("contract_id", "supplier_id", F.datediff("last_receipt_date", "po_date").alias("_actual")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     agreed = contracts.where(F.col("agreed_lead_time_days").isNotNull()).select("contract_id", "agreed_lead_time_days")
-    paired = rec.join(agreed, "contract_id").withColumn("_actual", F.datediff("last_receipt_date", "po_date"))
+    paired = per_days.join(agreed, "contract_id")
     agg = paired.groupBy("supplier_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("_actual").cast("bigint").alias("_sa"),
-        F.sum("agreed_lead_time_days").cast("bigint").alias("_sg"),
-        F.sum(F.when(F.col("_actual") > F.col("agreed_lead_time_days"), 1).otherwise(0)).cast("bigint").alias("lines_over_agreed"),
+        F.sum("_n").cast("bigint").alias("lines"),
+        F.sum(F.col("_actual") * F.col("_n")).cast("bigint").alias("_sa"),
+        F.sum(F.col("agreed_lead_time_days") * F.col("_n")).cast("bigint").alias("_sg"),
+        F.sum(F.when(F.col("_actual") > F.col("agreed_lead_time_days"), F.col("_n")).otherwise(0)).cast("bigint").alias("lines_over_agreed"),
     )
     return agg.select(
         "supplier_id",

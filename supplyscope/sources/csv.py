@@ -13,6 +13,9 @@ spelled out here.
   files (as :func:`write_csv_export` does) are still read in parallel.
 * A row with too few or too many fields fails the load (``FAILFAST`` with
   every column materialised).
+* Any charset Java knows can be named in ``encoding``; legacy ones such as
+  ``windows-1251`` need ``spark.sql.legacy.javaCharsets=true``.  Bytes that
+  are invalid in the charset become U+FFFD instead of failing the load.
 """
 
 from __future__ import annotations
