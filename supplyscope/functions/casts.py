@@ -43,16 +43,20 @@ def _strict(c: Column, parsed: Column, label: str, kind: str) -> Column:
 
 
 def strict_date(col: Column | str, label: str = "value") -> Column:
+    """The date of a ``YYYY-MM-DD`` text; any other non-NULL text fails."""
     c = _col(col)
     return _strict(c, parse_date(c), label, "date")
 
 
 def strict_int(col: Column | str, label: str = "value") -> Column:
+    """The 32-bit integer of a digit text; any other non-NULL text fails."""
     c = _col(col)
     return _strict(c, parse_int(c), label, "int")
 
 
 def strict_decimal(col: Column | str, label: str = "value", precision: int = 18, scale: int = 2) -> Column:
+    """The exact decimal of a text with at most two decimals; anything
+    else, or more digits than the type holds, fails."""
     c = _col(col)
     return _strict(c, parse_decimal(c, precision, scale), label, f"decimal({precision},{scale})")
 

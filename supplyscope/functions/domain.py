@@ -25,6 +25,8 @@ def delay_days(actual: Column, promised: Column) -> Column:
 
 
 def reject_flag(qty_rejected: Column, null_as_false: bool = False) -> Column:
+    """``qty_rejected > 0``; a NULL quantity gives NULL unless
+    ``null_as_false``."""
     flag = qty_rejected > F.lit(0)
     return F.coalesce(flag, F.lit(False)) if null_as_false else flag
 

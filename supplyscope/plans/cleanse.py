@@ -48,6 +48,7 @@ def now_load_ts() -> str:
 
 
 def typed_column(spec: TableSpec, column: str, rule: str) -> Column:
+    """One staged column treated by its rule (raw, clean or a strict cast)."""
     c = F.col(column)
     if rule == "raw":
         return c.alias(column)
@@ -57,12 +58,14 @@ def typed_column(spec: TableSpec, column: str, rule: str) -> Column:
 
 
 def deduplicate(stg: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per business key of a staged table, by the table's rule."""
     if spec.version:
         return dedup_latest(stg, spec.key, spec.version, spec.column_names)
     return dedup_by_key(stg, spec.key, spec.column_names)
 
 
 def typed_columns(kept: DataFrame, spec: TableSpec, overrides: dict[str, Column] | None = None) -> list[Column]:
+    """Every column of a table treated by its rule, with optional overrides."""
     overrides = overrides or {}
     return [overrides.get(c, typed_column(spec, c, r)).alias(c) for c, r in spec.columns]
 
@@ -74,6 +77,7 @@ def cleanse_suppliers(stg: DataFrame, load_ts=None) -> DataFrame:
 
 
 def cleanse_departments(stg: DataFrame, load_ts=None) -> DataFrame:
+    """One row per department with cleaned text."""
     kept = deduplicate(stg, DEPARTMENTS)
     return kept.select(*typed_columns(kept, DEPARTMENTS), load_ts_column(load_ts).alias("load_dttm"))
 

@@ -96,7 +96,7 @@ def upsert_po_lines(
     store: TableStore, batch_staged: DataFrame, stg_contracts: DataFrame, load_ts=None, layer: str = "dds", table: str = "po_lines"
 ) -> DataFrame:
     """Merge a staged batch of order lines into the stored cleansed lines by
-    line id; contract flags are judged against all staged contracts."""
+    line id; contract flags are tested against all staged contracts."""
     incoming = cleanse_po_lines(batch_staged, stg_contracts, load_ts, contract_match="exists")
     merged = merge_lines(store.read(layer, table), incoming) if store.exists(layer, table) else incoming
     store.replace_layer(layer, {table: merged})

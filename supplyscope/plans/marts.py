@@ -171,6 +171,8 @@ def off_contract_spend(lines: DataFrame, key: str) -> DataFrame:
 
 
 def no_contract_suppliers(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Off-contract spend, total spend and off-contract share per supplier
+    with any off-contract spend, sorted by share (NULLs first) then spend."""
     named = lookup(off_contract_spend(lines, "supplier_id"), suppliers, "supplier_id", ["supplier_name"])
     return named.select("supplier_id", "supplier_name", "amount_no_contract", "amount_total", "no_contract_share_pct").orderBy(
         desc_nulls_first("no_contract_share_pct"), desc_nulls_first("amount_no_contract"), F.col("supplier_id").asc_nulls_first()
@@ -178,6 +180,7 @@ def no_contract_suppliers(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 
 def no_contract_depts(lines: DataFrame, departments: DataFrame) -> DataFrame:
+    """The same as :func:`no_contract_suppliers`, per buying department."""
     named = lookup(off_contract_spend(lines, "dept_id"), departments, "dept_id", ["dept_name"])
     return named.select("dept_id", "dept_name", "amount_no_contract", "amount_total", "no_contract_share_pct").orderBy(
         desc_nulls_first("no_contract_share_pct"), desc_nulls_first("amount_no_contract"), F.col("dept_id").asc_nulls_first()

@@ -133,6 +133,8 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def staging_profile(staged: Staged) -> DataFrame:
+    """Column profile of all five staging tables: NULLs, blanks, padded
+    values, distinct values and the longest value per column."""
     out = None
     for name, df in staged.items():
         p = profile_table(df, name)
@@ -157,6 +159,8 @@ def audit_dedup(df: DataFrame, table_name: str, key: str) -> DataFrame:
 
 
 def dedup_audit(staged: Staged) -> DataFrame:
+    """Per staging table: rows, distinct keys, exact repeats and keys with
+    conflicting versions."""
     out = None
     for spec in ALL_SPECS:
         a = audit_dedup(staged.get(spec.name), spec.name, spec.key)
@@ -222,6 +226,8 @@ def cast_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quantity_balance_check(receipts: DataFrame) -> DataFrame:
+    """Receipts whose accepted plus rejected quantity differs from the
+    received quantity, or whose rejected quantity is missing."""
     rec, acc, rej = F.col("qty_received"), F.col("qty_accepted"), F.col("qty_rejected")
     unbalanced = (rec.isNotNull() & acc.isNotNull() & rej.isNotNull() & ((acc + rej) != rec)) | rej.isNull()
     return receipts.where(unbalanced).select("receipt_id", "qty_received", "qty_accepted", "qty_rejected", (rec - acc - rej).alias("gap"))

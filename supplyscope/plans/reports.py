@@ -35,7 +35,7 @@ from supplyscope.sources.specs import (
 )
 from supplyscope.sources.tables import Staged, read_staged
 
-# The business day the reports are judged at.
+# The business day the reports are evaluated at.
 AS_OF = dt.date(2026, 6, 30)
 
 
@@ -123,6 +123,7 @@ def supplier_scorecard_job(spark, tables_dir):
 
 
 def not_cancelled(status: Column) -> Column:
+    """True for any order-line status except cancelled, NULL included."""
     return status.isNull() | (status != F.lit(CANCELLED_LINE_STATUS))
 
 
@@ -158,6 +159,7 @@ def otif_by_supplier_job(spark, tables_dir):
 
 
 def monthly_supplier_delay(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Lateness per supplier and order month over received lines."""
     rec = received_lines(lines, receipts, "po_date").withColumn("month", month_text(F.col("po_date")))
     agg = rec.groupBy("supplier_id", "month").agg(
         F.count(F.lit(1)).alias("lines_total"), _delayed_count().alias("lines_delayed"), F.max("delay_days").alias("max_delay_days")
@@ -205,6 +207,7 @@ DELAY_BUCKET_OVER = "31+"
 
 
 def delay_bucket(days: Column) -> Column:
+    """The label of the delay bucket a number of late days falls in."""
     expr = None
     for label, upper in DELAY_BUCKETS:
         expr = F.when(days <= upper, F.lit(label)) if expr is None else expr.when(days <= upper, F.lit(label))
@@ -212,6 +215,7 @@ def delay_bucket(days: Column) -> Column:
 
 
 def delay_histogram(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Received lines per delay bucket and their share of all received lines."""
     rec = received_lines(lines, receipts)
     agg = rec.groupBy(delay_bucket(F.col("delay_days")).alias("bucket")).agg(F.count(F.lit(1)).alias("lines"))
     total = F.sum("lines").over(Window.partitionBy())
@@ -243,6 +247,7 @@ def exact_percentiles(values: DataFrame, key: str, value: str, quantiles: dict[s
 
 
 def exact_delay_percentiles(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Exact median and 90th percentile of days late per supplier."""
     rec = received_lines(lines, receipts)
     out = exact_percentiles(rec, "supplier_id", "delay_days", {"delay_p50": (1, 2), "delay_p90": (9, 10)})
     return out.select("supplier_id", F.col("lines").cast("bigint"), F.col("delay_p50").cast("int"), F.col("delay_p90").cast("int"))
@@ -309,6 +314,8 @@ def open_overdue_lines_job(spark, tables_dir):
 
 
 def delivery_balance(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per received line: ordered against received and accepted quantity,
+    marked short, full or over."""
     facts = receipt_facts_per_line(receipts)
     joined = lines.select("po_line_id", "qty_ordered").join(facts, "po_line_id", "inner")
     balance = (
@@ -325,6 +332,7 @@ def delivery_balance_job(spark, tables_dir):
 
 
 def split_deliveries(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per supplier, how many received lines came in more than one delivery."""
     rec = received_lines(lines, receipts)
     agg = rec.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("received_lines"),
@@ -359,6 +367,8 @@ def receipt_gaps_job(spark, tables_dir):
 
 
 def monthly_contract_share(lines: DataFrame) -> DataFrame:
+    """Spend per order month and contract flag with the flag's share of the
+    month; the share window runs over at most three rows per month."""
     agg = lines.groupBy(month_text(F.col("po_date")).alias("month"), "contract_flag").agg(F.sum("amount").alias("amount_total"))
     month_total = F.sum("amount_total").over(Window.partitionBy("month"))
     return agg.select(
@@ -402,6 +412,8 @@ def spend_cube_job(spark, tables_dir):
 
 
 def buyer_off_contract(lines: DataFrame) -> DataFrame:
+    """Off-contract spend and share per buyer, buyers with off-contract
+    spend only."""
     return off_contract_spend(lines, "buyer")
 
 
@@ -465,6 +477,8 @@ def supplier_abc_class_job(spark, tables_dir):
 
 
 def item_price_stats(lines: DataFrame) -> DataFrame:
+    """Lines, ordered quantity and unit price range and mean per item and
+    supplier."""
     agg = lines.groupBy("item_id", "supplier_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("qty_ordered").cast("bigint").alias("qty_total"),
@@ -509,6 +523,8 @@ def price_outliers_job(spark, tables_dir):
 
 
 def blocked_supplier_spend(lines: DataFrame, suppliers: DataFrame, blocked: str = BLOCKED_SUPPLIER_STATUS) -> DataFrame:
+    """Spend with suppliers whose current master record is blocked; lines
+    are summed per supplier before meeting the supplier list."""
     per_supplier = lines.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount_total"), F.max("po_date").alias("last_po_date")
     )
@@ -580,6 +596,8 @@ def contract_utilization_job(spark, tables_dir):
 
 
 def reject_reason_pareto(receipts: DataFrame) -> DataFrame:
+    """Reject reasons ranked by rejected quantity with share and cumulative
+    share."""
     rejected = receipts.where(F.col("qty_rejected") > 0)
     totals = rejected.groupBy(reason_label(F.col("reject_reason")).alias("reason")).agg(
         F.sum("qty_rejected").cast("bigint").alias("qty_rejected_total")
@@ -601,6 +619,8 @@ def reject_reason_pareto_job(spark, tables_dir):
 
 
 def quality_trend_monthly(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Received and rejected quantity and reject share per purchase category
+    and receipt month."""
     per = (
         receipts.where(F.col("po_line_id").isNotNull())
         .groupBy("po_line_id", month_text(F.col("receipt_date")).alias("month"))
@@ -625,6 +645,8 @@ def quality_trend_monthly_job(spark, tables_dir):
 
 
 def warehouse_weekly_receipts(receipts: DataFrame) -> DataFrame:
+    """Receipts and received quantity per warehouse and calendar week
+    (weeks start on Monday)."""
     return receipts.groupBy("warehouse", week_start(F.col("receipt_date")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("receipts"), F.sum("qty_received").cast("bigint").alias("qty_received_total")
     )
