@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+from conftest import rows_of
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,8 +59,8 @@ def test_cube_grand_total_equals_all_lines(inputs):
 def test_marts_survive_repartitioning(spark, inputs):
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        a = sorted(M.supplier_delay(inputs["rows"], inputs["receipts"], inputs["suppliers"]).collect())
+        a = rows_of(M.supplier_delay(inputs["rows"], inputs["receipts"], inputs["suppliers"]))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
-    b = sorted(M.supplier_delay(inputs["rows"].repartition(7), inputs["receipts"].repartition(5), inputs["suppliers"]).collect())
+    b = rows_of(M.supplier_delay(inputs["rows"].repartition(7), inputs["receipts"].repartition(5), inputs["suppliers"]))
     assert a == b
