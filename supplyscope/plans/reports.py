@@ -939,3 +939,118 @@ SUPPLIER_PRICE_DRIFT_SQL = with_cleansed(
     f"SELECT item_id, supplier_id, strftime(po_date, '%Y-%m') AS month, count(*) AS lines, {_AVG_PRICE} AS avg_unit_price "
     "FROM kept_lines WHERE item_id IS NOT NULL AND supplier_id IS NOT NULL GROUP BY item_id, supplier_id, strftime(po_date, '%Y-%m')))"
 )
+
+
+def receipt_reason_by_warehouse(receipts: DataFrame) -> DataFrame:
+    """Rejected quantity per receiving warehouse and reject reason, with the
+    reason's share of the warehouse's rejects: tells damage on the receiving
+    side from defects of a supplier's goods.  Receipts with something
+    rejected only."""
+    rejected = receipts.where(F.col("qty_rejected") > 0)
+    per = rejected.groupBy("warehouse", reason_label(F.col("reject_reason")).alias("reason")).agg(
+        F.count(F.lit(1)).alias("receipts"), F.sum("qty_rejected").cast("bigint").alias("qty_rejected_total")
+    )
+    warehouse_total = F.sum("qty_rejected_total").over(Window.partitionBy("warehouse"))
+    return per.select("warehouse", "reason", "receipts", "qty_rejected_total", percent(F.col("qty_rejected_total"), warehouse_total).alias("share_pct"))
+
+
+def receipt_reason_by_warehouse_job(spark, tables_dir):
+    return receipt_reason_by_warehouse(cleanse_receipts(_staged(spark, tables_dir).receipts_qc))
+
+
+def buyer_lead_time(lines: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Promised lead (order to promised date) against the contract's agreed
+    lead, per buyer and category, over lines bought under a contract with an
+    agreed lead: shows who accepts promises longer than agreed.  Lines are
+    counted per (contract, buyer, category, promised lead) before the
+    contract join."""
+    per = (
+        lines.where(F.col("contract_id").isNotNull() & F.col("promised_delivery_date").isNotNull())
+        .groupBy("contract_id", "buyer", "category", F.datediff("promised_delivery_date", "po_date").alias("_lead"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    agreed = contracts.where(F.col("agreed_lead_time_days").isNotNull()).select("contract_id", "agreed_lead_time_days")
+    paired = per.join(agreed, "contract_id")
+    agg = paired.groupBy("buyer", "category").agg(
+        F.sum("_n").cast("bigint").alias("lines"),
+        F.sum(F.col("_lead") * F.col("_n")).cast("bigint").alias("_sl"),
+        F.sum(F.col("agreed_lead_time_days") * F.col("_n")).cast("bigint").alias("_sa"),
+        F.sum(F.when(F.col("_lead") > F.col("agreed_lead_time_days"), F.col("_n")).otherwise(0)).cast("bigint").alias("lines_over_agreed"),
+    )
+    return agg.select(
+        "buyer",
+        "category",
+        "lines",
+        round_ratio(F.col("_sl"), F.col("lines")).alias("avg_promised_lead_days"),
+        round_ratio(F.col("_sa"), F.col("lines")).alias("avg_agreed_lead_days"),
+        "lines_over_agreed",
+        percent(F.col("lines_over_agreed"), F.col("lines")).alias("over_agreed_share_pct"),
+    )
+
+
+def buyer_lead_time_job(spark, tables_dir):
+    s = _staged(spark, tables_dir)
+    return buyer_lead_time(kept_lines(s), cleanse_contracts(s.contracts))
+
+
+def supplier_concentration(lines: DataFrame) -> DataFrame:
+    """Supplier concentration of spend per purchase category: the number of
+    suppliers, the largest supplier's share and the Herfindahl-Hirschman
+    index (sum of squared percentage shares, 10000 for a single supplier).
+    Spend is summed per (category, supplier) first, so the category step
+    sees one row per supplier."""
+    spend = (
+        lines.where(F.col("supplier_id").isNotNull() & (F.col("amount") > 0))
+        .groupBy("category", "supplier_id")
+        .agg(F.sum("amount").alias("_spend"))
+    )
+    total = F.sum("_spend").over(Window.partitionBy("category"))
+    shares = spend.select("category", "_spend", total.alias("_total"))
+    share_pct = F.col("_spend").cast("double") * 100.0 / F.col("_total").cast("double")
+    agg = shares.groupBy("category").agg(
+        F.count(F.lit(1)).alias("suppliers"),
+        F.max("_total").alias("amount_total"),
+        F.max("_spend").alias("_top"),
+        F.sum(share_pct * share_pct).alias("_hhi"),
+    )
+    return agg.select(
+        "category",
+        "suppliers",
+        "amount_total",
+        percent(F.col("_top"), F.col("amount_total"), num_scale=2, den_scale=2).alias("top_supplier_share_pct"),
+        F.round("_hhi", 2).alias("hhi"),
+    )
+
+
+def supplier_concentration_job(spark, tables_dir):
+    return supplier_concentration(kept_lines(_staged(spark, tables_dir)))
+
+
+RECEIPT_REASON_BY_WAREHOUSE_SQL = with_cleansed(
+    "SELECT warehouse, reason, receipts, qty_rejected_total, "
+    + sql_percent("qty_rejected_total", "sum(qty_rejected_total) OVER (PARTITION BY warehouse)")
+    + " AS share_pct FROM (SELECT warehouse, COALESCE(reject_reason, 'НЕ УКАЗАНО') AS reason, count(*) AS receipts, "
+    "CAST(sum(qty_rejected) AS BIGINT) AS qty_rejected_total FROM kept_receipts WHERE qty_rejected > 0 "
+    "GROUP BY warehouse, COALESCE(reject_reason, 'НЕ УКАЗАНО'))"
+)
+
+_LEAD = "date_diff('day', l.po_date, l.promised_delivery_date)"
+_OVER = f"sum(CASE WHEN {_LEAD} > c.agreed_lead_time_days THEN 1 ELSE 0 END)"
+BUYER_LEAD_TIME_SQL = with_cleansed(
+    "SELECT l.buyer, l.category, count(*) AS lines, "
+    + sql_round_ratio(f"sum({_LEAD})", "count(*)")
+    + " AS avg_promised_lead_days, "
+    + sql_round_ratio("sum(c.agreed_lead_time_days)", "count(*)")
+    + f" AS avg_agreed_lead_days, CAST({_OVER} AS BIGINT) AS lines_over_agreed, "
+    + sql_percent(_OVER, "count(*)")
+    + " AS over_agreed_share_pct FROM kept_lines AS l JOIN kept_contracts AS c ON c.contract_id = l.contract_id "
+    "WHERE l.promised_delivery_date IS NOT NULL AND c.agreed_lead_time_days IS NOT NULL GROUP BY l.buyer, l.category"
+)
+
+SUPPLIER_CONCENTRATION_SQL = with_cleansed(
+    "SELECT category, count(*) AS suppliers, max(total) AS amount_total, "
+    + sql_percent("max(spend)", "max(total)", num_scale=2, den_scale=2)
+    + " AS top_supplier_share_pct, round(sum((CAST(spend AS DOUBLE) * 100.0 / CAST(total AS DOUBLE)) ^ 2), 2) AS hhi FROM ("
+    "SELECT category, spend, sum(spend) OVER (PARTITION BY category) AS total FROM (SELECT category, supplier_id, sum(amount) AS spend "
+    "FROM kept_lines WHERE supplier_id IS NOT NULL AND amount > 0 GROUP BY category, supplier_id)) GROUP BY category"
+)

@@ -36,6 +36,9 @@ NAMES = [
     "warehouse_weekly_receipts",
     "receipts_before_order",
     "supplier_price_drift",
+    "receipt_reason_by_warehouse",
+    "buyer_lead_time",
+    "supplier_concentration",
 ]
 
 
