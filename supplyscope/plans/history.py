@@ -9,6 +9,8 @@ gives the same table.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -92,15 +94,39 @@ def merge_lines(target: DataFrame, batch_lines: DataFrame) -> DataFrame:
     return kept_old.select(*cols).unionByName(batch_lines.select(*cols))
 
 
+LINES_LOG = "po_lines_log"
+
+
 def upsert_po_lines(
-    store: TableStore, batch_staged: DataFrame, stg_contracts: DataFrame, load_ts=None, layer: str = "dds", table: str = "po_lines"
+    store: TableStore, batch_staged: DataFrame, stg_contracts: DataFrame, load_ts=None, layer: str = "dds", table: str = LINES_LOG
 ) -> DataFrame:
     """Merge a staged batch of order lines into the stored cleansed lines by
-    line id; contract flags are tested against all staged contracts."""
+    line id; contract flags are tested against all staged contracts.
+
+    The merge is done on read: the cleansed batch is appended to a log with
+    an increasing batch sequence, which costs work in proportion to the batch,
+    not to the table.  :func:`current_po_lines` returns the newest row per
+    line id; :func:`compact_po_lines` rewrites the log as one run.
+    Re-applying a batch appends rows equal to the newest ones, so the current
+    table does not change.
+    """
     incoming = cleanse_po_lines(batch_staged, stg_contracts, load_ts, contract_match="exists")
-    merged = merge_lines(store.read(layer, table), incoming) if store.exists(layer, table) else incoming
-    store.replace_layer(layer, {table: merged})
-    return store.read(layer, table)
+    store.append(layer, table, incoming.withColumn("_seq", F.lit(time.time_ns()).cast("long")))
+    return current_po_lines(store, layer, table)
+
+
+def current_po_lines(store: TableStore, layer: str = "dds", table: str = LINES_LOG) -> DataFrame:
+    """The newest logged version of every order line."""
+    log = store.read(layer, table)
+    cols = [c for c in log.columns if c != "_seq"]
+    newest = F.max(F.struct(F.col("_seq"), *[F.col(c) for c in cols])).alias("_row")
+    return log.groupBy("po_line_id").agg(newest).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
+def compact_po_lines(store: TableStore, layer: str = "dds", table: str = LINES_LOG) -> None:
+    """Replace the log by its current rows (one run, one row per line)."""
+    current = current_po_lines(store, layer, table).withColumn("_seq", F.lit(time.time_ns()).cast("long"))
+    store.replace_layer(layer, {table: current})
 
 
 def new_receipts(target: DataFrame | None, batches: DataFrame, batch_col: str | None = None, load_ts=None) -> DataFrame:

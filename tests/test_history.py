@@ -46,3 +46,23 @@ def test_receipt_append_repeats_without_duplicates(spark, scratch):
     other = TableStore(spark, scratch + "-catch-up")
     H.append_receipts(other, day1.unionByName(day2), batch_col="receipt_date")
     assert rows_of(other.read("dds", "receipts_qc").select("receipt_id", "qty_received")) == got
+
+
+def _line(spark, lid, amount, status):
+    spec = SPECS_BY_NAME["po_lines"]
+    row = {"po_id": "P", "po_line_id": lid, "po_date": "2026-01-05", "amount": amount, "unit_price": amount, "qty_ordered": "1", "po_status": status}
+    return tuple(row.get(c) for c in spec.column_names)
+
+
+def test_line_upsert_replaces_by_id_and_repeats_cleanly(spark, scratch):
+    spec = SPECS_BY_NAME["po_lines"]
+    contracts = spark.createDataFrame([], SPECS_BY_NAME["contracts"].staging_schema)
+    store = TableStore(spark, scratch)
+    H.upsert_po_lines(store, spark.createDataFrame([_line(spark, "L1", "10.00", "Открыт"), _line(spark, "L2", "5.00", "Открыт")], spec.staging_schema), contracts)
+    batch = spark.createDataFrame([_line(spark, "L1", "12.00", "Закрыт"), _line(spark, "L3", "1.00", "Открыт")], spec.staging_schema)
+    first = rows_of(H.upsert_po_lines(store, batch, contracts).select("po_line_id", "amount", "po_status"))
+    again = rows_of(H.upsert_po_lines(store, batch, contracts).select("po_line_id", "amount", "po_status"))
+    H.compact_po_lines(store)
+    compacted = rows_of(H.current_po_lines(store).select("po_line_id", "amount", "po_status"))
+    assert first == again == compacted
+    assert [r[0] for r in first] == ["L1", "L2", "L3"] and first[0][2] == "Закрыт"
