@@ -58,14 +58,16 @@ def stored_counts(store: TableStore, tables: list[tuple[str, str, str]]) -> Data
 def _stage(pending: PendingWrites, data_dir: str, delimiter: str, encoding: str, multiline: bool) -> list[tuple[str, bool]]:
     spark = pending.store.spark
     loaded = []
+    to_write = {}
     for spec in ALL_SPECS:
         path = f"{data_dir.rstrip('/')}/{spec.name}.csv"
         df = try_read_csv_export(spark, path, spec, delimiter=delimiter, encoding=encoding, multiline=multiline)
         if df is not None:
-            pending.write("stg", spec.name, df)
+            to_write[spec.name] = df
         elif not pending.store.exists("stg", spec.name):
-            pending.write("stg", spec.name, spark.createDataFrame([], spec.staging_schema))
+            to_write[spec.name] = spark.createDataFrame([], spec.staging_schema)
         loaded.append((spec.name, df is not None))
+    pending.write_all("stg", to_write)
     return loaded
 
 
@@ -95,8 +97,7 @@ def _cleanse(pending: PendingWrites, load_ts) -> None:
         "po_lines": cleanse_po_lines(stg["po_lines"], stg["contracts"], load_ts),
         "receipts_qc": cleanse_receipts(stg["receipts_qc"], load_ts),
     }
-    for name, df in tables.items():
-        pending.write("dds", name, df)
+    pending.write_all("dds", tables)
 
 
 def _marts(pending: PendingWrites) -> None:
@@ -106,8 +107,7 @@ def _marts(pending: PendingWrites) -> None:
         pending.read("dds", "suppliers"),
         pending.read("dds", "departments"),
     )
-    for name, df in marts.items():
-        pending.write("dm", name, df, single_file=True)
+    pending.write_all("dm", marts, single_file=set(marts))
 
 
 def cleanse_all(spark: SparkSession, store: TableStore, load_ts=None) -> DataFrame:
@@ -188,8 +188,7 @@ def stored_load_times(store: TableStore) -> DataFrame:
 def stage_parquet(store: TableStore, staged) -> None:
     """Load staged tables that arrive as all-text Parquet into ``stg``."""
     pending = store.begin()
-    for name, df in staged.items():
-        pending.write("stg", name, df)
+    pending.write_all("stg", dict(staged.items()))
     pending.commit()
 
 

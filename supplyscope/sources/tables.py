@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -182,8 +183,7 @@ class TableStore:
         row order of a sorted report survives a read.
         """
         pending = self.begin()
-        for name, df in tables.items():
-            pending.write(layer, name, df, single_file=name in (ordered or set()))
+        pending.write_all(layer, tables, single_file=ordered)
         pending.commit()
 
     def append(self, layer: str, table: str, df: DataFrame) -> str:
@@ -230,6 +230,27 @@ class PendingWrites:
         self.runs[(layer, table)] = run
         return run
 
+    def write_all(self, layer: str, tables: dict[str, DataFrame], single_file: set[str] | None = None, parallel: int = 4) -> None:
+        """Write independent tables of one layer as concurrent Spark jobs.
+
+        Small tables leave most executors idle when written one after
+        another; submitting their jobs together lets the scheduler overlap
+        them.  Any failure is raised after all jobs finish, and nothing is
+        committed.
+        """
+        single_file = single_file or set()
+        if parallel <= 1 or len(tables) <= 1:
+            for name, df in tables.items():
+                self.write(layer, name, df, single_file=name in single_file)
+            return
+        with ThreadPoolExecutor(max_workers=min(parallel, len(tables))) as pool:
+            futures = {
+                name: pool.submit(self.store.write_run, layer, name, df, self.run_id, name in single_file) for name, df in tables.items()
+            }
+            wait(list(futures.values()))
+        for name, future in futures.items():
+            self.runs[(layer, name)] = future.result()
+
     def read(self, layer: str, table: str) -> DataFrame:
         """The pending version of a table if this run wrote it, else the live one."""
         run = self.runs.get((layer, table))
