@@ -186,6 +186,12 @@ class TableStore:
         pending.write_all(layer, tables, single_file=ordered)
         pending.commit()
 
+    def ensure(self, layer: str, table: str, schema) -> None:
+        """Create an empty table with ``schema`` if the table was never
+        written; an existing table is left as it is."""
+        if not self.exists(layer, table):
+            self.replace_layer(layer, {table: self.spark.createDataFrame([], schema)})
+
     def append(self, layer: str, table: str, df: DataFrame) -> str:
         """Add rows to a table: the rows go to a new run folder, then a commit
         lists the old runs plus the new one.  A failure before the commit
