@@ -56,8 +56,8 @@ def _misra_gries(k: int):
         counters = pd.Series(dtype="int64")
         seen = 0
         for batch in batches:
+            seen += len(batch)
             values = batch["value"].dropna()
-            seen += len(values)
             counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
             if len(counters) > k:
                 cut = counters.nlargest(k + 1).iloc[-1]
@@ -69,9 +69,9 @@ def _misra_gries(k: int):
 
 
 def heavy_hitters(values: DataFrame, column: str, min_share: float, k: int = 2000) -> tuple[DataFrame, int]:
-    """Values of ``column`` with an estimated share of at least ``min_share``
-    of the non-NULL values, and that total.  Estimates undercount by at most
-    ``total / (k + 1)``."""
+    """Non-NULL values of ``column`` with an estimated share of at least
+    ``min_share`` of all rows (NULLs included), and that row total.
+    Estimates undercount by at most ``total / (k + 1)``."""
     summaries = values.select(F.col(column).cast("string").alias("value")).mapInPandas(_misra_gries(k), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("value").agg(F.sum("counter").alias("counter"), F.sum("seen").alias("seen")).checkpoint()
     total = merged.where(F.col("value").isNull()).agg(F.sum("seen")).first()[0] or 0
@@ -80,12 +80,13 @@ def heavy_hitters(values: DataFrame, column: str, min_share: float, k: int = 200
 
 
 def approx_heavy_suppliers(lines: DataFrame, report_share: float = 0.0075, k: int = 2000) -> DataFrame:
-    """Suppliers estimated to hold at least ``report_share`` of the lines.
+    """Suppliers estimated to hold at least ``report_share`` of all lines
+    (lines without a supplier count in the total but are never reported).
 
     With ``k`` counters the estimate is within ``1 / (k + 1)`` of the true
     share, so every supplier holding 1% is reported and none under 0.5%.
     """
-    heavy, _ = heavy_hitters(lines.where(F.col("supplier_id").isNotNull()), "supplier_id", report_share, k)
+    heavy, _ = heavy_hitters(lines, "supplier_id", report_share, k)
     return heavy.select("supplier_id", F.col("estimate").cast("bigint").alias("lines_estimate"))
 
 

@@ -37,10 +37,12 @@ def work_root(spark: SparkSession) -> str:
     every executor can reach.  Only when the setting is absent (a local run or
     a test) is a fresh temporary folder created and registered.
     """
+    existing = spark.sparkContext.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not existing:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    existing = spark.sparkContext.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
     local = tempfile.mkdtemp(prefix="supplyscope-")

@@ -49,8 +49,9 @@ def test_delay_quantiles_within_rank_error(spark, odd_dir):
 
 def test_heavy_suppliers_meet_share_bounds(spark, odd_dir):
     lines = kept_lines(read_staged(spark, odd_dir)).repartition(7)
-    counts = Counter(r.supplier_id for r in lines.select("supplier_id").collect() if r.supplier_id is not None)
-    n = sum(counts.values())
+    all_ids = [r.supplier_id for r in lines.select("supplier_id").collect()]
+    counts = Counter(sid for sid in all_ids if sid is not None)
+    n = len(all_ids)
     got = {r.supplier_id: r.lines_estimate for r in sketches.approx_heavy_suppliers(lines).collect()}
     for sid, c in counts.items():
         if c >= 0.01 * n:
