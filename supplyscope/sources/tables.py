@@ -145,8 +145,10 @@ class TableStore:
             raise FileNotFoundError(f"table {layer}.{table} has never been written")
         return [f"{self._table_dir(layer, table)}/{run}" for run in runs]
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(*self.paths_of(layer, table))
+    def read(self, layer: str, table: str, schema=None) -> DataFrame:
+        """The live table; a known ``schema`` spares reading file footers."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*self.paths_of(layer, table))
 
     def write_run(self, layer: str, table: str, df: DataFrame, run_id: str, single_file: bool = False) -> str:
         """Write the data of one table for a run without making it live."""
@@ -215,7 +217,7 @@ def persist(spark: SparkSession, layer: str, name: str, df: DataFrame, ordered:
 
     store = TableStore(spark, root or fresh_folder(spark, "tables"))
     store.replace_layer(layer, {name: df}, ordered={name} if ordered else None)
-    return store.read(layer, name)
+    return store.read(layer, name, schema=df.schema)
 
 
 class PendingWrites:
