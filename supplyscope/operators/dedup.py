@@ -20,14 +20,20 @@ from pyspark.sql import functions as F
 _ROW = "_kept_row"
 
 
+def _unpack(cols: Sequence[str], keys: Sequence[str]) -> list:
+    """The kept row's columns; key columns come from the grouping key itself
+    (equal to the row's value), so the result stays known to be partitioned
+    on the key and a following join or aggregate on it needs no shuffle."""
+    return [F.col(c) if c in keys else F.col(f"{_ROW}.{c}").alias(c) for c in cols]
+
+
 def dedup_by_key(df: DataFrame, key: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """Keep one whole row per distinct ``key`` value (one or more columns);
     all NULL keys form one group."""
     cols = list(columns or df.columns)
     keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in cols])).alias(_ROW)).select(
-        *[F.col(f"{_ROW}.{c}").alias(c) for c in cols]
-    )
+    kept = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in cols])).alias(_ROW))
+    return kept.select(*_unpack(cols, keys))
 
 
 def dedup_latest(df: DataFrame, key: str, version: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -39,7 +45,7 @@ def dedup_latest(df: DataFrame, key: str, version: str, columns: Sequence[str] |
         F.col(version).alias("_version"),
         *[F.col(c) for c in cols],
     )
-    return df.groupBy(key).agg(F.max(ranked).alias(_ROW)).select(*[F.col(f"{_ROW}.{c}").alias(c) for c in cols])
+    return df.groupBy(key).agg(F.max(ranked).alias(_ROW)).select(*_unpack(cols, [key]))
 
 
 def sql_dedup(source: str, key: str | Sequence[str], columns: Sequence[str], version: str | None = None) -> str:

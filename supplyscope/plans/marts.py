@@ -19,6 +19,8 @@ break.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -79,42 +81,89 @@ def delay_summary(delays: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def supplier_delay(lines: DataFrame, receipts: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Per supplier: received line rows, late rows, late share, mean and
-    maximum days late.  Unreceived lines are invisible."""
-    summary = delay_summary(line_delays(lines, receipts), ["supplier_id"])
-    named = lookup(summary, suppliers, "supplier_id", ["supplier_name"])
+def reason_label(col: Column) -> Column:
+    """The cleaned reject reason, or the 'not specified' label."""
+    return F.coalesce(col, F.lit(UNSPECIFIED_REASON))
+
+
+def line_receipt_facts(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The shared input of the lateness and reject marts: one row per
+    received order line and reject reason, with the line's supplier and
+    promised date, its number of line rows (``copies``), the last receipt
+    date and the received and rejected quantity of those receipts.
+
+    Both sides are hash-partitioned on ``po_line_id`` once (receipts
+    explicitly, since their deduplication partitioned them on the receipt
+    id); the per-line aggregates and their join then need no further
+    shuffle of fact rows.  A
+    line row repeated k times (its contract staged k times) has ``copies`` k
+    and counts k times in every mart, as a join of line rows would.
+    """
+    per_reason = (
+        receipts.where(F.col("po_line_id").isNotNull())
+        .repartition("po_line_id")
+        .groupBy("po_line_id", reason_label(F.col("reject_reason")).alias("reject_reason"))
+        .agg(
+            F.max("receipt_date").alias("last_receipt_date"),
+            F.sum("qty_received").cast("bigint").alias("qty_received"),
+            F.sum("qty_rejected").cast("bigint").alias("qty_rejected"),
+        )
+    )
+    # Copies of one line id share its supplier and promised date; keying the
+    # count by the line id alone reuses a partitioning on it when the lines
+    # already have one (right after deduplication).
+    copies = (
+        lines.where(F.col("po_line_id").isNotNull())
+        .groupBy("po_line_id")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.max("supplier_id").alias("supplier_id"),
+            F.max("promised_delivery_date").alias("promised_delivery_date"),
+        )
+    )
+    return copies.join(per_reason, "po_line_id")
+
+
+def spend_facts(lines: DataFrame) -> DataFrame:
+    """Spend per supplier, department and contract flag: the shared input of
+    the spend marts, a few rows per supplier however many lines there are."""
+    return lines.groupBy("supplier_id", "dept_id", "contract_flag").agg(F.sum("amount").alias("amount"))
+
+
+def supplier_delay_from_facts(facts: DataFrame, suppliers: DataFrame) -> DataFrame:
+    per_line = facts.groupBy("po_line_id", "supplier_id", "promised_delivery_date", "copies").agg(
+        F.max("last_receipt_date").alias("last_receipt_date")
+    )
+    late = delay_days(F.col("last_receipt_date"), F.col("promised_delivery_date"))
+    agg = per_line.withColumn("delay_days", late).groupBy("supplier_id").agg(
+        F.sum("copies").cast("bigint").alias("lines_total"),
+        F.sum(F.when(F.col("delay_days") > 0, F.col("copies")).otherwise(0)).cast("bigint").alias("lines_delayed"),
+        F.sum(F.col("delay_days") * F.col("copies")).cast("bigint").alias("_delay_sum"),
+        F.max("delay_days").alias("max_delay_days"),
+    )
+    named = lookup(agg, suppliers, "supplier_id", ["supplier_name"])
     return named.select(
         "supplier_id",
         "supplier_name",
         "lines_total",
         "lines_delayed",
-        "delayed_share_pct",
-        "avg_delay_days",
+        percent(F.col("lines_delayed"), F.col("lines_total")).alias("delayed_share_pct"),
+        round_ratio(F.col("_delay_sum"), F.col("lines_total")).alias("avg_delay_days"),
         "max_delay_days",
     ).orderBy(desc_nulls_first("delayed_share_pct"), desc_nulls_first("avg_delay_days"), F.col("supplier_id").asc_nulls_first())
 
 
-def _receipt_totals_per_line(receipts: DataFrame, extra_keys: list[Column] | None = None) -> DataFrame:
-    keys = [F.col("po_line_id")] + (extra_keys or [])
-    return (
-        receipts.where(F.col("po_line_id").isNotNull())
-        .groupBy(*keys)
-        .agg(
-            F.sum("qty_received").cast("bigint").alias("qty_received"),
-            F.sum("qty_rejected").cast("bigint").alias("qty_rejected"),
-        )
-    )
+def supplier_delay(lines: DataFrame, receipts: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Per supplier: received line rows, late rows, late share, mean and
+    maximum days late, each line judged by its last receipt against its
+    promised date.  Unreceived lines are invisible."""
+    return supplier_delay_from_facts(line_receipt_facts(lines, receipts), suppliers)
 
 
-def supplier_rejects(receipts: DataFrame, lines: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Received and rejected quantity per supplier and the quantity-weighted
-    reject share; a line row repeated k times counts its receipts k times."""
-    per_line = _receipt_totals_per_line(receipts)
-    paired = lines.select("po_line_id", "supplier_id").join(per_line, "po_line_id", "inner")
-    agg = paired.groupBy("supplier_id").agg(
-        F.sum("qty_received").alias("qty_received_total"),
-        F.sum("qty_rejected").alias("qty_rejected_total"),
+def supplier_rejects_from_facts(facts: DataFrame, suppliers: DataFrame) -> DataFrame:
+    agg = facts.groupBy("supplier_id").agg(
+        F.sum(F.col("qty_received") * F.col("copies")).cast("bigint").alias("qty_received_total"),
+        F.sum(F.col("qty_rejected") * F.col("copies")).cast("bigint").alias("qty_rejected_total"),
     )
     named = lookup(agg, suppliers, "supplier_id", ["supplier_name"])
     return named.select(
@@ -126,29 +175,29 @@ def supplier_rejects(receipts: DataFrame, lines: DataFrame, suppliers: DataFrame
     ).orderBy(desc_nulls_first("reject_share_pct"), desc_nulls_first("qty_received_total"), F.col("supplier_id").asc_nulls_first())
 
 
-def reason_label(col: Column) -> Column:
-    """The cleaned reject reason, or the 'not specified' label."""
-    return F.coalesce(col, F.lit(UNSPECIFIED_REASON))
+def supplier_rejects(receipts: DataFrame, lines: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Received and rejected quantity per supplier and the quantity-weighted
+    reject share; a line row repeated k times counts its receipts k times."""
+    return supplier_rejects_from_facts(line_receipt_facts(lines, receipts), suppliers)
 
 
-def supplier_reject_reasons(receipts: DataFrame, lines: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Rejected quantity per supplier and reason, clean receipts included."""
-    per_line = _receipt_totals_per_line(receipts, [reason_label(F.col("reject_reason")).alias("reject_reason")])
-    paired = lines.select("po_line_id", "supplier_id").join(per_line, "po_line_id", "inner")
-    agg = paired.groupBy("supplier_id", "reject_reason").agg(F.sum("qty_rejected").alias("qty_rejected_total"))
+def supplier_reject_reasons_from_facts(facts: DataFrame, suppliers: DataFrame) -> DataFrame:
+    agg = facts.groupBy("supplier_id", "reject_reason").agg(
+        F.sum(F.col("qty_rejected") * F.col("copies")).cast("bigint").alias("qty_rejected_total")
+    )
     named = lookup(agg, suppliers, "supplier_id", ["supplier_name"])
     return named.select("supplier_id", "supplier_name", "reject_reason", "qty_rejected_total").orderBy(
         desc_nulls_first("qty_rejected_total"), F.col("supplier_id").asc_nulls_first(), F.col("reject_reason").asc_nulls_first()
     )
 
 
-def contract_share(lines: DataFrame) -> DataFrame:
-    """Spend and share of all spend per contract flag.
+def supplier_reject_reasons(receipts: DataFrame, lines: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Rejected quantity per supplier and reason, clean receipts included."""
+    return supplier_reject_reasons_from_facts(line_receipt_facts(lines, receipts), suppliers)
 
-    The share window runs over the aggregated rows (one per flag), never over
-    line rows.
-    """
-    agg = lines.groupBy("contract_flag").agg(F.sum("amount").alias("amount_total"))
+
+def contract_share_from_facts(spend: DataFrame) -> DataFrame:
+    agg = spend.groupBy("contract_flag").agg(F.sum("amount").cast("decimal(28,2)").alias("amount_total"))
     total = F.sum("amount_total").over(Window.partitionBy())
     return agg.select(
         "contract_flag",
@@ -157,11 +206,23 @@ def contract_share(lines: DataFrame) -> DataFrame:
     ).orderBy(F.col("contract_flag").asc_nulls_first())
 
 
+def contract_share(lines: DataFrame) -> DataFrame:
+    """Spend and share of all spend per contract flag.
+
+    The share window runs over the aggregated rows (one per flag), never over
+    line rows.
+    """
+    return contract_share_from_facts(spend_facts(lines))
+
+
 def off_contract_spend(lines: DataFrame, key: str) -> DataFrame:
     """Off-contract spend, total spend and share per group, only groups with
-    off-contract spend above zero.  Expired contracts count as covered."""
+    off-contract spend above zero.  Expired contracts count as covered.
+    Works on line rows or on already summed spend rows."""
     off = F.sum(F.when(F.col("contract_flag") == F.lit(FLAG_NO_CONTRACT), F.col("amount")).otherwise(F.lit(0)))
-    agg = lines.groupBy(key).agg(off.alias("amount_no_contract"), F.sum("amount").alias("amount_total"))
+    agg = lines.groupBy(key).agg(
+        off.cast("decimal(28,2)").alias("amount_no_contract"), F.sum("amount").cast("decimal(28,2)").alias("amount_total")
+    )
     return agg.where(F.col("amount_no_contract") > 0).select(
         key,
         "amount_no_contract",
@@ -170,32 +231,56 @@ def off_contract_spend(lines: DataFrame, key: str) -> DataFrame:
     )
 
 
-def no_contract_suppliers(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Off-contract spend, total spend and off-contract share per supplier
-    with any off-contract spend, sorted by share (NULLs first) then spend."""
-    named = lookup(off_contract_spend(lines, "supplier_id"), suppliers, "supplier_id", ["supplier_name"])
+def no_contract_suppliers_from_facts(spend: DataFrame, suppliers: DataFrame) -> DataFrame:
+    named = lookup(off_contract_spend(spend, "supplier_id"), suppliers, "supplier_id", ["supplier_name"])
     return named.select("supplier_id", "supplier_name", "amount_no_contract", "amount_total", "no_contract_share_pct").orderBy(
         desc_nulls_first("no_contract_share_pct"), desc_nulls_first("amount_no_contract"), F.col("supplier_id").asc_nulls_first()
     )
 
 
-def no_contract_depts(lines: DataFrame, departments: DataFrame) -> DataFrame:
-    """The same as :func:`no_contract_suppliers`, per buying department."""
-    named = lookup(off_contract_spend(lines, "dept_id"), departments, "dept_id", ["dept_name"])
+def no_contract_suppliers(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Off-contract spend, total spend and off-contract share per supplier
+    with any off-contract spend, sorted by share (NULLs first) then spend."""
+    return no_contract_suppliers_from_facts(spend_facts(lines), suppliers)
+
+
+def no_contract_depts_from_facts(spend: DataFrame, departments: DataFrame) -> DataFrame:
+    named = lookup(off_contract_spend(spend, "dept_id"), departments, "dept_id", ["dept_name"])
     return named.select("dept_id", "dept_name", "amount_no_contract", "amount_total", "no_contract_share_pct").orderBy(
         desc_nulls_first("no_contract_share_pct"), desc_nulls_first("amount_no_contract"), F.col("dept_id").asc_nulls_first()
     )
 
 
-def build_all_marts(lines: DataFrame, receipts: DataFrame, suppliers: DataFrame, departments: DataFrame) -> dict[str, DataFrame]:
-    """The six marts from cleansed tables, keyed by mart name."""
+def no_contract_depts(lines: DataFrame, departments: DataFrame) -> DataFrame:
+    """The same as :func:`no_contract_suppliers`, per buying department."""
+    return no_contract_depts_from_facts(spend_facts(lines), departments)
+
+
+def build_all_marts(
+    lines: DataFrame,
+    receipts: DataFrame,
+    suppliers: DataFrame,
+    departments: DataFrame,
+    keep: Callable[[str, DataFrame], DataFrame] | None = None,
+) -> dict[str, DataFrame]:
+    """The six marts from cleansed tables, keyed by mart name.
+
+    The two fact tables they share are built once; ``keep`` may store them
+    (and return the stored copy) so every mart reads them instead of
+    recomputing them.
+    """
+    facts = line_receipt_facts(lines, receipts)
+    spend = spend_facts(lines)
+    if keep is not None:
+        facts = keep("line_receipt_facts", facts)
+        spend = keep("spend_facts", spend)
     return {
-        "supplier_delay": supplier_delay(lines, receipts, suppliers),
-        "supplier_rejects": supplier_rejects(receipts, lines, suppliers),
-        "supplier_reject_reasons": supplier_reject_reasons(receipts, lines, suppliers),
-        "contract_share": contract_share(lines),
-        "no_contract_suppliers": no_contract_suppliers(lines, suppliers),
-        "no_contract_depts": no_contract_depts(lines, departments),
+        "supplier_delay": supplier_delay_from_facts(facts, suppliers),
+        "supplier_rejects": supplier_rejects_from_facts(facts, suppliers),
+        "supplier_reject_reasons": supplier_reject_reasons_from_facts(facts, suppliers),
+        "contract_share": contract_share_from_facts(spend),
+        "no_contract_suppliers": no_contract_suppliers_from_facts(spend, suppliers),
+        "no_contract_depts": no_contract_depts_from_facts(spend, departments),
     }
 
 

@@ -101,11 +101,18 @@ def _cleanse(pending: PendingWrites, load_ts) -> None:
 
 
 def _marts(pending: PendingWrites) -> None:
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        # The shared fact tables are written once with the run; all six
+        # marts then read them instead of shuffling lines and receipts again.
+        pending.write("dm_facts", name, df)
+        return pending.read("dm_facts", name)
+
     marts = build_all_marts(
         pending.read("dds", "po_lines"),
         pending.read("dds", "receipts_qc"),
         pending.read("dds", "suppliers"),
         pending.read("dds", "departments"),
+        keep=keep,
     )
     pending.write_all("dm", marts, single_file=set(marts))
 
