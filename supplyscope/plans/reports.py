@@ -442,7 +442,9 @@ def spend_by_contract_currency(lines: DataFrame, contracts: DataFrame) -> DataFr
     summed per contract id first, so the join sees one row per id."""
     per_contract = lines.groupBy("contract_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s"))
     with_currency = per_contract.join(contracts.select("contract_id", "currency"), "contract_id", "left")
-    return with_currency.groupBy("currency").agg(F.sum("_n").cast("bigint").alias("lines"), F.sum("_s").alias("amount_total"))
+    return with_currency.groupBy("currency").agg(
+        F.sum("_n").cast("bigint").alias("lines"), F.sum("_s").cast("decimal(28,2)").alias("amount_total")
+    )
 
 
 def spend_by_contract_currency_job(spark, tables_dir):
