@@ -9,6 +9,8 @@ checkpoint continues without losing or double counting rows:
   repeated receipt never counts twice;
 * no watermark is set: late receipts are never dropped, at the price of
   keeping one state entry per receipt id (or per order line);
+* supplier lateness is maintained incrementally: per-line state emits only
+  the change of a line's contribution, and per-supplier totals absorb it;
 * results are written by ``foreachBatch`` into a
   :class:`~supplyscope.sources.tables.TableStore`; replacing a result table
   is idempotent, so a micro-batch replayed after a failure gives the same
@@ -24,14 +26,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from supplyscope.functions.domain import delay_days, week_start
+from supplyscope.functions.domain import week_start
 from supplyscope.functions.ratios import percent
 from supplyscope.plans.cleanse import cleanse_po_lines, typed_columns
-from supplyscope.plans.marts import delay_summary
 from supplyscope.sources.specs import PO_LINES, RECEIPTS
 from supplyscope.sources.tables import TableStore
 
@@ -104,25 +108,102 @@ def weekly_receipts_stream(
     return run(weekly, publish, checkpoint, "complete")
 
 
+_DELTA_SCHEMA = "supplier_id string, d_lines long, d_delayed long, d_delay_sum long, delay int"
+_LAST_DATE_STATE = "last_receipt_date date"
+
+
+def _days_late(last, promised) -> int:
+    if last is None or promised is None or pd.isna(last) or pd.isna(promised):
+        return 0
+    return max((last - promised).days, 0)
+
+
+def _line_delay_changes(key, batches, state: GroupState):
+    """Per order line: keep the latest receipt date in state and emit how the
+    line's contribution to its supplier's totals changes."""
+    newest = None
+    supplier = promised = None
+    for batch in batches:
+        if batch.empty:
+            continue
+        top = batch["receipt_date"].max()
+        newest = top if newest is None or top > newest else newest
+        supplier = batch["supplier_id"].iloc[0]
+        promised = batch["promised_delivery_date"].iloc[0]
+    old = state.get[0] if state.exists else None
+    if newest is None or (old is not None and newest <= old):
+        return
+    old_delay = _days_late(old, promised) if old is not None else 0
+    new_delay = _days_late(newest, promised)
+    state.update((newest,))
+    yield pd.DataFrame(
+        {
+            "supplier_id": [None if pd.isna(supplier) else supplier],
+            "d_lines": [0 if old is not None else 1],
+            "d_delayed": [int(new_delay > 0) - int(old is not None and old_delay > 0)],
+            "d_delay_sum": [new_delay - old_delay],
+            "delay": [new_delay],
+        }
+    )
+
+
 def supplier_delay_stream(
     spark: SparkSession, source_dir: str, lines: DataFrame, store: TableStore, checkpoint: str, files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Supplier lateness kept current: streaming state holds the latest
-    receipt date per order line (a later receipt can raise a line's delay);
-    each trigger rebuilds the per-supplier summary from that state."""
+    """Supplier lateness kept current as receipts arrive, incrementally.
+
+    Streaming state holds the latest receipt date per order line
+    (``applyInPandasWithState``); a receipt that raises it emits the change
+    in that line's contribution (a new received line, a line turning late,
+    more days late).  Each micro-batch adds its changes, summed per
+    supplier, to the stored per-supplier totals, so a trigger costs work in
+    proportion to its receipts and the number of suppliers, not to all lines
+    received so far.  The totals record the last applied batch, so a batch
+    replayed after a failure is not added twice.  Days late only grow, so
+    the maximum is kept with ``greatest``.
+    """
     receipts = read_stream(spark, source_dir, RECEIPTS, files_per_trigger)
     typed = receipts.where(F.col("po_line_id").isNotNull()).select(*typed_columns(receipts, RECEIPTS))
-    last = typed.groupBy("po_line_id").agg(F.max("receipt_date").alias("last_receipt_date"))
     kept = lines.select("po_line_id", "supplier_id", "promised_delivery_date")
+    paired = typed.select("po_line_id", "receipt_date").join(kept, "po_line_id")
+    changes = paired.groupBy("po_line_id").applyInPandasWithState(
+        _line_delay_changes, _DELTA_SCHEMA, _LAST_DATE_STATE, "append", GroupStateTimeout.NoTimeout
+    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        delays = batch.join(kept, "po_line_id").withColumn(
-            "delay_days", delay_days(F.col("last_receipt_date"), F.col("promised_delivery_date"))
+        deltas = batch.groupBy("supplier_id").agg(
+            F.sum("d_lines").alias("lines_total"),
+            F.sum("d_delayed").alias("lines_delayed"),
+            F.sum("d_delay_sum").alias("delay_sum"),
+            F.max("delay").alias("max_delay_days"),
+        )
+        if store.exists("stream", "supplier_delay_totals"):
+            previous = store.read("stream", "supplier_delay_totals")
+            applied = previous.agg(F.max("_batch")).first()[0]
+            if applied is not None and applied >= batch_id:
+                return
+            deltas = previous.drop("_batch").unionByName(deltas)
+        totals = deltas.groupBy("supplier_id").agg(
+            F.sum("lines_total").cast("bigint").alias("lines_total"),
+            F.sum("lines_delayed").cast("bigint").alias("lines_delayed"),
+            F.sum("delay_sum").cast("bigint").alias("delay_sum"),
+            F.max("max_delay_days").cast("int").alias("max_delay_days"),
         )
-        summary = delay_summary(delays, ["supplier_id"]).drop("avg_delay_days")
-        store.replace_layer("stream", {"supplier_delay": summary})
+        store.replace_layer("stream", {"supplier_delay_totals": totals.withColumn("_batch", F.lit(batch_id).cast("long"))})
+
+    return run(changes, publish, checkpoint, "append")
 
-    return run(last, publish, checkpoint, "complete")
+
+def current_supplier_delay(store: TableStore) -> DataFrame:
+    """The running lateness per supplier from the stored totals."""
+    totals = store.read("stream", "supplier_delay_totals")
+    return totals.select(
+        "supplier_id",
+        "lines_total",
+        "lines_delayed",
+        percent(F.col("lines_delayed"), F.col("lines_total")).alias("delayed_share_pct"),
+        "max_delay_days",
+    )
 
 
 def lines_cleanse_stream(

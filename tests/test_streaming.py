@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from conftest import rows_of
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from supplyscope.plans import cleanse as C
+from supplyscope.plans import marts as M
 from supplyscope.plans import reports as R
 from supplyscope.sources.tables import TableStore, read_staged
 from supplyscope.streaming import jobs
@@ -35,3 +37,26 @@ def test_line_stream_keeps_one_current_row_per_line(spark, odd_dir, scratch):
     jobs.lines_cleanse_stream(spark, source, staged.contracts, store, checkpoint, files_per_trigger=2)
     got = rows_of(jobs.current_lines(store).select("po_line_id", "amount", "contract_flag"))
     assert got == rows_of(C.kept_lines(staged).select("po_line_id", "amount", "contract_flag"))
+
+
+def test_supplier_delay_stream_is_incremental_and_replay_safe(spark, tiny_dir, scratch):
+    staged = read_staged(spark, tiny_dir)
+    receipts = staged.receipts_qc
+    lines_dir = os.path.join(scratch, "lines")
+    C.kept_lines(staged).write.parquet(lines_dir)
+    lines = spark.read.parquet(lines_dir)
+    source, checkpoint = os.path.join(scratch, "in"), os.path.join(scratch, "ck")
+    store = TableStore(spark, os.path.join(scratch, "out"))
+    # Early receipts first; the later wave brings each line's last delivery
+    # and repeats a few files' worth of rows, as a resent export would.
+    order = F.row_number().over(Window.partitionBy("po_line_id").orderBy(F.col("receipt_date").desc()))
+    ranked = receipts.withColumn("_r", order)
+    ranked.where(F.col("_r") > 1).drop("_r").repartition(2).write.parquet(source)
+    jobs.supplier_delay_stream(spark, source, lines, store, checkpoint, files_per_trigger=1)
+    later = ranked.where(F.col("_r") == 1).drop("_r")
+    later.unionByName(receipts.limit(30)).repartition(3).write.mode("append").parquet(source)
+    jobs.supplier_delay_stream(spark, source, lines, store, checkpoint, files_per_trigger=1)
+    expected = M.supplier_delay(lines, C.cleanse_receipts(receipts), C.cleanse_suppliers(staged.suppliers)).select(
+        "supplier_id", "lines_total", "lines_delayed", "delayed_share_pct", "max_delay_days"
+    )
+    assert rows_of(jobs.current_supplier_delay(store)) == rows_of(expected)
