@@ -3,10 +3,9 @@
 from supplyscope.functions.casts import strict_date, strict_decimal, strict_int
 from supplyscope.functions.domain import contract_flag, delay_days, month_text, reject_flag, week_start
 from supplyscope.functions.ratios import percent, round_ratio
-from supplyscope.functions.text import blank_to_null, clean_text, is_blank, is_padded
+from supplyscope.functions.text import clean_text, is_blank, is_padded
 
 __all__ = [
-    "blank_to_null",
     "clean_text",
     "contract_flag",
     "delay_days",

@@ -16,10 +16,6 @@ def clean_text(col: Column | str) -> Column:
     return F.nullif(F.trim(c), F.lit(""))
 
 
-def blank_to_null(col: Column | str) -> Column:
-    return clean_text(col)
-
-
 def is_blank(col: Column | str) -> Column:
     """A non-NULL value made only of U+0020 spaces, the empty string included."""
     c = F.col(col) if isinstance(col, str) else col

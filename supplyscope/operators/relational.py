@@ -2,17 +2,14 @@
 
 Joins never force a broadcast: dimension tables (suppliers, contracts) grow
 with the data, so the planner's size statistics and adaptive execution decide
-between a broadcast and a sort-merge join at runtime.  Where a fact table is
-joined on a key that may be NULL for many rows, the NULL rows are kept out of
-the join (they can never match) so they do not pile up in one shuffle
-partition.
+between a broadcast and a sort-merge join at runtime.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,22 +19,6 @@ def lookup(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str]) ->
     return fact.join(dim.select(key, *columns), on=key, how="left")
 
 
-def left_join_non_null(fact: DataFrame, fact_key: Column, dim: DataFrame, dim_key: str, null_fill: dict[str, Column]) -> DataFrame:
-    """``fact LEFT JOIN dim ON fact_key = dim_key`` with NULL-key fact rows
-    routed around the join and given ``null_fill`` values.
-
-    The result has the fact's columns plus the dimension's non-key columns.
-    """
-    dim_cols = [c for c in dim.columns if c != dim_key]
-    keyed = fact.where(fact_key.isNotNull())
-    unkeyed = fact.where(fact_key.isNull())
-    joined = keyed.join(dim, fact_key == dim[dim_key], "left").select(
-        *[keyed[c] for c in fact.columns], *[dim[c] for c in dim_cols]
-    )
-    filled = unkeyed.select(*[unkeyed[c] for c in fact.columns], *[null_fill.get(c, F.lit(None)).alias(c) for c in dim_cols])
-    return joined.unionByName(filled)
-
-
 def last_receipt_per_line(receipts: DataFrame) -> DataFrame:
     """Latest receipt date and number of receipts per order line id.
 
@@ -58,7 +39,3 @@ def share_of_total(grouped: DataFrame, measure: str, out: str, pct_expr) -> Data
     """
     total = F.sum(measure).over(Window.partitionBy())
     return grouped.withColumn(out, pct_expr(F.col(measure), total))
-
-
-def rank_within(partition: Sequence[str], order: Sequence[Column]) -> Column:
-    return F.row_number().over(Window.partitionBy(*partition).orderBy(*order))

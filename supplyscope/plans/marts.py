@@ -21,12 +21,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyscope.functions.domain import delay_days
 from supplyscope.functions.ratios import percent, round_ratio, sql_percent, sql_round_ratio
-from supplyscope.operators.relational import lookup
+from supplyscope.operators.relational import last_receipt_per_line, lookup, share_of_total
 from supplyscope.plans.cleanse import cleanse_departments, cleanse_receipts, cleanse_suppliers, kept_lines, line_rows, with_cleansed
 from supplyscope.sources.specs import FLAG_NO_CONTRACT, UNSPECIFIED_REASON
 from supplyscope.sources.tables import Staged, persist, read_staged
@@ -198,12 +198,8 @@ def supplier_reject_reasons(receipts: DataFrame, lines: DataFrame, suppliers: Da
 
 def contract_share_from_facts(spend: DataFrame) -> DataFrame:
     agg = spend.groupBy("contract_flag").agg(F.sum("amount").cast("decimal(28,2)").alias("amount_total"))
-    total = F.sum("amount_total").over(Window.partitionBy())
-    return agg.select(
-        "contract_flag",
-        "amount_total",
-        percent(F.col("amount_total"), total, num_scale=2, den_scale=2).alias("share_pct"),
-    ).orderBy(F.col("contract_flag").asc_nulls_first())
+    shares = share_of_total(agg, "amount_total", "share_pct", lambda part, whole: percent(part, whole, num_scale=2, den_scale=2))
+    return shares.select("contract_flag", "amount_total", "share_pct").orderBy(F.col("contract_flag").asc_nulls_first())
 
 
 def contract_share(lines: DataFrame) -> DataFrame:
@@ -353,10 +349,7 @@ def receipt_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def last_receipt_per_line_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest receipt date and receipt count per line id among kept receipts;
     receipts of unknown lines still count, NULL ids form one row."""
-    receipts = cleanse_receipts(_inputs(spark, tables_dir).receipts_qc)
-    return receipts.groupBy("po_line_id").agg(
-        F.max("receipt_date").alias("last_receipt_date"), F.count(F.lit(1)).alias("receipt_count")
-    )
+    return last_receipt_per_line(cleanse_receipts(_inputs(spark, tables_dir).receipts_qc))
 
 
 # Reference SQL (DuckDB) over the staged tables.
