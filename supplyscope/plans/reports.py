@@ -1056,3 +1056,56 @@ SUPPLIER_CONCENTRATION_SQL = with_cleansed(
     "SELECT category, spend, sum(spend) OVER (PARTITION BY category) AS total FROM (SELECT category, supplier_id, sum(amount) AS spend "
     "FROM kept_lines WHERE supplier_id IS NOT NULL AND amount > 0 GROUP BY category, supplier_id)) GROUP BY category"
 )
+
+
+def supplier_scorecard_monthly(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The supplier scorecard as a monthly series by order month: lines,
+    spend, off-contract share, received and late lines and reject share per
+    supplier and month, to follow a supplier's behaviour over time."""
+    facts = receipt_facts_per_line(receipts)
+    per_line = (
+        lines.where(F.col("supplier_id").isNotNull())
+        .select("po_line_id", "supplier_id", "po_date", "amount", "contract_flag", "promised_delivery_date")
+        .join(facts, "po_line_id", "left")
+        .withColumn("delay_days", delay_days(F.col("last_receipt_date"), F.col("promised_delivery_date")))
+    )
+    received = F.col("receipts").isNotNull()
+    agg = per_line.groupBy("supplier_id", month_text(F.col("po_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("lines_total"),
+        F.sum("amount").alias("spend_total"),
+        F.sum(F.when(F.col("contract_flag") == FLAG_NO_CONTRACT, F.col("amount")).otherwise(F.lit(0))).alias("_off"),
+        F.sum(F.when(received, 1).otherwise(0)).cast("bigint").alias("received_lines"),
+        F.sum(F.when(received & (F.col("delay_days") > 0), 1).otherwise(0)).cast("bigint").alias("delayed_lines"),
+        F.coalesce(F.sum("qty_received"), F.lit(0)).cast("bigint").alias("qty_received_total"),
+        F.coalesce(F.sum("qty_rejected"), F.lit(0)).cast("bigint").alias("qty_rejected_total"),
+    )
+    return agg.select(
+        "supplier_id",
+        "month",
+        "lines_total",
+        "spend_total",
+        percent(F.col("_off"), F.col("spend_total"), num_scale=2, den_scale=2).alias("no_contract_share_pct"),
+        "received_lines",
+        "delayed_lines",
+        percent(F.col("delayed_lines"), F.col("received_lines")).alias("delayed_share_pct"),
+        percent(F.col("qty_rejected_total"), F.col("qty_received_total")).alias("reject_share_pct"),
+    )
+
+
+def supplier_scorecard_monthly_job(spark, tables_dir):
+    lines, receipts, _ = _lines_receipts(spark, tables_dir)
+    return supplier_scorecard_monthly(lines, receipts)
+
+
+_LATE_RECEIVED = "sum(CASE WHEN rf.po_line_id IS NOT NULL AND date_diff('day', l.promised_delivery_date, rf.last_receipt_date) > 0 THEN 1 ELSE 0 END)"
+SUPPLIER_SCORECARD_MONTHLY_SQL = with_cleansed(
+    "SELECT l.supplier_id, strftime(l.po_date, '%Y-%m') AS month, count(*) AS lines_total, sum(l.amount) AS spend_total, "
+    + sql_percent("sum(CASE WHEN l.contract_flag = 'no_contract' THEN l.amount ELSE 0 END)", "sum(l.amount)", num_scale=2, den_scale=2)
+    + f" AS no_contract_share_pct, count(rf.po_line_id) AS received_lines, CAST({_LATE_RECEIVED} AS BIGINT) AS delayed_lines, "
+    + sql_percent(_LATE_RECEIVED, "count(rf.po_line_id)")
+    + " AS delayed_share_pct, "
+    + sql_percent("coalesce(sum(rf.qj), 0)", "coalesce(sum(rf.qr), 0)")
+    + " AS reject_share_pct FROM kept_lines AS l LEFT JOIN rf ON rf.po_line_id = l.po_line_id "
+    "WHERE l.supplier_id IS NOT NULL GROUP BY l.supplier_id, strftime(l.po_date, '%Y-%m')",
+    _RF,
+)

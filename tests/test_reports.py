@@ -39,6 +39,7 @@ NAMES = [
     "receipt_reason_by_warehouse",
     "buyer_lead_time",
     "supplier_concentration",
+    "supplier_scorecard_monthly",
 ]
 
 
