@@ -1109,3 +1109,54 @@ SUPPLIER_SCORECARD_MONTHLY_SQL = with_cleansed(
     "WHERE l.supplier_id IS NOT NULL GROUP BY l.supplier_id, strftime(l.po_date, '%Y-%m')",
     _RF,
 )
+
+
+def contract_renewal_gap(lines: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Spend placed with a supplier while none of its contracts was valid,
+    between the end of its coverage so far and the start of its next
+    contract: purchases that fell outside coverage during renewals.
+
+    Gaps come from a window over each supplier's contracts (a few rows per
+    supplier).  Lines are summed per (supplier, order date) before the range
+    test, so the join sees at most one row per supplier and day.
+    """
+    c = contracts.where(F.col("supplier_id").isNotNull() & F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+    before = Window.partitionBy("supplier_id").orderBy("start_date", "end_date").rowsBetween(Window.unboundedPreceding, -1)
+    covered_until = F.max("end_date").over(before)
+    gaps = (
+        c.select("supplier_id", F.date_add(covered_until, 1).alias("gap_start"), F.date_sub(F.col("start_date"), 1).alias("gap_end"))
+        .where(F.col("gap_start").isNotNull() & (F.col("gap_start") <= F.col("gap_end")))
+        .distinct()
+    )
+    per_day = (
+        lines.where(F.col("supplier_id").isNotNull())
+        .groupBy("supplier_id", "po_date")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s"))
+    )
+    inside = per_day.join(gaps, "supplier_id").where(F.col("po_date").between(F.col("gap_start"), F.col("gap_end")))
+    return inside.groupBy("supplier_id", "gap_start", "gap_end").agg(
+        F.sum("_n").cast("bigint").alias("lines"), F.sum("_s").cast("decimal(28,2)").alias("amount_total")
+    ).select(
+        "supplier_id",
+        "gap_start",
+        "gap_end",
+        (F.datediff("gap_end", "gap_start") + 1).alias("gap_days"),
+        "lines",
+        "amount_total",
+    )
+
+
+def contract_renewal_gap_job(spark, tables_dir):
+    s = _staged(spark, tables_dir)
+    return contract_renewal_gap(kept_lines(s), cleanse_contracts(s.contracts))
+
+
+CONTRACT_RENEWAL_GAP_SQL = with_cleansed(
+    "SELECT g.supplier_id, g.gap_start, g.gap_end, CAST(g.gap_end - g.gap_start + 1 AS INTEGER) AS gap_days, count(*) AS lines, "
+    "CAST(sum(l.amount) AS DECIMAL(28,2)) AS amount_total FROM gaps AS g JOIN kept_lines AS l ON l.supplier_id = g.supplier_id "
+    "AND l.po_date BETWEEN g.gap_start AND g.gap_end GROUP BY g.supplier_id, g.gap_start, g.gap_end",
+    "gaps AS (SELECT DISTINCT supplier_id, CAST(covered + 1 AS DATE) AS gap_start, CAST(start_date - 1 AS DATE) AS gap_end FROM ("
+    "SELECT supplier_id, start_date, max(end_date) OVER (PARTITION BY supplier_id ORDER BY start_date, end_date "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered FROM kept_contracts WHERE supplier_id IS NOT NULL "
+    "AND start_date IS NOT NULL AND end_date IS NOT NULL) WHERE covered IS NOT NULL AND covered + 1 <= start_date - 1)",
+)

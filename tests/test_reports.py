@@ -40,6 +40,7 @@ NAMES = [
     "buyer_lead_time",
     "supplier_concentration",
     "supplier_scorecard_monthly",
+    "contract_renewal_gap",
 ]
 
 
