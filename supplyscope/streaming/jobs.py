@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from supplyscope.functions.domain import week_start
 from supplyscope.functions.ratios import percent
@@ -112,39 +112,45 @@ _DELTA_SCHEMA = "supplier_id string, d_lines long, d_delayed long, d_delay_sum l
 _LAST_DATE_STATE = "last_receipt_date date"
 
 
-def _days_late(last, promised) -> int:
-    if last is None or promised is None or pd.isna(last) or pd.isna(promised):
-        return 0
-    return max((last - promised).days, 0)
-
-
-def _line_delay_changes(key, batches, state: GroupState):
-    """Per order line: keep the latest receipt date in state and emit how the
-    line's contribution to its supplier's totals changes."""
-    newest = None
-    supplier = promised = None
-    for batch in batches:
-        if batch.empty:
-            continue
-        top = batch["receipt_date"].max()
-        newest = top if newest is None or top > newest else newest
-        supplier = batch["supplier_id"].iloc[0]
-        promised = batch["promised_delivery_date"].iloc[0]
-    old = state.get[0] if state.exists else None
-    if newest is None or (old is not None and newest <= old):
-        return
-    old_delay = _days_late(old, promised) if old is not None else 0
-    new_delay = _days_late(newest, promised)
-    state.update((newest,))
-    yield pd.DataFrame(
-        {
-            "supplier_id": [None if pd.isna(supplier) else supplier],
-            "d_lines": [0 if old is not None else 1],
-            "d_delayed": [int(new_delay > 0) - int(old is not None and old_delay > 0)],
-            "d_delay_sum": [new_delay - old_delay],
-            "delay": [new_delay],
-        }
-    )
+def _line_delay_changes():
+    """The per-line state function.  It is built as a closure so Spark ships
+    it to the Python workers by value, without importing this package there.
+    """
+
+    def days_late(last, promised) -> int:
+        if last is None or promised is None or pd.isna(last) or pd.isna(promised):
+            return 0
+        return max((last - promised).days, 0)
+
+    def changes(key, batches, state):
+        """Keep the latest receipt date of one order line in state and emit
+        how the line's contribution to its supplier's totals changes."""
+        newest = None
+        supplier = promised = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            top = batch["receipt_date"].max()
+            newest = top if newest is None or top > newest else newest
+            supplier = batch["supplier_id"].iloc[0]
+            promised = batch["promised_delivery_date"].iloc[0]
+        old = state.get[0] if state.exists else None
+        if newest is None or (old is not None and newest <= old):
+            return
+        old_delay = days_late(old, promised) if old is not None else 0
+        new_delay = days_late(newest, promised)
+        state.update((newest,))
+        yield pd.DataFrame(
+            {
+                "supplier_id": [None if pd.isna(supplier) else supplier],
+                "d_lines": [0 if old is not None else 1],
+                "d_delayed": [int(new_delay > 0) - int(old is not None and old_delay > 0)],
+                "d_delay_sum": [new_delay - old_delay],
+                "delay": [new_delay],
+            }
+        )
+
+    return changes
 
 
 def supplier_delay_stream(
@@ -167,7 +173,7 @@ def supplier_delay_stream(
     kept = lines.select("po_line_id", "supplier_id", "promised_delivery_date")
     paired = typed.select("po_line_id", "receipt_date").join(kept, "po_line_id")
     changes = paired.groupBy("po_line_id").applyInPandasWithState(
-        _line_delay_changes, _DELTA_SCHEMA, _LAST_DATE_STATE, "append", GroupStateTimeout.NoTimeout
+        _line_delay_changes(), _DELTA_SCHEMA, _LAST_DATE_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
