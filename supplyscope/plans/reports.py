@@ -1160,3 +1160,50 @@ CONTRACT_RENEWAL_GAP_SQL = with_cleansed(
     "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered FROM kept_contracts WHERE supplier_id IS NOT NULL "
     "AND start_date IS NOT NULL AND end_date IS NOT NULL) WHERE covered IS NOT NULL AND covered + 1 <= start_date - 1)",
 )
+
+
+def contract_category_mismatch(lines: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Spend under a contract on lines whose purchase category differs from
+    the contract's category, per contract and line category, with its share
+    of all spend under that contract: purchases booked against a contract
+    that does not cover them.
+
+    Lines are summed per (contract, line category) before the join, so the
+    join and the per-contract window see at most one row per category of a
+    contract, however many lines a busy contract carries.
+    """
+    per_category = (
+        lines.where(F.col("contract_id").isNotNull())
+        .groupBy("contract_id", F.col("category").alias("line_category"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s"))
+    )
+    terms = contracts.where(F.col("category").isNotNull()).select(
+        "contract_id", "supplier_id", F.col("category").alias("contract_category")
+    )
+    joined = per_category.join(terms, "contract_id").withColumn("_total", F.sum("_s").over(Window.partitionBy("contract_id")))
+    outside = joined.where(F.col("line_category").isNotNull() & (F.col("line_category") != F.col("contract_category")))
+    return outside.select(
+        "contract_id",
+        "supplier_id",
+        "contract_category",
+        "line_category",
+        F.col("_n").cast("bigint").alias("lines"),
+        F.col("_s").cast("decimal(28,2)").alias("amount_total"),
+        percent(F.col("_s"), F.col("_total"), num_scale=2, den_scale=2).alias("share_pct"),
+    )
+
+
+def contract_category_mismatch_job(spark, tables_dir):
+    s = _staged(spark, tables_dir)
+    return contract_category_mismatch(kept_lines(s), cleanse_contracts(s.contracts))
+
+
+CONTRACT_CATEGORY_MISMATCH_SQL = with_cleansed(
+    "SELECT contract_id, supplier_id, contract_category, line_category, lines, CAST(s AS DECIMAL(28,2)) AS amount_total, "
+    + sql_percent("s", "total", num_scale=2, den_scale=2)
+    + " AS share_pct FROM (SELECT l.contract_id, c.supplier_id, c.category AS contract_category, l.category AS line_category, "
+    "count(*) AS lines, sum(l.amount) AS s, sum(sum(l.amount)) OVER (PARTITION BY l.contract_id) AS total "
+    "FROM kept_lines AS l JOIN kept_contracts AS c ON c.contract_id = l.contract_id WHERE c.category IS NOT NULL "
+    "GROUP BY l.contract_id, c.supplier_id, c.category, l.category) "
+    "WHERE line_category IS NOT NULL AND line_category <> contract_category",
+)

@@ -41,6 +41,7 @@ NAMES = [
     "supplier_concentration",
     "supplier_scorecard_monthly",
     "contract_renewal_gap",
+    "contract_category_mismatch",
 ]
 
 
