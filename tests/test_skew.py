@@ -76,3 +76,57 @@ def test_marts_under_skew_equal_plain_python(spark, skewed):
     for sid, (no, total) in off.items():
         if no > 0:
             assert (spend[sid].amount_no_contract, spend[sid].amount_total) == (no, total)
+
+
+def test_contract_category_mismatch_under_skew_equals_plain_python(spark):
+    # Made-up lines: contract HOT carries a third of them; categories and
+    # amounts are NULL now and then; one contract has no category and one
+    # id is not in the contract table at all.
+    from supplyscope.plans import reports as R
+
+    cats = ["A", "B", "C", None]
+    lines = []
+    for i in range(3000):
+        contract = "HOT" if i % 3 == 0 else ["K1", "K2", "KX", None][i % 4]
+        amount = None if i % 11 == 0 else f"{i % 37}.{i % 100:02d}"
+        lines.append({"po_line_id": f"L{i:05d}", "contract_id": contract, "category": cats[(i // 3) % 4], "amount": amount,
+                      "po_date": "2025-01-01"})
+    contracts = [
+        {"contract_id": "HOT", "supplier_id": "S1", "category": "A", "status": "Действует"},
+        {"contract_id": "K1", "supplier_id": "S2", "category": "B", "status": "Действует"},
+        {"contract_id": "K2", "supplier_id": "S2", "category": None, "status": "Действует"},
+    ]
+    staged = Staged(
+        suppliers=_df(spark, "suppliers", []),
+        departments=_df(spark, "departments", []),
+        contracts=_df(spark, "contracts", contracts),
+        po_lines=_df(spark, "po_lines", lines),
+        receipts_qc=_df(spark, "receipts_qc", []),
+    )
+    got = {
+        (r.contract_id, r.line_category): (r.supplier_id, r.contract_category, r.lines, r.amount_total, r.share_pct)
+        for r in R.contract_category_mismatch(C.kept_lines(staged), C.cleanse_contracts(staged.contracts)).collect()
+    }
+
+    terms = {c["contract_id"]: c for c in contracts if c["category"] is not None}
+    count, spend, total = defaultdict(int), defaultdict(lambda: None), defaultdict(lambda: None)
+    for ln in lines:
+        cid = ln["contract_id"]
+        if cid not in terms:
+            continue
+        amount = None if ln["amount"] is None else Decimal(ln["amount"])
+        if amount is not None:
+            total[cid] = (total[cid] or Decimal(0)) + amount
+        if ln["category"] is None or ln["category"] == terms[cid]["category"]:
+            continue
+        key = (cid, ln["category"])
+        count[key] += 1
+        if amount is not None:
+            spend[key] = (spend[key] or Decimal(0)) + amount
+    expected = {
+        key: (terms[key[0]]["supplier_id"], terms[key[0]]["category"], n, spend[key],
+              None if spend[key] is None or total[key[0]] is None else _pct(spend[key], total[key[0]]))
+        for key, n in count.items()
+    }
+    assert got == expected
+    assert any(key[0] == "HOT" for key in got)
