@@ -178,6 +178,16 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn("_predicted", predicted(F.col("text"))).select(*[docs[c] for c in docs.columns], "_predicted.lang_pred", "_predicted.score")
 
 
+def documents_in_known_language(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose language is clear, learned from their own ``lang``.
+
+    Texts without a letter go, and those whose likeliest language scores below
+    ``least_score``.  If no row names its language, only the former go."""
+    found = predict_languages(docs.select(F.struct(*docs.columns).alias("document"), "text"), learn_languages(docs))
+    clear = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)
+    return found.where(F.coalesce(clear, F.lit(True))).select("document.*")
+
+
 def held_out(key: Column, parts: int, part: int) -> Column:
     """Whether the row belongs to the fold that models must not learn from."""
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % parts == part, F.lit(False))

@@ -22,8 +22,8 @@ SPACE = "[\\x20\\x09-\\x0D]"
 CUTS = 16
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` with the counts of the whole text; a null text has no words.
+def text_statistics(docs: DataFrame, carry: str = "doc_id") -> DataFrame:
+    """Column ``carry`` with the counts of the whole text; a null text has no words.
 
     ``n_words``; ``word_chars``, code points in words; ``n_symbols``, the
     characters ``# * $ % & | < >``; ``n_dup_lines``, lines with a word that
@@ -35,7 +35,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
     removed = lambda pattern: F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
     base = docs.select(
-        "doc_id",
+        carry,
         F.array_remove(F.split(text, f"{SPACE}+"), "").alias("words"),
         lines.alias("lines"),
         removed("[#*$%&|<>]").cast("long").alias("n_symbols"),
@@ -45,7 +45,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     window = lambda i: F.struct(F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).alias("hash"), i.alias("at"))
     sorted_windows = F.when(F.size("words") > 2, F.sort_array(F.transform(F.sequence(F.lit(0), F.size("words") - 3), window)))
     counted = base.select(
-        "doc_id", "n_symbols", "n_upper", "n_marks",
+        carry, "n_symbols", "n_upper", "n_marks",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -56,7 +56,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     starts = counted.withColumn("starts", F.sort_array(F.transform(repeated, lambda w: w["at"]))).drop("windows")
     new_words = F.transform("starts", lambda at, i: F.least(F.lit(3), F.coalesce(F.get(F.col("starts"), i + 1) - at, F.lit(3))))
     repeats = F.coalesce(F.aggregate(new_words, F.lit(0).cast("long"), lambda total, n: total + n), F.lit(0).cast("long"))
-    return starts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", repeats.alias("n_repeat_words"), "n_upper", "n_marks")
+    return starts.select(carry, "n_words", "word_chars", "n_symbols", "n_dup_lines", repeats.alias("n_repeat_words"), "n_upper", "n_marks")
 
 
 def features() -> dict[str, Column]:
@@ -176,7 +176,6 @@ def verdict(rules: list[list[Threshold]]) -> Column:
 def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document its statistics, ``base_failed`` and ``kept``.
 
-    ``base_failed``: under 50 words, or over half of them in repeated windows.
     Rules are learned from ``labels`` (doc_id, quality) where quality is 0 or
     1.  Rows that repeat a doc_id are each judged.
     """
@@ -186,8 +185,24 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     stored = spark.read.parquet(folder)
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((F.min("quality") == 0).alias("reject"))
     rules = learn_rules(stored.join(known, "doc_id"))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return stored.withColumn("base_failed", failed).withColumn("kept", ~failed & verdict(rules))
+    return stored.withColumn("base_failed", base_failed()).withColumn("kept", ~base_failed() & verdict(rules))
+
+
+def base_failed() -> Column:
+    """Under 50 words, or over half of them in repeated windows."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass, with all their columns.
+
+    The rules are learned from the labelled rows among them; the others are
+    read once."""
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((F.min("quality") == 0).alias("reject"))
+    labelled = docs.select("doc_id", "text").join(known, "doc_id", "left_semi")
+    rules = learn_rules(text_statistics(labelled).join(known, "doc_id"))
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
+    return text_statistics(whole, "document").where(~base_failed() & verdict(rules)).select("document.*")
 
 
 def quality_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,6 +122,14 @@ def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     return stored.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_per_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with the smallest doc_id of their SimHash group; of
+    rows that repeat that doc_id one stays."""
+    groups = simhash_groups(docs)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
+    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id"])
+
+
 def simhash_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))
