@@ -196,13 +196,16 @@ def base_failed() -> Column:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns.
 
-    The rules are learned from the labelled rows among them; the others are
-    read once."""
+    The rules are learned from the labelled rows among them.  Documents are
+    stored with their statistics first, as a filter on unstored ones would
+    compute them anew for each threshold."""
+    spark = docs.sparkSession
+    folder = fresh_folder(spark, "statistics")
+    text_statistics(docs.select(F.struct(*docs.columns).alias("document"), "text"), "document").write.parquet(folder)
+    stored = spark.read.parquet(folder)
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((F.min("quality") == 0).alias("reject"))
-    labelled = docs.select("doc_id", "text").join(known, "doc_id", "left_semi")
-    rules = learn_rules(text_statistics(labelled).join(known, "doc_id"))
-    whole = docs.select(F.struct(*docs.columns).alias("document"), "text")
-    return text_statistics(whole, "document").where(~base_failed() & verdict(rules)).select("document.*")
+    rules = learn_rules(stored.withColumn("doc_id", F.col("document.doc_id")).drop("document").join(known, "doc_id"))
+    return stored.where(~base_failed() & verdict(rules)).select("document.*")
 
 
 def quality_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
