@@ -1,14 +1,9 @@
 """Groups of suppliers that are probably the same company.
 
 Two suppliers are linked when they share a tax number (inn) or a normalised
-name; groups are the connected components of those links.  Instead of
-emitting every pair of suppliers that share a value (quadratic in a large
-group), each supplier is linked to a node for each of its values, and labels
-spread over this bipartite graph: every value node takes the smallest label
-of its suppliers, every supplier the smallest label of its values, until
-nothing changes.  The final label is the smallest supplier id of the group.
-Each round is two grouped aggregates; lineage is cut with ``checkpoint`` so a
-lost executor recomputes one round, not all of them.
+name; groups are the connected components of those links.  Instead of every
+pair of suppliers that share a value (quadratic in a large group), each
+supplier is linked to the smallest one that holds the value.
 """
 
 from __future__ import annotations
@@ -16,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyscope.operators.components import connected_components
 from supplyscope.plans.cleanse import cleanse_suppliers
-from supplyscope.session import work_root
 from supplyscope.sources.tables import read_staged
 
 
@@ -40,26 +35,12 @@ def link_values(suppliers: DataFrame) -> DataFrame:
     return pairs.join(shared, "value", "left_semi")
 
 
-def connected_groups(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_groups(pairs: DataFrame) -> DataFrame:
     """(supplier_id, group_id) for every supplier in ``pairs``; group_id is
     the smallest supplier id reachable through shared values."""
-    spark = pairs.sparkSession
-    work_root(spark)
-    pairs = pairs.checkpoint()
-    labels = pairs.select("supplier_id").distinct().withColumn("label", F.col("supplier_id")).checkpoint()
-    for _ in range(max_rounds):
-        value_label = pairs.join(labels, "supplier_id").groupBy("value").agg(F.min("label").alias("value_label"))
-        offered = pairs.join(value_label, "value").groupBy("supplier_id").agg(F.min("value_label").alias("offered"))
-        updated = (
-            labels.join(offered, "supplier_id", "left")
-            .select("supplier_id", F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "supplier_id").where(F.col("label") != F.col("_old")).count()
-        labels = updated
-        if changed == 0:
-            return labels.withColumnRenamed("label", "group_id")
-    raise RuntimeError(f"supplier groups did not settle within {max_rounds} rounds")
+    first = pairs.groupBy("value").agg(F.min("supplier_id").alias("first_id"))
+    groups = connected_components(pairs.join(first, "value").select("supplier_id", "first_id").distinct())
+    return groups.select(F.col("node").alias("supplier_id"), F.col("component").alias("group_id"))
 
 
 def supplier_link_groups(suppliers: DataFrame) -> DataFrame:

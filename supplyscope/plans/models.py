@@ -180,8 +180,7 @@ def supplier_clusters(lines: DataFrame, receipts: DataFrame, k: int = 4, seed: i
     cols = ["late_rate", "reject_rate", "off_contract_share", "log_spend"]
     assembled = VectorAssembler(inputCols=cols, outputCol="_raw").transform(pts)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(assembled).transform(assembled)
-    n = scaled.count()
-    model = KMeans(featuresCol="_x", k=max(1, min(k, n)), seed=seed, predictionCol="cluster").fit(scaled)
+    model = KMeans(featuresCol="_x", k=k, seed=seed, predictionCol="cluster").fit(scaled)
     return model.transform(scaled).select(
         "supplier_id",
         F.col("cluster").cast("int").alias("cluster"),

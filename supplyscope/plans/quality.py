@@ -151,10 +151,10 @@ def audit_dedup(df: DataFrame, table_name: str, key: str) -> DataFrame:
     whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = whole.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_rows"))
     return per_key.agg(
-        F.sum("_rows").cast("bigint").alias("row_count"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("row_count"),
         F.count(F.lit(1)).cast("bigint").alias("keys"),
-        (F.sum("_rows") - F.sum("_versions")).cast("bigint").alias("exact_repeats"),
-        F.sum(F.when(F.col("_versions") >= 2, 1).otherwise(0)).cast("bigint").alias("conflicting_keys"),
+        F.coalesce(F.sum("_rows") - F.sum("_versions"), F.lit(0)).cast("bigint").alias("exact_repeats"),
+        F.count_if(F.col("_versions") >= 2).cast("bigint").alias("conflicting_keys"),
     ).select(F.lit(table_name).alias("table_name"), "row_count", "keys", "exact_repeats", "conflicting_keys")
 
 

@@ -45,6 +45,8 @@ def work_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if existing:
         return existing.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="supplyscope-")
     spark.sparkContext.setCheckpointDir(local)
     return local
