@@ -39,12 +39,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _to_larger(state: DataFrame) -> DataFrame:
-    """Each node links its larger neighbours to the smallest node it knows."""
+    """Each node links its larger neighbours to the smallest node it knows.
+
+    Links may repeat; the other step drops repeats."""
     both = state.unionByName(state.select(F.col("other").alias("node"), F.col("node").alias("other")))
     least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
     larger = both.where(F.col("other") > F.col("node")).join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
     roots = state.where(F.col("node") == F.col("other"))
-    return larger.unionByName(roots).distinct()
+    return larger.unionByName(roots)
 
 
 def _to_smaller(state: DataFrame) -> DataFrame:
