@@ -87,13 +87,6 @@ def upsert_suppliers(store: TableStore, batch_staged: DataFrame, load_ts=None, l
     return store.read(layer, table)
 
 
-def merge_lines(target: DataFrame, batch_lines: DataFrame) -> DataFrame:
-    """Replace stored lines whose id the batch holds and insert new ids."""
-    cols = target.columns
-    kept_old = target.join(batch_lines.select("po_line_id").distinct(), "po_line_id", "left_anti")
-    return kept_old.select(*cols).unionByName(batch_lines.select(*cols))
-
-
 LINES_LOG = "po_lines_log"
 
 
@@ -140,19 +133,31 @@ def new_receipts(target: DataFrame | None, batches: DataFrame, batch_col: str |
         first = batches
     else:
         earliest = batches.groupBy("receipt_id").agg(F.min(batch_col).alias("_first"))
-        first = batches.join(earliest, (batches["receipt_id"].eqNullSafe(earliest["receipt_id"])) & (batches[batch_col] == earliest["_first"]), "left_semi")
+        first = batches.join(earliest, (batches["receipt_id"].eqNullSafe(earliest["receipt_id"])) & batches[batch_col].eqNullSafe(earliest["_first"]), "left_semi")
     fresh = cleanse_receipts(first.select(*RECEIPTS.column_names), load_ts)
     if target is None:
         return fresh
     return fresh.join(target.select("receipt_id"), fresh["receipt_id"].eqNullSafe(target["receipt_id"]), "left_anti")
 
 
-def append_receipts(store: TableStore, batches: DataFrame, batch_col: str | None = None, load_ts=None, layer: str = "dds", table: str = "receipts_qc") -> int:
-    """Append the unseen receipts of one batch (or of several, in order) to
-    the stored table; returns the number of rows added.  Repeating a batch
-    after a restart adds nothing."""
+def append_daily_receipts(store: TableStore, staged: DataFrame, load_ts=None, layer: str = "dds", table: str = "receipts_qc") -> list[str]:
+    """Append the unseen receipts of every receipt date as a batch of its own,
+    in date order; returns the dates that added rows.
+
+    An id takes its row from the earliest date that holds it.  A run that
+    stopped after any batch is continued by applying that batch, or all of
+    them, again: stored ids are never added twice."""
+    target = store.read(layer, table) if store.exists(layer, table) else None
+    fresh = new_receipts(target, staged, "receipt_date", load_ts)
+    store.ensure(layer, table, fresh.schema)
+    return store.append_batches(layer, table, fresh, F.col("receipt_date"))
+
+
+def append_receipts(store: TableStore, batch: DataFrame, load_ts=None, layer: str = "dds", table: str = "receipts_qc") -> int:
+    """Append the unseen receipts of one batch to the stored table; returns
+    the number of rows added.  Repeating a batch after a restart adds nothing."""
     target = store.read(layer, table) if store.exists(layer, table) else None
-    fresh = new_receipts(target, batches, batch_col, load_ts)
+    fresh = new_receipts(target, batch, load_ts=load_ts)
     if target is None:
         store.replace_layer(layer, {table: fresh})
         return store.read(layer, table).count()

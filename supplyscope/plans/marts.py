@@ -62,25 +62,6 @@ def line_delays(lines: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def delay_summary(delays: DataFrame, keys: list[str]) -> DataFrame:
-    """Lateness counts per group of received line rows."""
-    delayed = F.sum(F.when(F.col("delay_days") > 0, 1).otherwise(0)).cast("bigint")
-    agg = delays.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("lines_total"),
-        delayed.alias("lines_delayed"),
-        F.sum("delay_days").cast("bigint").alias("_delay_sum"),
-        F.max("delay_days").alias("max_delay_days"),
-    )
-    return agg.select(
-        *keys,
-        "lines_total",
-        "lines_delayed",
-        percent(F.col("lines_delayed"), F.col("lines_total")).alias("delayed_share_pct"),
-        round_ratio(F.col("_delay_sum"), F.col("lines_total")).alias("avg_delay_days"),
-        "max_delay_days",
-    )
-
-
 def reason_label(col: Column) -> Column:
     """The cleaned reject reason, or the 'not specified' label."""
     return F.coalesce(col, F.lit(UNSPECIFIED_REASON))

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from supplyscope.functions.domain import delay_days
 from supplyscope.plans.cleanse import cleanse_receipts, cleanse_suppliers, kept_lines
 from supplyscope.plans.reports import AS_OF, not_cancelled, receipt_facts_per_line
+from supplyscope.session import stored
 from supplyscope.sources.specs import FLAG_NO_CONTRACT
 from supplyscope.sources.tables import read_staged
 
@@ -61,7 +62,7 @@ def late_risk_model(lines: DataFrame, receipts: DataFrame, cutoff: dt.date = TRA
     department, contract flag, log quantity and amount, and the promised lead
     (days from order to promise).  No receipt of a scored line is used.
     """
-    data = labelled_lines(lines, receipts)
+    data = stored(labelled_lines(lines, receipts), "labelled-lines")
     train = data.where((F.col("po_date") < F.lit(cutoff)) & F.col("late").isNotNull())
     score = data.where(F.col("po_date") >= F.lit(cutoff))
     base_rate = train.agg(F.avg("late")).first()[0] or 0.0
@@ -122,6 +123,7 @@ def supplier_behaviour(lines: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def _with_rates(behaviour: DataFrame, strength: float = 20.0) -> DataFrame:
+    behaviour = stored(behaviour, "supplier-behaviour")
     totals = behaviour.agg(
         (F.sum("late_lines") / F.sum("received_lines")).alias("late_prior"), (F.sum("qty_rejected") / F.sum("qty_received")).alias("reject_prior")
     ).first()
@@ -233,7 +235,7 @@ def forecast_receipts(open_lines: DataFrame, history: DataFrame, as_of: dt.date
 def receipt_date_forecast(lines: DataFrame, receipts: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Open, undelivered lines (status open, received quantity below the
     ordered quantity) with their forecast receipt date."""
-    data = labelled_lines(lines, receipts)
+    data = stored(labelled_lines(lines, receipts), "labelled-lines")
     open_lines = data.where(
         (F.col("po_status") == OPEN_STATUS) & not_cancelled(F.col("po_status")) & (F.coalesce(F.col("qty_received"), F.lit(0)) < F.col("qty_ordered"))
     )

@@ -21,6 +21,7 @@ from supplyscope.plans.cleanse import (
     kept_lines,
     with_cleansed,
 )
+from supplyscope.plans.pipeline import cleanse_all, stage_parquet
 from supplyscope.session import fresh_folder
 from supplyscope.sources.specs import ALL_SPECS, TableSpec
 from supplyscope.sources.tables import Staged, TableStore, read_staged
@@ -214,17 +215,25 @@ def cast_quarantine(staged: Staged) -> tuple[Staged, dict[str, DataFrame], DataF
     return Staged(**good), bad, values
 
 
-def cast_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the quarantined rows and the bad values, and return the values.
+def load_with_quarantine(store: TableStore, staged: Staged, load_ts=None) -> DataFrame:
+    """Load what casts cleanly and set the rest aside.
 
-    The clean remainder is what the cleansing step reads next.
+    Rows with a bad value go to ``quarantine.<table>_rows`` and their values
+    to ``quarantine.bad_values``, which is returned; the other rows are staged
+    and cleansed into the store.
     """
-    _, bad, values = cast_quarantine(read_staged(spark, tables_dir))
-    store = TableStore(spark, fresh_folder(spark, "quarantine"))
+    good, bad, values = cast_quarantine(staged)
     store.replace_layer("quarantine", {**{f"{n}_rows": df for n, df in bad.items()}, "bad_values": values})
+    stage_parquet(store, good)
+    cleanse_all(store.spark, store, load_ts)
     return store.read("quarantine", "bad_values")
 
 
+def cast_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bad values of a load into a fresh store."""
+    return load_with_quarantine(TableStore(spark, fresh_folder(spark, "quarantine")), read_staged(spark, tables_dir))
+
+
 def quantity_balance_check(receipts: DataFrame) -> DataFrame:
     """Receipts whose accepted plus rejected quantity differs from the
     received quantity, or whose rejected quantity is missing."""

@@ -136,16 +136,12 @@ def otif_by_supplier(lines: DataFrame, receipts: DataFrame, as_of: dt.date = AS_
         & F.col("promised_delivery_date").isNotNull()
         & (F.col("promised_delivery_date") <= F.lit(as_of))
     ).select("po_line_id", "supplier_id", "qty_ordered", "promised_delivery_date")
-    on_time = (
-        receipts.where(F.col("po_line_id").isNotNull())
-        .select("po_line_id", "receipt_date", "qty_received")
-        .join(due.select("po_line_id", "promised_delivery_date"), "po_line_id")
-        .where(F.col("receipt_date") <= F.col("promised_delivery_date"))
-        .groupBy("po_line_id")
-        .agg(F.sum("qty_received").cast("bigint").alias("_on_time_qty"))
-    )
-    flagged = due.join(on_time, "po_line_id", "left").withColumn(
-        "_otif", F.coalesce(F.col("_on_time_qty"), F.lit(0)) >= F.col("qty_ordered")
+    on_time = F.when(F.col("receipt_date") <= F.col("promised_delivery_date"), F.col("qty_received"))
+    flagged = (
+        due.join(receipts.select("po_line_id", "receipt_date", "qty_received"), "po_line_id", "left")
+        .groupBy("po_line_id", "supplier_id", "qty_ordered")
+        .agg(F.coalesce(F.sum(on_time), F.lit(0)).alias("_on_time_qty"))
+        .withColumn("_otif", F.col("_on_time_qty") >= F.col("qty_ordered"))
     )
     agg = flagged.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("due_lines"), F.sum(F.when(F.col("_otif"), 1).otherwise(0)).cast("bigint").alias("otif_lines")
@@ -401,9 +397,15 @@ def category_flag_spend_job(spark, tables_dir):
 
 def spend_cube(lines: DataFrame) -> DataFrame:
     """Spend over every combination and subtotal of department, category and
-    contract flag; ``grouping_id`` bits are 4, 2, 1 for rolled-up columns."""
-    return lines.cube("dept_id", "category", "contract_flag").agg(
-        F.grouping_id().cast("int").alias("grouping_id"), F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount_total")
+    contract flag; ``grouping_id`` bits are 4, 2, 1 for rolled-up columns.
+    Lines are summed per combination first, so only those sums are copied into
+    the eight groupings."""
+    keys = ["dept_id", "category", "contract_flag"]
+    sums = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines"), F.sum("amount").alias("_amount"))
+    return sums.cube(*keys).agg(
+        F.grouping_id().cast("int").alias("grouping_id"),
+        F.sum("_lines").alias("lines"),
+        F.sum("_amount").cast(sums.schema["_amount"].dataType).alias("amount_total"),
     )
 
 
@@ -1006,21 +1008,20 @@ def supplier_concentration(lines: DataFrame) -> DataFrame:
         .groupBy("category", "supplier_id")
         .agg(F.sum("amount").alias("_spend"))
     )
-    total = F.sum("_spend").over(Window.partitionBy("category"))
-    shares = spend.select("category", "_spend", total.alias("_total"))
-    share_pct = F.col("_spend").cast("double") * 100.0 / F.col("_total").cast("double")
-    agg = shares.groupBy("category").agg(
+    one = F.col("_spend").cast("double")
+    agg = spend.groupBy("category").agg(
         F.count(F.lit(1)).alias("suppliers"),
-        F.max("_total").alias("amount_total"),
+        F.sum("_spend").alias("amount_total"),
         F.max("_spend").alias("_top"),
-        F.sum(share_pct * share_pct).alias("_hhi"),
+        F.sum(one * one).alias("_squares"),
     )
+    total = F.col("amount_total").cast("double")
     return agg.select(
         "category",
         "suppliers",
         "amount_total",
         percent(F.col("_top"), F.col("amount_total"), num_scale=2, den_scale=2).alias("top_supplier_share_pct"),
-        F.round("_hhi", 2).alias("hhi"),
+        F.round(F.col("_squares") * 10000.0 / (total * total), 2).alias("hhi"),
     )
 
 

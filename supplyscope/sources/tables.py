@@ -14,7 +14,8 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor, wait
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplyscope.sources.specs import SPECS_BY_NAME, TableSpec
 
@@ -88,11 +89,11 @@ class TableStore:
     which a table is missing or half written.
 
     Layout: ``<root>/<layer>/<table>/run-<id>/`` holds the data of one write
-    and ``<root>/_commits/<seq>-<id>/`` holds one commit: a JSON line per
-    table naming the run folders that make it up.  A commit is written only
-    after all its data is, and nothing is ever deleted, so readers see either
-    the old or the new version of every table of a commit.  For each table
-    the commit with the highest sequence wins.
+    and ``<root>/_commits/<seq>-<id>/`` holds one commit: JSON lines that name
+    a table, its new run folders, and whether they replace the table or add to
+    it.  A commit is written only after all its data is, and nothing is ever
+    deleted, so readers see either the old or the new version of every table
+    of a commit.  The lines apply in the order of their sequence numbers.
 
     A store object reads the commit log once and then follows its own
     commits; call :meth:`refresh` to see commits made by another process.
@@ -101,7 +102,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._live: dict[tuple[str, str], tuple[int, list[str]]] | None = None
+        self._live: dict[tuple[str, str], list[str]] | None = None
 
     def _table_dir(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -112,29 +113,28 @@ class TableStore:
     def refresh(self) -> None:
         self._live = None
 
-    def _log(self) -> dict[tuple[str, str], tuple[int, list[str]]]:
+    def _apply(self, entry: dict) -> None:
+        runs = self._live.setdefault((entry["layer"], entry["table"]), [])
+        if not entry["append"]:
+            runs.clear()
+        runs.extend(entry["runs"])
+
+    def _log(self) -> dict[tuple[str, str], list[str]]:
         if self._live is None:
             from pyspark.errors import AnalysisException
 
-            live: dict[tuple[str, str], tuple[int, list[str]]] = {}
             try:
                 rows = self.spark.read.option("recursiveFileLookup", "true").text(self._commit_dir()).collect()
             except AnalysisException:
                 rows = []
-            for row in rows:
-                if not row[0]:
-                    continue
-                entry = json.loads(row[0])
-                key = (entry["layer"], entry["table"])
-                if key not in live or entry["seq"] > live[key][0]:
-                    live[key] = (entry["seq"], entry["runs"])
-            self._live = live
+            self._live = {}
+            for entry in sorted((json.loads(row[0]) for row in rows if row[0]), key=lambda e: e["seq"]):
+                self._apply(entry)
         return self._live
 
     def current_runs(self, layer: str, table: str) -> list[str] | None:
         """The run folders that make up the live table, or None if never written."""
-        entry = self._log().get((layer, table))
-        return None if entry is None else entry[1]
+        return self._log().get((layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
         return self.current_runs(layer, table) is not None
@@ -157,21 +157,22 @@ class TableStore:
         out.write.mode("errorifexists").parquet(f"{self._table_dir(layer, table)}/{run}")
         return run
 
-    def publish(self, tables: dict[tuple[str, str], list[str]]) -> None:
-        """Make written runs the live versions of their tables, in one commit."""
-        if not tables:
+    def publish(self, writes: list[tuple[str, str, str]], append: bool = False) -> None:
+        """Make written runs live in one commit: each (layer, table, run)
+        replaces its table or, with ``append``, adds to it, in the given order."""
+        if not writes:
             return
+        self._log()
         seq = time.time_ns()
-        lines = [json.dumps({"seq": seq, "layer": layer, "table": table, "runs": runs}) for (layer, table), runs in tables.items()]
+        entries = [{"seq": seq + i, "layer": layer, "table": table, "runs": [run], "append": append} for i, (layer, table, run) in enumerate(writes)]
         (
-            self.spark.createDataFrame([(line,) for line in lines], "value string")
+            self.spark.createDataFrame([(json.dumps(entry),) for entry in entries], "value string")
             .coalesce(1)
             .write.mode("errorifexists")
             .text(f"{self._commit_dir()}/{seq:020d}-{new_run_id()}")
         )
-        log = self._log()
-        for key, runs in tables.items():
-            log[key] = (seq, list(runs))
+        for entry in entries:
+            self._apply(entry)
 
     def begin(self) -> "PendingWrites":
         """Start a group of writes that becomes live together."""
@@ -195,14 +196,28 @@ class TableStore:
             self.replace_layer(layer, {table: self.spark.createDataFrame([], schema)})
 
     def append(self, layer: str, table: str, df: DataFrame) -> str:
-        """Add rows to a table: the rows go to a new run folder, then a commit
-        lists the old runs plus the new one.  A failure before the commit
-        leaves the table as it was."""
-        previous = self.current_runs(layer, table) or []
+        """Add rows to a table: the rows go to a new run folder, which a commit
+        then adds to the table.  A failure before the commit leaves the table
+        as it was."""
         run = self.write_run(layer, table, df, new_run_id())
-        self.publish({(layer, table): [*previous, run]})
+        self.publish([(layer, table, run)], append=True)
         return run
 
+    def append_batches(self, layer: str, table: str, df: DataFrame, batch: Column) -> list[str]:
+        """Add the rows of many batches, each as an append of its own.
+
+        One job writes all batches, each to its own run folder; the commit log
+        then gets one entry per batch, in the order of ``batch`` as text, rows
+        without a batch last.  Returns the batches."""
+        run = f"run-{new_run_id()}"
+        folder = f"{self._table_dir(layer, table)}/{run}"
+        keyed = df.withColumn("_batch", F.coalesce(batch.cast("string"), F.lit("none")))
+        keyed.repartitionByRange("_batch", *df.columns[:1]).write.partitionBy("_batch").parquet(folder)
+        found = self.spark.read.schema(keyed.schema).parquet(folder).select("_batch").distinct().orderBy("_batch").collect()
+        batches = [row["_batch"] for row in found]
+        self.publish([(layer, table, f"{run}/_batch={b}") for b in batches], append=True)
+        return batches
+
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
@@ -267,5 +282,5 @@ class PendingWrites:
         return self.store.spark.read.parquet(f"{self.store.root}/{layer}/{table}/{run}")
 
     def commit(self) -> None:
-        self.store.publish({key: [run] for key, run in self.runs.items()})
+        self.store.publish([(*key, run) for key, run in self.runs.items()])
 

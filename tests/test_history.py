@@ -44,10 +44,26 @@ def test_receipt_append_repeats_without_duplicates(spark, scratch):
     got = rows_of(store.read("dds", "receipts_qc").select("receipt_id", "qty_received"))
     assert got == [("R1", 5), ("R2", 3)]
     other = TableStore(spark, scratch + "-catch-up")
-    H.append_receipts(other, day1.unionByName(day2), batch_col="receipt_date")
+    assert H.append_daily_receipts(other, day1.unionByName(day2)) == ["2025-01-01", "2025-01-02"]
     assert rows_of(other.read("dds", "receipts_qc").select("receipt_id", "qty_received")) == got
 
 
+def test_daily_receipts_continue_after_any_batch(spark, scratch):
+    """Made-up receipts: one without a date, one id on two dates."""
+    rows = [(f"R{d}", "P", "L", f"2025-01-0{d}", "W", str(d), "1", "0", None) for d in (1, 2, 3)]
+    rows += [("R1", "P", "L", "2025-01-03", "W", "9", "1", "0", None), ("R9", "P", "L", None, "W", "7", "1", "0", None)]
+    staged = spark.createDataFrame(rows, SPECS_BY_NAME["receipts_qc"].staging_schema)
+    expected = [("R1", 1), ("R2", 2), ("R3", 3), ("R9", 7)]
+    for stop in (1, 2, 3):
+        store = TableStore(spark, f"{scratch}-{stop}")
+        H.append_daily_receipts(store, staged.where(f"receipt_date <= '2025-01-0{stop}'"))
+        later = TableStore(spark, f"{scratch}-{stop}")
+        H.append_daily_receipts(later, staged.where(f"receipt_date >= '2025-01-0{stop}' OR receipt_date IS NULL"))
+        assert rows_of(later.read("dds", "receipts_qc").select("receipt_id", "qty_received")) == expected
+        log = spark.read.option("recursiveFileLookup", "true").json(f"{scratch}-{stop}/_commits").where("append").orderBy("seq").collect()
+        assert [entry.runs[0].split("=")[1] for entry in log] == ["2025-01-01", "2025-01-02", "2025-01-03", "none"]
+
+
 def _line(spark, lid, amount, status):
     spec = SPECS_BY_NAME["po_lines"]
     row = {"po_id": "P", "po_line_id": lid, "po_date": "2026-01-05", "amount": amount, "unit_price": amount, "qty_ordered": "1", "po_status": status}

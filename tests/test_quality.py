@@ -7,7 +7,7 @@ from conftest import assert_same_rows
 
 from supplyscope.plans import quality as Q
 from supplyscope.sources.specs import SPECS_BY_NAME
-from supplyscope.sources.tables import Staged
+from supplyscope.sources.tables import Staged, TableStore
 
 NAMES = [
     "orphan_receipts",
@@ -52,3 +52,15 @@ def test_quarantine_sets_aside_rows_with_bad_values(spark):
     ]
     staged = Staged(receipts_qc=df, suppliers=spark.createDataFrame([], SPECS_BY_NAME["suppliers"].staging_schema))
     assert staged.receipts_qc.count() == 5
+
+
+def test_rows_without_bad_values_are_cleansed(spark, scratch):
+    """Made-up receipts, one with a date that does not exist."""
+    row = lambda key, date: (key, "P", "L1", date, "W", "10", "9", "1", None)
+    frames = {name: spark.createDataFrame([], spec.staging_schema) for name, spec in SPECS_BY_NAME.items()}
+    frames["receipts_qc"] = spark.createDataFrame([row("R1", "2025-01-05"), row("R2", "2025-02-30")], SPECS_BY_NAME["receipts_qc"].staging_schema)
+    store = TableStore(spark, scratch)
+    values = Q.load_with_quarantine(store, Staged(**frames))
+    assert [tuple(r) for r in values.collect()] == [("receipts_qc", "R2", "receipt_date", "2025-02-30")]
+    assert [r.receipt_id for r in store.read("dds", "receipts_qc").collect()] == ["R1"]
+    assert [r.receipt_id for r in store.read("quarantine", "receipts_qc_rows").collect()] == ["R2"]
