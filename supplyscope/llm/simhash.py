@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from supplyscope.llm.blocks import block_groups, lowest_labels
 from supplyscope.operators.components import connected_components
-from supplyscope.session import fresh_folder
+from supplyscope.session import stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -110,16 +110,15 @@ def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     Texts without a word, null among them, have fingerprint zero and link like
     any other.  Rows that repeat a doc_id each get their row.
     """
-    spark = docs.sparkSession
-    folder = fresh_folder(spark, "simhash")
-    fingerprints(docs, words).write.parquet(folder)
-    stored = spark.read.parquet(folder)
-    distinct = stored.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(near_links(distinct.select("bits"), max_bits))
-    rooted = distinct.join(groups.withColumnRenamed("node", "bits"), "bits", "left").withColumn("root", F.coalesce("component", "bits"))
-    firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.select("bits", "root").join(firsts, "root").select("bits", "component_id")
-    return stored.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    hashed = stored(fingerprints(docs, words), "simhash")
+    distinct = hashed.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    groups = connected_components(near_links(distinct.select("bits"), max_bits)).withColumnRenamed("node", "bits")
+    # A group or a fingerprint may hold a third of all rows.  Spark can split such a key only where both sides of a join are plain tables.
+    linked = stored(distinct.join(groups, "bits", "left"), "simhash-linked")
+    firsts = stored(linked.where("component IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("component_id")), "simhash-firsts")
+    alone = linked.where("component IS NULL").select("bits", F.col("first_id").alias("component_id"))
+    named = stored(linked.join(firsts, "component").select("bits", "component_id").unionByName(alone), "simhash-named")
+    return hashed.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
