@@ -46,7 +46,11 @@ PART_NAMES = frozenset(
     """.split()
 )
 TAG = re.compile(r"""<(?:!--(?:.*?-->|.*)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*>?))""", re.S)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: Why an element is outside the article: by its class or id alone, which may also name a mere wrapper, or for sure.
+BY_NAME, FOR_SURE = 1, 2
+#: The elements that hold the article; one in another is worth what the greater is.
+HOLDERS = {"main": 1, "article": 2}
+NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"""\shidden(?=[\s>=/])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -56,27 +60,49 @@ class Block:
     """Text between two block borders, and where on the page it stands."""
 
     zones: tuple[int, ...]
-    outside: bool
-    article: bool
+    outside: int
+    article: int
     heading: bool = False
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     text: str = ""
 
 
-def names_other_part(attributes: str) -> bool:
-    """Whether class, id or role names a part outside the article."""
+def words_of(value: str) -> set[str]:
+    """The lower-case words of a class, id or role, split at capitals too."""
+    return set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower()))
+
+
+def names_other_part(attributes: str) -> int:
+    """``FOR_SURE`` if hidden or if the role names a part outside the article,
+    ``BY_NAME`` if only class or id do, else 0."""
     if "=" not in attributes:
-        return False
-    words = {w for found in NAMED.findall(attributes) for value in found for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower())}
-    return bool(words & PART_NAMES) or bool(HIDDEN.search(attributes))
+        return 0
+    named = {kind.lower() for kind, *value in NAMED.findall(attributes) if words_of("".join(value)) & PART_NAMES}
+    return FOR_SURE if "role" in named or HIDDEN.search(attributes) else BY_NAME if named else 0
+
+
+def outside_article(name: str, attributes: str, around: int, holder: int) -> int:
+    """Why a new element is outside the article, 0 if it is not.  ``around`` is
+    the same for the element that it stands in, ``holder`` the greatest of the
+    ``HOLDERS`` around it.
+
+    A main or article element is inside again where only a class or id spoke
+    against it, as "content-sidebar-wrap" does.  Comments are not: articles
+    within another article, or named a comment."""
+    if name in OUTSIDE or (name == "header" and not holder):
+        return FOR_SURE
+    if name == "main" or (name == "article" and holder < HOLDERS[name]):
+        comment = name == "article" and any(words_of("".join(value)) & {"comment", "reply"} for _, *value in NAMED.findall(attributes))
+        return around if around == FOR_SURE or comment else 0
+    return around if name in ("body", "html", "article") else max(around, names_other_part(attributes))
 
 
 def blocks_of(page: str) -> list[Block]:
     """The non-empty blocks of a page in order."""
     blocks: list[Block] = []
-    #: Open elements: name, number, whether outside the article, whether within an article element.
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    #: Open elements: name, number, why outside the article, greatest of the holders around.
+    stack: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]
     current, number, links, at = None, 0, 0, 0
 
     def border(heading: bool = False) -> None:
@@ -120,9 +146,9 @@ def blocks_of(page: str) -> list[Block]:
             stack.pop()
         number += 1
         inside = stack[-1]
-        outside = inside[2] or name in OUTSIDE or (name == "header" and not inside[3]) or (name not in ("body", "html", "article", "main") and names_other_part(tag[3]))
+        outside = outside_article(name, tag[3], inside[2], inside[3])
         if name not in INLINE or outside != inside[2]:
-            stack.append((name, number, outside, inside[3] or name in ("article", "main")))
+            stack.append((name, number, outside, max(inside[3], HOLDERS.get(name, 0))))
             border(name in ("h1", "h2", "h3", "h4", "h5", "h6"))
     if at < len(page):
         current.parts.append(html.unescape(page[at:]))

@@ -163,3 +163,17 @@ def test_main_text_of_a_page():
     assert html_text.main_text(page) == "Cats & dogs\nThe cat sat on the mat and it was the best of all the mats that were in the house.\nShort."
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p>") == ""
     assert html_text.main_text("<" * 2000 + "<a b='") is not None
+
+
+#: A sentence made up for the tests, long enough to be known as running text.
+SENTENCE = "The cat sat on the mat and it was the best of all the mats that were in the house."
+
+
+@pytest.mark.parametrize("wrapper", ['class="content-sidebar-wrap"', 'class="has-sidebar"', 'id="pageWithNavbar"'])
+def test_article_in_a_wrapper_named_like_another_part(wrapper):
+    # Pages made up for the test.
+    comments = f'<div id="comments"><article class="comment-body"><p>{SENTENCE}</p></article></div>'
+    for page in (f"<main><p>{SENTENCE}</p></main>", f"<article><p>{SENTENCE}</p>{comments}</article>", f"<main><div {wrapper}><article><p>{SENTENCE}</p></article></div>{comments}</main>"):
+        assert html_text.main_text(f'<body><div {wrapper}>{page}<div class="sidebar"><p>{SENTENCE}</p></div></div></body>') == SENTENCE
+    for part in ("aside", "div hidden=''", "div role=navigation"):
+        assert html_text.main_text(f"<{part}><article><p>{SENTENCE}</p></article></{part.split()[0]}>") == ""
