@@ -9,6 +9,7 @@ neighbours, first within the same part of the page.
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -101,15 +102,21 @@ def outside_article(name: str, attributes: str, around: int, holder: int) -> int
 def blocks_of(page: str) -> list[Block]:
     """The non-empty blocks of a page in order."""
     blocks: list[Block] = []
-    #: Open elements: name, number, why outside the article, greatest of the holders around.
-    stack: list[tuple[str, int, int, int]] = [("", 0, 0, 0)]
+    #: Open elements: name, numbers of the open zones up to it, why outside the article, greatest of the holders around.
+    stack: list[tuple[str, tuple[int, ...], int, int]] = [("", (), 0, 0)]
+    #: Where in the stack the open elements of each name are.
+    places: defaultdict[str, list[int]] = defaultdict(list)
     current, number, links, at = None, 0, 0, 0
 
     def border(heading: bool = False) -> None:
         nonlocal current
-        current = Block(tuple(n for name, n, _, _ in stack if name in ZONES), stack[-1][2], stack[-1][3], heading)
+        current = Block(*stack[-1][1:], heading)
         blocks.append(current)
 
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            places[stack.pop()[0]].pop()
+
     border()
     while (tag := TAG.search(page, at)) is not None:
         if tag.start() > at:
@@ -124,9 +131,9 @@ def blocks_of(page: str) -> list[Block]:
         if tag[1]:
             if name == "a":
                 links = 0
-            depth = next((i for i in range(len(stack) - 1, max(0, len(stack) - 200), -1) if stack[i][0] == name), 0)
-            if depth and not (name in INLINE and any(x[0] not in INLINE for x in stack[depth + 1 :])):
-                del stack[depth:]
+            depth = places[name][-1] if places[name] else 0
+            if depth and not (name in INLINE and any(stack[i][0] not in INLINE for i in range(depth + 1, len(stack)))):
+                close(depth)
             if name not in INLINE:
                 border()
             continue
@@ -143,12 +150,13 @@ def blocks_of(page: str) -> list[Block]:
                 border()
             continue
         if name in ("p", "li") and stack[-1][0] == name:
-            stack.pop()
+            close(len(stack) - 1)
         number += 1
         inside = stack[-1]
         outside = outside_article(name, tag[3], inside[2], inside[3])
         if name not in INLINE or outside != inside[2]:
-            stack.append((name, number, outside, max(inside[3], HOLDERS.get(name, 0))))
+            places[name].append(len(stack))
+            stack.append((name, (*inside[1], number) if name in ZONES else inside[1], outside, max(inside[3], HOLDERS.get(name, 0))))
             border(name in ("h1", "h2", "h3", "h4", "h5", "h6"))
     if at < len(page):
         current.parts.append(html.unescape(page[at:]))

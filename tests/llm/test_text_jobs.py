@@ -177,3 +177,9 @@ def test_article_in_a_wrapper_named_like_another_part(wrapper):
         assert html_text.main_text(f'<body><div {wrapper}>{page}<div class="sidebar"><p>{SENTENCE}</p></div></div></body>') == SENTENCE
     for part in ("aside", "div hidden=''", "div role=navigation"):
         assert html_text.main_text(f"<{part}><article><p>{SENTENCE}</p></article></{part.split()[0]}>") == ""
+
+
+@pytest.mark.parametrize("items", ["<dt>a<dd>b", "<tr><td>a"])
+def test_menu_of_many_items_without_end_tags_closes(items):
+    # A page made up for the test.
+    assert html_text.main_text(f"<nav>{items * 5000}</nav><div><p>{SENTENCE}</p></div>") == SENTENCE
