@@ -33,7 +33,10 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg", "math", "object", "select", "button"}
+RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
+DRAWINGS = {"svg", "math"}
+#: Elements whose text never counts, while the block around them goes on after their end.
+CONTROLS = {"object", "select", "button"}
 OUTSIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "head"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -53,6 +56,13 @@ BY_NAME, FOR_SURE = 1, 2
 HOLDERS = {"main": 1, "article": 2}
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 HIDDEN = re.compile(r"""\shidden(?=[\s>=/])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+#: In a drawing: its end tag, the borders of elements that may hold HTML, and tags that only stand on the page itself.
+DRAWING_PART = re.compile(
+    r"""<!--(?:.*?-->|.*)|(?P<end></(?:svg|math)(?=[\s/>])[^>]*>?)
+    |<(?P<leave>/?)(?P<holds_html>foreignObject|annotation-xml|desc|title|mi|mn|mo|ms|mtext)(?=[\s/>])
+    |(?P<page></?(?:article|aside|b|blockquote|body|br|center|code|dd|div|dl|dt|em|footer|h[1-6]|head|header|hr|i|img|li|main|menu|nav|ol|p|pre|section|small|span|strong|sub|sup|table|ul)(?=[\s/>]))""",
+    re.I | re.S | re.X,
+)
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -99,19 +109,41 @@ def outside_article(name: str, attributes: str, around: int, holder: int) -> int
     return around if name in ("body", "html", "article") else max(around, names_other_part(attributes))
 
 
+def end_of_drawing(page: str, at: int) -> int:
+    """Where the page goes on when a drawing starts before ``at``: after its
+    end tag or, if that is missing, at the next tag that no drawing holds."""
+    html_inside = False
+    for part in DRAWING_PART.finditer(page, at):
+        if part["end"]:
+            return part.end()
+        if part["holds_html"]:
+            html_inside = not part["leave"]
+        elif part["page"] and not html_inside:
+            return part.start()
+    return len(page)
+
+
+def has_end(name: str, page: str, at: int) -> bool:
+    """Whether an end tag follows before the next start tag of that name."""
+    found = re.compile(rf"<(/?){name}(?=[\s/>])", re.I).search(page, at)
+    return bool(found and found[1])
+
+
 def blocks_of(page: str) -> list[Block]:
     """The non-empty blocks of a page in order."""
     blocks: list[Block] = []
-    #: Open elements: name, numbers of the open zones up to it, why outside the article, greatest of the holders around.
-    stack: list[tuple[str, tuple[int, ...], int, int]] = [("", (), 0, 0)]
+    #: Open elements: name, numbers of the open zones up to it, why outside the article, greatest of the holders around,
+    #: and, within a control, the block that goes on after it.
+    stack: list[tuple[str, tuple[int, ...], int, int, Block | None]] = [("", (), 0, 0, None)]
     #: Where in the stack the open elements of each name are.
     places: defaultdict[str, list[int]] = defaultdict(list)
     current, number, links, at = None, 0, 0, 0
 
     def border(heading: bool = False) -> None:
         nonlocal current
-        current = Block(*stack[-1][1:], heading)
-        blocks.append(current)
+        current = Block(*stack[-1][1:4], heading)
+        if stack[-1][4] is None:
+            blocks.append(current)
 
     def close(depth: int) -> None:
         while len(stack) > depth:
@@ -132,16 +164,26 @@ def blocks_of(page: str) -> list[Block]:
             if name == "a":
                 links = 0
             depth = places[name][-1] if places[name] else 0
+            interrupted = stack[depth][4] if name in CONTROLS else None
             if depth and not (name in INLINE and any(stack[i][0] not in INLINE for i in range(depth + 1, len(stack)))):
                 close(depth)
-            if name not in INLINE:
+            if interrupted is not None and interrupted is blocks[-1] and stack[-1][4] is None:
+                current = interrupted
+            elif name not in INLINE:
                 border()
             continue
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>?", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        if name == "a":
+        if name in DRAWINGS:
+            at = at if tag[3].endswith("/>") else end_of_drawing(page, at)
+            continue
+        if name in CONTROLS and not has_end(name, page, at):
+            # Only the words right after the tag are surely its own.
+            at = end if (end := page.find("<", at)) >= 0 else len(page)
+            continue
+        if name == "a" and stack[-1][4] is None:
             links = 1
         if name == "br":
             current.parts.append(" ")
@@ -154,9 +196,12 @@ def blocks_of(page: str) -> list[Block]:
         number += 1
         inside = stack[-1]
         outside = outside_article(name, tag[3], inside[2], inside[3])
+        interrupted = inside[4] if outside else None
+        if name in CONTROLS:
+            outside, interrupted = max(outside, BY_NAME), interrupted or current
         if name not in INLINE or outside != inside[2]:
             places[name].append(len(stack))
-            stack.append((name, (*inside[1], number) if name in ZONES else inside[1], outside, max(inside[3], HOLDERS.get(name, 0))))
+            stack.append((name, (*inside[1], number) if name in ZONES else inside[1], outside, max(inside[3], HOLDERS.get(name, 0)), interrupted))
             border(name in ("h1", "h2", "h3", "h4", "h5", "h6"))
     if at < len(page):
         current.parts.append(html.unescape(page[at:]))

@@ -183,3 +183,19 @@ def test_article_in_a_wrapper_named_like_another_part(wrapper):
 def test_menu_of_many_items_without_end_tags_closes(items):
     # A page made up for the test.
     assert html_text.main_text(f"<nav>{items * 5000}</nav><div><p>{SENTENCE}</p></div>") == SENTENCE
+
+
+@pytest.mark.parametrize("part", ['<svg viewBox="0"/>', "<math/>", "<svg><path d=''>", "<button>Menu", "<object data=x>", "<select><option>a"])
+@pytest.mark.parametrize("after", ["", "<svg><text>b</text></svg><button>b</button><object>b</object><select><option>b</select><math><mi>b</mi></math>"])
+def test_text_after_elements_without_end_tags(part, after):
+    # A page made up for the test.
+    found = html_text.main_text(f"<body><div>{part}<p>{SENTENCE}</p></div><div><p>{SENTENCE}{after}</p></div></body>").split("\n")
+    assert found[-2:] == [SENTENCE] * 2 and found[:-2] in ([], ["a"])
+
+
+def test_paragraph_goes_on_after_a_control():
+    # A page made up for the test.
+    half = len(SENTENCE) // 2
+    for part in ("<button><div>Share<a>x</div></button>", "<object data=x><p>a</p></object>", "<svg><foreignObject><p>a</p></foreignObject></svg>"):
+        assert html_text.main_text(f"<p>{SENTENCE[:half]}{part}{SENTENCE[half:]}</p>") == SENTENCE
+    assert html_text.main_text(f"<div><button>Menu</div><article><p>{SENTENCE}</p></article></button>") == SENTENCE
