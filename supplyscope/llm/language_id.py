@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 FEATURES = 1 << 15
-#: Expected number of sample documents of one language.
+#: Expected number of different sample texts of one language.
 SAMPLE = 600
 
 
@@ -120,10 +120,11 @@ def fit_ftrl(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, clas
 
 def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """A model from the columns ``text`` and ``lang``; rows where either is null
-    teach nothing.  The weights are fitted on about ``sample`` documents of each
-    language, drawn by a hash of their text; a rarer language gives all it has."""
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    teach nothing.  The weights are fitted on about ``sample`` different texts of
+    each language, drawn by their hash; a rarer language gives all it has.  The
+    copies of a text count once there, however many they are."""
+    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang", F.xxhash64("text").alias("key"))
+    counts = {r["lang"]: r["count"] for r in rows.select("lang", "key").distinct().groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0), np.float32), np.zeros(0), 1.0)
@@ -131,19 +132,27 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     idf = np.log((1 + total) / (1 + seen)) + 1
     drawn = F.lit(False)
     for language, n in counts.items():
-        drawn = drawn | ((F.col("lang") == language) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1, sample / n))))
+        highest = min(1 << 64, (sample << 64) // n) - (1 << 63) - 1
+        drawn = drawn | ((F.col("lang") == language) & (F.col("key") <= F.lit(highest).cast("bigint")))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = set()
         for batch in batches:
-            at, values = [], []
+            at, values, new = [], [], []
+            for row, one in enumerate(zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())):
+                if one not in taken:
+                    taken.add(one)
+                    new.append(row)
+            batch = batch.take(pa.array(new, pa.int64()))
             for text in batch.column(0):
                 grams = ngrams(text.as_py())
                 some, n = np.unique(np.concatenate(grams), return_counts=True) if grams else (np.zeros(0, np.int32), np.zeros(0))
                 at.append(some)
                 values.append(n / max(1, n.sum()))
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(at, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float64()))], ["lang", "at", "share"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(at, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float64()))], ["lang", "key", "at", "share"])
 
-    found = rows.where(drawn).mapInArrow(features, "lang string, at array<int>, share array<double>").toArrow()
+    once = rows.where(drawn).mapInArrow(features, "lang string, key bigint, at array<int>, share array<double>").dropDuplicates(["lang", "key"])
+    found = once.toArrow().sort_by([("lang", "ascending"), ("key", "ascending")])
     labels = np.searchsorted(languages, found.column("lang").to_numpy(zero_copy_only=False).astype(str)) if found.num_rows else np.zeros(0, int)
     # Document values are shares of the text times IDF, on a scale where steps of about one suit them.
     data = [(a.values.to_numpy(), s.values.to_numpy() * idf[a.values.to_numpy()] * 10) for a, s in zip(found.column("at"), found.column("share"))]

@@ -153,6 +153,15 @@ def test_languages_are_told_apart(spark):
     assert empty.predict("word") == (None, None)
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    draw = random.Random(3)
+    words = {"en": "the of and house there with".split(), "de": "der und nicht haus über schön".split()}
+    rows = [(" ".join(draw.choice(words[lang]) for _ in range(20)), lang) for lang in words for _ in range(60)]
+    copies = spark.range(30_000).selectExpr("'zzz qqq' AS text", "'en' AS lang")
+    model = language_id.learn_languages(spark.createDataFrame(rows, "text string, lang string").union(copies), sample=50)
+    assert model.predict("there and the house")[0] == "en" and model.predict("nicht schön und")[0] == "de"
+
+
 def test_main_text_of_a_page():
     # A page made up for the test.
     page = """<html><head><title>t</title><script>var a="</p>";</script></head><body><nav><a href=/>Home</a></nav>
