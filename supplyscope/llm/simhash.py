@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyscope.llm.blocks import block_groups, lowest_labels
@@ -47,14 +47,15 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, bits) for every row; bits is the fingerprint as a signed long."""
+    """(doc_id, text_key, bits) for every row; text_key is a hash of the exact
+    text, bits the fingerprint as a signed long."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.array([fingerprint(text.as_py(), words) for text in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            bits = np.array([fingerprint(text.as_py(), words) for text in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(bits.view(np.int64))], ["doc_id", "text_key", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id bigint, bits bigint")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(hashed, "doc_id bigint, text_key bigint, bits bigint")
 
 
 def byte_lists(bits: DataFrame) -> DataFrame:
@@ -103,6 +104,18 @@ def near_links(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return block_groups(byte_lists(bits), ["bits"], BLOCK).mapInArrow(linked, "a bigint, b bigint").distinct()
 
 
+def group_firsts(hashed: DataFrame, order: Column, max_bits: int = MAX_BITS) -> DataFrame:
+    """(bits, first) for every fingerprint in ``hashed``: the least ``order``
+    among all rows that links reach from it, its own included."""
+    distinct = hashed.groupBy("bits").agg(F.min(order).alias("own"))
+    groups = connected_components(near_links(distinct.select("bits"), max_bits)).withColumnRenamed("node", "bits")
+    # A group or a fingerprint may hold a third of all rows.  Spark can split such a key only where both sides of a join are plain tables.
+    linked = stored(distinct.join(groups, "bits", "left"), "simhash-linked")
+    firsts = stored(linked.where("component IS NOT NULL").groupBy("component").agg(F.min("own").alias("first")), "simhash-firsts")
+    alone = linked.where("component IS NULL").select("bits", F.col("own").alias("first"))
+    return stored(linked.join(firsts, "component").select("bits", "first").unionByName(alone), "simhash-named")
+
+
 def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
@@ -111,22 +124,19 @@ def simhash_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     any other.  Rows that repeat a doc_id each get their row.
     """
     hashed = stored(fingerprints(docs, words), "simhash")
-    distinct = hashed.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(near_links(distinct.select("bits"), max_bits)).withColumnRenamed("node", "bits")
-    # A group or a fingerprint may hold a third of all rows.  Spark can split such a key only where both sides of a join are plain tables.
-    linked = stored(distinct.join(groups, "bits", "left"), "simhash-linked")
-    firsts = stored(linked.where("component IS NOT NULL").groupBy("component").agg(F.min("first_id").alias("component_id")), "simhash-firsts")
-    alone = linked.where("component IS NULL").select("bits", F.col("first_id").alias("component_id"))
-    named = stored(linked.join(firsts, "component").select("bits", "component_id").unionByName(alone), "simhash-named")
-    return hashed.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    named = group_firsts(hashed, F.col("doc_id"), max_bits)
+    return hashed.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with the smallest doc_id of their SimHash group; of
-    rows that repeat that doc_id one stays."""
-    groups = simhash_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id"])
+    """One row of ``docs`` for each SimHash group: that with the smallest doc_id,
+    null only if the group has no other.  Rows are told apart by doc_id and
+    text, so a doc_id that is null or repeated in other groups costs no row."""
+    hashed = stored(fingerprints(docs), "simhash")
+    first = group_firsts(hashed, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).select("first.doc_id", "first.text_key").distinct()
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(first["doc_id"]) & (keyed["_text_key"] == first["text_key"])
+    return keyed.join(first, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
 
 
 def simhash_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:

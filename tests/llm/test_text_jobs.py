@@ -88,6 +88,13 @@ def test_simhash_groups_equal_all_pairs(documents):
     assert simhash.simhash_groups(documents(ODD).limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(documents):
+    a, b, c, d = "red green blue", "one two three", "up down left", "salt and pepper"
+    rows = [(None, a), (None, a), (None, b), (7, c), (7, d), (7, d), (9, d), (None, c), (3, None), (4, "")]
+    kept = [(r.doc_id, r.text) for r in simhash.one_per_group(documents(rows)).collect()]
+    assert sorted(kept, key=str) == sorted([(None, a), (None, b), (7, c), (7, d), (3, None)], key=str)
+
+
 def test_repeated_passages_equal_brute_force(documents):
     texts = some_texts(n=20, words=150)
     passage = " ".join(f"w{i}" for i in range(60))
