@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_same_rows, rows_of
+from table_rows import assert_same_rows, rows_of
 
 from supplyscope.plans import history as H
 from supplyscope.sources.specs import SPECS_BY_NAME

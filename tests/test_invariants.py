@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from conftest import rows_of
+from table_rows import rows_of
 
 import pytest
 from pyspark.sql import functions as F

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same_rows, rows_of
+from table_rows import assert_same_rows, rows_of
 
 from supplyscope.plans import pipeline as P
 from supplyscope.plans.cleanse import PINNED_LOAD_TS

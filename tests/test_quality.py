@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from table_rows import assert_same_rows
 
 from supplyscope.plans import quality as Q
 from supplyscope.sources.specs import SPECS_BY_NAME

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import rows_of
+from table_rows import rows_of
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
