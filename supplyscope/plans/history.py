@@ -1,16 +1,13 @@
 """Supplier history and incremental loads into stored cleansed tables.
 
 Merges and appends work on a :class:`~supplyscope.sources.tables.TableStore`
-table: the new version is written to a fresh run folder and made live by a
-new pointer, so a stopped load leaves the previous table intact and can simply
-be repeated.  Every operation is idempotent: applying the same batch twice
+table: what is new is written apart and goes live when it is whole, so a stopped
+load leaves the previous table intact and can simply be repeated.  Every operation is idempotent: applying the same batch twice
 gives the same table.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +15,7 @@ from supplyscope.functions.casts import strict_date
 from supplyscope.functions.text import clean_text
 from supplyscope.operators.dedup import dedup_by_key, sql_dedup
 from supplyscope.plans.cleanse import cleanse_po_lines, cleanse_receipts, cleanse_suppliers
+from supplyscope.session import stored
 from supplyscope.sources.specs import RECEIPTS, SUPPLIERS
 from supplyscope.sources.tables import TableStore, persist, read_staged
 
@@ -87,39 +85,25 @@ def upsert_suppliers(store: TableStore, batch_staged: DataFrame, load_ts=None, l
     return store.read(layer, table)
 
 
-LINES_LOG = "po_lines_log"
+def replace_rows(table: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+    """``table`` with the rows of every ``key`` value that ``rows`` holds replaced by them."""
+    known = rows.select(F.col(key).alias("_key")).distinct()
+    return table.join(known, F.col(key).eqNullSafe(F.col("_key")), "left_anti").unionByName(rows.select(table.columns))
 
 
 def upsert_po_lines(
-    store: TableStore, batch_staged: DataFrame, stg_contracts: DataFrame, load_ts=None, layer: str = "dds", table: str = LINES_LOG
+    store: TableStore, batch_staged: DataFrame, stg_contracts: DataFrame, load_ts=None, layer: str = "dds", table: str = "po_lines"
 ) -> DataFrame:
     """Merge a staged batch of order lines into the stored cleansed lines by
     line id; contract flags are tested against all staged contracts.
 
-    The merge is done on read: the cleansed batch is appended to a log with
-    an increasing batch sequence, which costs work in proportion to the batch,
-    not to the table.  :func:`current_po_lines` returns the newest row per
-    line id; :func:`compact_po_lines` rewrites the log as one run.
-    Re-applying a batch appends rows equal to the newest ones, so the current
-    table does not change.
-    """
-    incoming = cleanse_po_lines(batch_staged, stg_contracts, load_ts, contract_match="exists")
-    store.append(layer, table, incoming.withColumn("_seq", F.lit(time.time_ns()).cast("long")))
-    return current_po_lines(store, layer, table)
-
-
-def current_po_lines(store: TableStore, layer: str = "dds", table: str = LINES_LOG) -> DataFrame:
-    """The newest logged version of every order line."""
-    log = store.read(layer, table)
-    cols = [c for c in log.columns if c != "_seq"]
-    newest = F.max(F.struct(F.col("_seq"), *[F.col(c) for c in cols])).alias("_row")
-    return log.groupBy("po_line_id").agg(newest).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-
-
-def compact_po_lines(store: TableStore, layer: str = "dds", table: str = LINES_LOG) -> None:
-    """Replace the log by its current rows (one run, one row per line)."""
-    current = current_po_lines(store, layer, table).withColumn("_seq", F.lit(time.time_ns()).cast("long"))
-    store.replace_layer(layer, {table: current})
+    Only the batch is cleansed and shuffled; stored rows are copied past it.
+    Applying a batch again changes nothing."""
+    merged = cleanse_po_lines(batch_staged, stg_contracts, load_ts, contract_match="exists")
+    if store.exists(layer, table):
+        merged = replace_rows(store.read(layer, table), "po_line_id", stored(merged, "line-batch"))
+    store.replace_layer(layer, {table: merged})
+    return store.read(layer, table)
 
 
 def new_receipts(target: DataFrame | None, batches: DataFrame, batch_col: str | None = None, load_ts=None) -> DataFrame:
@@ -148,21 +132,7 @@ def append_daily_receipts(store: TableStore, staged: DataFrame, load_ts=None, la
     stopped after any batch is continued by applying that batch, or all of
     them, again: stored ids are never added twice."""
     target = store.read(layer, table) if store.exists(layer, table) else None
-    fresh = new_receipts(target, staged, "receipt_date", load_ts)
-    store.ensure(layer, table, fresh.schema)
-    return store.append_batches(layer, table, fresh, F.col("receipt_date"))
-
-
-def append_receipts(store: TableStore, batch: DataFrame, load_ts=None, layer: str = "dds", table: str = "receipts_qc") -> int:
-    """Append the unseen receipts of one batch to the stored table; returns
-    the number of rows added.  Repeating a batch after a restart adds nothing."""
-    target = store.read(layer, table) if store.exists(layer, table) else None
-    fresh = new_receipts(target, batch, load_ts=load_ts)
-    if target is None:
-        store.replace_layer(layer, {table: fresh})
-        return store.read(layer, table).count()
-    run = store.append(layer, table, fresh)
-    return store.spark.read.parquet(f"{store.root}/{layer}/{table}/{run}").count()
+    return store.append_batches(layer, table, new_receipts(target, staged, "receipt_date", load_ts), F.col("receipt_date"))
 
 
 # Reference SQL (DuckDB) over the staged tables.

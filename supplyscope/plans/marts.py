@@ -32,8 +32,27 @@ from supplyscope.sources.specs import FLAG_NO_CONTRACT, UNSPECIFIED_REASON
 from supplyscope.sources.tables import Staged, persist, read_staged
 
 
-def desc_nulls_first(c: str) -> Column:
-    return F.col(c).desc_nulls_first()
+#: The row order of each stored mart: columns from high to low, then from low to high; nulls come first.
+REPORT_ORDER = {
+    "supplier_delay": (["delayed_share_pct", "avg_delay_days"], ["supplier_id"]),
+    "supplier_rejects": (["reject_share_pct", "qty_received_total"], ["supplier_id"]),
+    "supplier_reject_reasons": (["qty_rejected_total"], ["supplier_id", "reject_reason"]),
+    "contract_share": ([], ["contract_flag"]),
+    "no_contract_suppliers": (["no_contract_share_pct", "amount_no_contract"], ["supplier_id"]),
+    "no_contract_depts": (["no_contract_share_pct", "amount_no_contract"], ["dept_id"]),
+}
+
+
+def in_report_order(mart: DataFrame, name: str) -> DataFrame:
+    """The mart sorted as it is stored and read: many tasks write it, each a range
+    of the order, and a reader sorts the ranges into one again."""
+    down, up = REPORT_ORDER[name]
+    return mart.orderBy(*[F.col(c).desc_nulls_first() for c in down], *[F.col(c).asc_nulls_first() for c in up])
+
+
+def store_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
+    """The mart written as a table and read back in its order."""
+    return in_report_order(persist(spark, "dm", name, mart), name)
 
 
 def line_last_receipt(receipts: DataFrame) -> DataFrame:
@@ -123,7 +142,7 @@ def supplier_delay_from_facts(facts: DataFrame, suppliers: DataFrame) -> DataFra
         F.max("delay_days").alias("max_delay_days"),
     )
     named = lookup(agg, suppliers, "supplier_id", ["supplier_name"])
-    return named.select(
+    mart = named.select(
         "supplier_id",
         "supplier_name",
         "lines_total",
@@ -131,7 +150,8 @@ def supplier_delay_from_facts(facts: DataFrame, suppliers: DataFrame) -> DataFra
         percent(F.col("lines_delayed"), F.col("lines_total")).alias("delayed_share_pct"),
         round_ratio(F.col("_delay_sum"), F.col("lines_total")).alias("avg_delay_days"),
         "max_delay_days",
-    ).orderBy(desc_nulls_first("delayed_share_pct"), desc_nulls_first("avg_delay_days"), F.col("supplier_id").asc_nulls_first())
+    )
+    return in_report_order(mart, "supplier_delay")
 
 
 def supplier_delay(lines: DataFrame, receipts: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -147,13 +167,14 @@ def supplier_rejects_from_facts(facts: DataFrame, suppliers: DataFrame) -> DataF
         F.sum(F.col("qty_rejected") * F.col("copies")).cast("bigint").alias("qty_rejected_total"),
     )
     named = lookup(agg, suppliers, "supplier_id", ["supplier_name"])
-    return named.select(
+    mart = named.select(
         "supplier_id",
         "supplier_name",
         "qty_received_total",
         "qty_rejected_total",
         percent(F.col("qty_rejected_total"), F.col("qty_received_total")).alias("reject_share_pct"),
-    ).orderBy(desc_nulls_first("reject_share_pct"), desc_nulls_first("qty_received_total"), F.col("supplier_id").asc_nulls_first())
+    )
+    return in_report_order(mart, "supplier_rejects")
 
 
 def supplier_rejects(receipts: DataFrame, lines: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -167,9 +188,8 @@ def supplier_reject_reasons_from_facts(facts: DataFrame, suppliers: DataFrame) -
         F.sum(F.col("qty_rejected") * F.col("copies")).cast("bigint").alias("qty_rejected_total")
     )
     named = lookup(agg, suppliers, "supplier_id", ["supplier_name"])
-    return named.select("supplier_id", "supplier_name", "reject_reason", "qty_rejected_total").orderBy(
-        desc_nulls_first("qty_rejected_total"), F.col("supplier_id").asc_nulls_first(), F.col("reject_reason").asc_nulls_first()
-    )
+    mart = named.select("supplier_id", "supplier_name", "reject_reason", "qty_rejected_total")
+    return in_report_order(mart, "supplier_reject_reasons")
 
 
 def supplier_reject_reasons(receipts: DataFrame, lines: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -180,7 +200,8 @@ def supplier_reject_reasons(receipts: DataFrame, lines: DataFrame, suppliers: Da
 def contract_share_from_facts(spend: DataFrame) -> DataFrame:
     agg = spend.groupBy("contract_flag").agg(F.sum("amount").cast("decimal(28,2)").alias("amount_total"))
     shares = share_of_total(agg, "amount_total", "share_pct", lambda part, whole: percent(part, whole, num_scale=2, den_scale=2))
-    return shares.select("contract_flag", "amount_total", "share_pct").orderBy(F.col("contract_flag").asc_nulls_first())
+    mart = shares.select("contract_flag", "amount_total", "share_pct")
+    return in_report_order(mart, "contract_share")
 
 
 def contract_share(lines: DataFrame) -> DataFrame:
@@ -210,9 +231,8 @@ def off_contract_spend(lines: DataFrame, key: str) -> DataFrame:
 
 def no_contract_suppliers_from_facts(spend: DataFrame, suppliers: DataFrame) -> DataFrame:
     named = lookup(off_contract_spend(spend, "supplier_id"), suppliers, "supplier_id", ["supplier_name"])
-    return named.select("supplier_id", "supplier_name", "amount_no_contract", "amount_total", "no_contract_share_pct").orderBy(
-        desc_nulls_first("no_contract_share_pct"), desc_nulls_first("amount_no_contract"), F.col("supplier_id").asc_nulls_first()
-    )
+    mart = named.select("supplier_id", "supplier_name", "amount_no_contract", "amount_total", "no_contract_share_pct")
+    return in_report_order(mart, "no_contract_suppliers")
 
 
 def no_contract_suppliers(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -223,9 +243,8 @@ def no_contract_suppliers(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 def no_contract_depts_from_facts(spend: DataFrame, departments: DataFrame) -> DataFrame:
     named = lookup(off_contract_spend(spend, "dept_id"), departments, "dept_id", ["dept_name"])
-    return named.select("dept_id", "dept_name", "amount_no_contract", "amount_total", "no_contract_share_pct").orderBy(
-        desc_nulls_first("no_contract_share_pct"), desc_nulls_first("amount_no_contract"), F.col("dept_id").asc_nulls_first()
-    )
+    mart = named.select("dept_id", "dept_name", "amount_no_contract", "amount_total", "no_contract_share_pct")
+    return in_report_order(mart, "no_contract_depts")
 
 
 def no_contract_depts(lines: DataFrame, departments: DataFrame) -> DataFrame:
@@ -270,7 +289,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> Staged:
 
 def supplier_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _inputs(spark, tables_dir)
-    return persist(spark, "dm", "supplier_delay", supplier_delay(line_rows(s), cleanse_receipts(s.receipts_qc), cleanse_suppliers(s.suppliers)), ordered=True)
+    return store_mart(spark, "supplier_delay", supplier_delay(line_rows(s), cleanse_receipts(s.receipts_qc), cleanse_suppliers(s.suppliers)))
 
 
 def supplier_delay_by_exists_flag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,27 +300,27 @@ def supplier_delay_by_exists_flag_job(spark: SparkSession, tables_dir: str) -> D
 def supplier_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _inputs(spark, tables_dir)
     mart = supplier_rejects(cleanse_receipts(s.receipts_qc), line_rows(s), cleanse_suppliers(s.suppliers))
-    return persist(spark, "dm", "supplier_rejects", mart, ordered=True)
+    return store_mart(spark, "supplier_rejects", mart)
 
 
 def supplier_reject_reasons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _inputs(spark, tables_dir)
     mart = supplier_reject_reasons(cleanse_receipts(s.receipts_qc), line_rows(s), cleanse_suppliers(s.suppliers))
-    return persist(spark, "dm", "supplier_reject_reasons", mart, ordered=True)
+    return store_mart(spark, "supplier_reject_reasons", mart)
 
 
 def contract_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return persist(spark, "dm", "contract_share", contract_share(line_rows(_inputs(spark, tables_dir))), ordered=True)
+    return store_mart(spark, "contract_share", contract_share(line_rows(_inputs(spark, tables_dir))))
 
 
 def no_contract_suppliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _inputs(spark, tables_dir)
-    return persist(spark, "dm", "no_contract_suppliers", no_contract_suppliers(line_rows(s), cleanse_suppliers(s.suppliers)), ordered=True)
+    return store_mart(spark, "no_contract_suppliers", no_contract_suppliers(line_rows(s), cleanse_suppliers(s.suppliers)))
 
 
 def no_contract_depts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _inputs(spark, tables_dir)
-    return persist(spark, "dm", "no_contract_depts", no_contract_depts(line_rows(s), cleanse_departments(s.departments)), ordered=True)
+    return store_mart(spark, "no_contract_depts", no_contract_depts(line_rows(s), cleanse_departments(s.departments)))
 
 
 def line_delay_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:

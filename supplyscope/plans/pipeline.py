@@ -2,8 +2,8 @@
 
 All layers live in one :class:`~supplyscope.sources.tables.TableStore`
 (``stg``, ``dds``, ``dm``).  A full refresh writes every table of every layer
-to fresh run folders, each layer read back from the stored one before, and
-switches the table pointers only after the last mart is written.  A failure
+to the fresh folder of its load, each layer read back from the stored one before,
+and makes them live together after the last mart is written.  A failure
 at any step therefore raises and leaves every table of the previous
 successful run readable and complete; a rerun replaces, never appends.
 """
@@ -114,7 +114,7 @@ def _marts(pending: PendingWrites) -> None:
         pending.read("dds", "departments"),
         keep=keep,
     )
-    pending.write_all("dm", marts, single_file=set(marts))
+    pending.write_all("dm", marts)
 
 
 def cleanse_all(spark: SparkSession, store: TableStore, load_ts=None) -> DataFrame:
@@ -129,8 +129,8 @@ def cleanse_all(spark: SparkSession, store: TableStore, load_ts=None) -> DataFra
 
 
 def build_marts(spark: SparkSession, store: TableStore) -> DataFrame:
-    """Replace the six marts from the stored cleansed tables; each is stored
-    as one file in its report order."""
+    """Replace the six marts from the stored cleansed tables, each stored in its
+    report order."""
     pending = store.begin()
     _marts(pending)
     pending.commit()

@@ -1,15 +1,11 @@
 """Reading staged tables and a run-safe store for later layers.
 
 Staged tables are all-text Parquet (or the output of the CSV staging load).
-Later layers are written by :class:`TableStore`: each write goes to a fresh
-run folder, and a table's pointer file is switched only after every table of
-the layer has been written, so a failed run never leaves a table half written
-or empty.
+Later layers are kept by :class:`TableStore` as plain Parquet folders.
 """
 
 from __future__ import annotations
 
-import json
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor, wait
@@ -17,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyscope.session import fresh_folder
 from supplyscope.sources.specs import SPECS_BY_NAME, TableSpec
 
 
@@ -85,108 +82,59 @@ def read_staged(spark: SparkSession, tables_dir: str) -> Staged:
 
 
 class TableStore:
-    """Named tables under one root folder, replaced without a window in
+    """Named Parquet tables under one root folder, replaced without a moment in
     which a table is missing or half written.
 
-    Layout: ``<root>/<layer>/<table>/run-<id>/`` holds the data of one write
-    and ``<root>/_commits/<seq>-<id>/`` holds one commit: JSON lines that name
-    a table, its new run folders, and whether they replace the table or add to
-    it.  A commit is written only after all its data is, and nothing is ever
-    deleted, so readers see either the old or the new version of every table
-    of a commit.  The lines apply in the order of their sequence numbers.
+    Every load writes its tables to ``<root>/<load>/<layer>/<table>`` and, once
+    all of them are there, a marker ``<root>/<load>/_done``.  The marker is the
+    one switch of the load: a table is read from the newest finished load that
+    holds it, so a failed load changes nothing.  Nothing is ever deleted here.
 
-    A store object reads the commit log once and then follows its own
-    commits; call :meth:`refresh` to see commits made by another process.
+    A table that grows batch by batch is one folder partitioned by batch,
+    ``<root>/batches/<layer>/<table>/batch=<value>/load=<load>``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._live: dict[tuple[str, str], list[str]] | None = None
 
-    def _table_dir(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
+    def _path(self, *parts: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path("/".join([self.root, *parts]))
 
-    def _commit_dir(self) -> str:
-        return f"{self.root}/_commits"
+    def _files(self):
+        return self._path().getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def refresh(self) -> None:
-        self._live = None
+    def _find(self, pattern: str) -> list[str]:
+        """Paths below the root that match, in order."""
+        return sorted(f.getPath().toString() for f in self._files().globStatus(self._path(pattern)) or [])
 
-    def _apply(self, entry: dict) -> None:
-        runs = self._live.setdefault((entry["layer"], entry["table"]), [])
-        if not entry["append"]:
-            runs.clear()
-        runs.extend(entry["runs"])
-
-    def _log(self) -> dict[tuple[str, str], list[str]]:
-        if self._live is None:
-            from pyspark.errors import AnalysisException
-
-            try:
-                rows = self.spark.read.option("recursiveFileLookup", "true").text(self._commit_dir()).collect()
-            except AnalysisException:
-                rows = []
-            self._live = {}
-            for entry in sorted((json.loads(row[0]) for row in rows if row[0]), key=lambda e: e["seq"]):
-                self._apply(entry)
-        return self._live
-
-    def current_runs(self, layer: str, table: str) -> list[str] | None:
-        """The run folders that make up the live table, or None if never written."""
-        return self._log().get((layer, table))
+    def folder_of(self, layer: str, table: str) -> str | None:
+        """Where the live version of a table lies, or None if it was never written."""
+        done = {p.rsplit("/", 2)[1] for p in self._find("*/_done")}
+        versions = [p for p in self._find(f"*/{layer}/{table}") if p.rsplit("/", 3)[1] in done | {"batches"}]
+        return versions[-1] if versions else None
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.current_runs(layer, table) is not None
-
-    def paths_of(self, layer: str, table: str) -> list[str]:
-        runs = self.current_runs(layer, table)
-        if runs is None:
-            raise FileNotFoundError(f"table {layer}.{table} has never been written")
-        return [f"{self._table_dir(layer, table)}/{run}" for run in runs]
+        return self.folder_of(layer, table) is not None
 
     def read(self, layer: str, table: str, schema=None) -> DataFrame:
         """The live table; a known ``schema`` spares reading file footers."""
+        folder = self.folder_of(layer, table)
+        if folder is None:
+            raise FileNotFoundError(f"table {layer}.{table} has never been written")
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*self.paths_of(layer, table))
-
-    def write_run(self, layer: str, table: str, df: DataFrame, run_id: str, single_file: bool = False) -> str:
-        """Write the data of one table for a run without making it live."""
-        out = df.coalesce(1) if single_file else df
-        run = f"run-{run_id}"
-        out.write.mode("errorifexists").parquet(f"{self._table_dir(layer, table)}/{run}")
-        return run
-
-    def publish(self, writes: list[tuple[str, str, str]], append: bool = False) -> None:
-        """Make written runs live in one commit: each (layer, table, run)
-        replaces its table or, with ``append``, adds to it, in the given order."""
-        if not writes:
-            return
-        self._log()
-        seq = time.time_ns()
-        entries = [{"seq": seq + i, "layer": layer, "table": table, "runs": [run], "append": append} for i, (layer, table, run) in enumerate(writes)]
-        (
-            self.spark.createDataFrame([(json.dumps(entry),) for entry in entries], "value string")
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .text(f"{self._commit_dir()}/{seq:020d}-{new_run_id()}")
-        )
-        for entry in entries:
-            self._apply(entry)
+        found = reader.parquet(folder)
+        return found.drop("batch", "load") if folder.rsplit("/", 3)[1] == "batches" else found
 
     def begin(self) -> "PendingWrites":
         """Start a group of writes that becomes live together."""
         return PendingWrites(self)
 
-    def replace_layer(self, layer: str, tables: dict[str, DataFrame], ordered: set[str] | None = None) -> None:
-        """Write every table of a layer, then make them live in one commit.
-
-        If any write fails, nothing is committed and the previous tables stay
-        readable.  Tables named in ``ordered`` are written as one file so the
-        row order of a sorted report survives a read.
-        """
+    def replace_layer(self, layer: str, tables: dict[str, DataFrame]) -> None:
+        """Write every table of a layer, then make them live together.  If any
+        write fails, the previous tables stay as they are."""
         pending = self.begin()
-        pending.write_all(layer, tables, single_file=ordered)
+        pending.write_all(layer, tables)
         pending.commit()
 
     def ensure(self, layer: str, table: str, schema) -> None:
@@ -195,92 +143,73 @@ class TableStore:
         if not self.exists(layer, table):
             self.replace_layer(layer, {table: self.spark.createDataFrame([], schema)})
 
-    def append(self, layer: str, table: str, df: DataFrame) -> str:
-        """Add rows to a table: the rows go to a new run folder, which a commit
-        then adds to the table.  A failure before the commit leaves the table
-        as it was."""
-        run = self.write_run(layer, table, df, new_run_id())
-        self.publish([(layer, table, run)], append=True)
-        return run
-
     def append_batches(self, layer: str, table: str, df: DataFrame, batch: Column) -> list[str]:
-        """Add the rows of many batches, each as an append of its own.
-
-        One job writes all batches, each to its own run folder; the commit log
-        then gets one entry per batch, in the order of ``batch`` as text, rows
-        without a batch last.  Returns the batches."""
-        run = f"run-{new_run_id()}"
-        folder = f"{self._table_dir(layer, table)}/{run}"
-        keyed = df.withColumn("_batch", F.coalesce(batch.cast("string"), F.lit("none")))
-        keyed.repartitionByRange("_batch", *df.columns[:1]).write.partitionBy("_batch").parquet(folder)
-        found = self.spark.read.schema(keyed.schema).parquet(folder).select("_batch").distinct().orderBy("_batch").collect()
-        batches = [row["_batch"] for row in found]
-        self.publish([(layer, table, f"{run}/_batch={b}") for b in batches], append=True)
-        return batches
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex[:12]
-
-
-def persist(spark: SparkSession, layer: str, name: str, df: DataFrame, ordered: bool = False, root: str | None = None) -> DataFrame:
-    """Write ``df`` as table ``layer.name`` of a store and return the stored
-    table.  Without ``root`` the store is a fresh folder under the session's
-    shared work folder.  ``ordered`` keeps the row order of a sorted report
-    (written as one file)."""
-    from supplyscope.session import fresh_folder
-
-    store = TableStore(spark, root or fresh_folder(spark, "tables"))
-    store.replace_layer(layer, {name: df}, ordered={name} if ordered else None)
+        """Add the rows of one or more batches to a table that grows by batch.
+
+        One job writes all batches apart from the table.  Each then goes live by
+        a rename of its folder, in the order of ``batch`` as text, rows without a
+        batch last; a run may stop after any of them.  Returns the batches."""
+        load = new_load_id()
+        keyed = df.withColumn("batch", F.coalesce(batch.cast("string"), F.lit("none")))
+        keyed.repartition("batch", F.pmod(F.xxhash64(*df.columns), F.lit(8))).write.partitionBy("batch").parquet(f"{self.root}/{load}/{layer}/{table}")
+        found = [p.rsplit("/", 1)[1] for p in self._find(f"{load}/{layer}/{table}/batch=*")]
+        files = self._files()
+        for folder in found:
+            files.mkdirs(self._path("batches", layer, table, folder))
+            if not files.rename(self._path(load, layer, table, folder), self._path("batches", layer, table, folder, f"load={load}")):
+                raise OSError(f"batch {folder} of {layer}.{table} could not be moved into place")
+        return [folder.removeprefix("batch=") for folder in found]
+
+
+def new_load_id() -> str:
+    """Names of loads sort by their start."""
+    return f"load-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+
+
+def persist(spark: SparkSession, layer: str, name: str, df: DataFrame) -> DataFrame:
+    """``df`` written as table ``layer.name`` of a store in a fresh folder of the
+    session's shared work folder, and read back."""
+    store = TableStore(spark, fresh_folder(spark, "tables"))
+    store.replace_layer(layer, {name: df})
     return store.read(layer, name, schema=df.schema)
 
 
 class PendingWrites:
-    """Tables written for one run but not yet live.
+    """Tables written by one load that are not live yet.
 
-    Later steps of the run can read what earlier steps wrote; ``commit``
-    switches every pointer at the end, so a failure at any step leaves all
-    live tables as they were.
-    """
+    Later steps of the load can read what earlier steps wrote; ``commit`` makes
+    all of it live at the end."""
 
     def __init__(self, store: TableStore):
         self.store = store
-        self.run_id = new_run_id()
-        self.runs: dict[tuple[str, str], str] = {}
+        self.load = new_load_id()
+        self.written: set[tuple[str, str]] = set()
 
-    def write(self, layer: str, table: str, df: DataFrame, single_file: bool = False) -> str:
-        run = self.store.write_run(layer, table, df, self.run_id, single_file=single_file)
-        self.runs[(layer, table)] = run
-        return run
+    def _folder(self, layer: str, table: str) -> str:
+        return f"{self.store.root}/{self.load}/{layer}/{table}"
 
-    def write_all(self, layer: str, tables: dict[str, DataFrame], single_file: set[str] | None = None, parallel: int = 4) -> None:
+    def write(self, layer: str, table: str, df: DataFrame) -> None:
+        df.write.parquet(self._folder(layer, table))
+        self.written.add((layer, table))
+
+    def write_all(self, layer: str, tables: dict[str, DataFrame], parallel: int = 4) -> None:
         """Write independent tables of one layer as concurrent Spark jobs.
 
-        Small tables leave most executors idle when written one after
-        another; submitting their jobs together lets the scheduler overlap
-        them.  Any failure is raised after all jobs finish, and nothing is
-        committed.
-        """
-        single_file = single_file or set()
-        if parallel <= 1 or len(tables) <= 1:
-            for name, df in tables.items():
-                self.write(layer, name, df, single_file=name in single_file)
-            return
-        with ThreadPoolExecutor(max_workers=min(parallel, len(tables))) as pool:
-            futures = {
-                name: pool.submit(self.store.write_run, layer, name, df, self.run_id, name in single_file) for name, df in tables.items()
-            }
-            wait(list(futures.values()))
-        for name, future in futures.items():
-            self.runs[(layer, name)] = future.result()
+        Small tables leave most executors idle when written one after another;
+        submitting their jobs together lets the scheduler overlap them.  Any
+        failure is raised after all jobs have ended."""
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            writes = [pool.submit(self.write, layer, name, df) for name, df in tables.items()]
+            wait(writes)
+        for write in writes:
+            write.result()
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """The pending version of a table if this run wrote it, else the live one."""
-        run = self.runs.get((layer, table))
-        if run is None:
+        """The table as this load wrote it, else the live one."""
+        if (layer, table) not in self.written:
             return self.store.read(layer, table)
-        return self.store.spark.read.parquet(f"{self.store.root}/{layer}/{table}/{run}")
+        return self.store.spark.read.parquet(self._folder(layer, table))
 
     def commit(self) -> None:
-        self.store.publish([(*key, run) for key, run in self.runs.items()])
-
+        if self.written:
+            self.store._files().create(self.store._path(self.load, "_done"), False).close()

@@ -18,8 +18,8 @@ checkpoint continues without losing or double counting rows:
 
 Order-line cleansing keeps the surviving raw row per line in streaming state
 (``max`` over the whole row, the same survivor rule as batch cleansing, so
-the result does not depend on arrival order) and appends changed lines to a
-log whose newest entry per line is current.
+the result does not depend on arrival order) and adds changed lines to a
+table whose newest row per line is current.
 """
 
 from __future__ import annotations
@@ -224,9 +224,9 @@ def lines_cleanse_stream(
     line id, upserted per micro-batch.
 
     Streaming state keeps the surviving raw row per line; each micro-batch
-    cleanses the lines whose survivor changed and appends them, tagged with
-    the batch id, to a log table.  :func:`current_lines` reads the newest
-    entry per line.  Replaying a batch appends identical rows, which the
+    cleanses the lines whose survivor changed and adds them, as a partition of
+    their own, to a table of changes.  :func:`current_lines` reads the newest
+    change per line.  Replaying a batch appends identical rows, which the
     read resolves to one.
     """
     stream = read_stream(spark, source_dir, PO_LINES, files_per_trigger)
@@ -235,14 +235,14 @@ def lines_cleanse_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         cleansed = cleanse_po_lines(batch, stg_contracts, contract_match="exists")
-        store.append("stream", "po_lines_log", cleansed.withColumn("_batch", F.lit(batch_id).cast("long")))
+        store.append_batches("stream", "po_line_changes", cleansed.withColumn("_batch", F.lit(batch_id).cast("long")), F.lit(batch_id))
 
     return run(survivors, publish, checkpoint, "update")
 
 
 def current_lines(store: TableStore) -> DataFrame:
-    """The newest logged row per line id."""
-    log = store.read("stream", "po_lines_log")
-    cols = [c for c in log.columns if c != "_batch"]
+    """The newest row per line id."""
+    changes = store.read("stream", "po_line_changes")
+    cols = [c for c in changes.columns if c != "_batch"]
     newest = F.max(F.struct(F.col("_batch"), *[F.col(c) for c in cols])).alias("_row")
-    return log.groupBy("po_line_id").agg(newest).select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+    return changes.groupBy("po_line_id").agg(newest).select(*[F.col(f"_row.{c}").alias(c) for c in cols])

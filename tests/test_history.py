@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from table_rows import assert_same_rows, rows_of
 
 from supplyscope.plans import history as H
@@ -38,9 +40,9 @@ def test_receipt_append_repeats_without_duplicates(spark, scratch):
         spec.staging_schema,
     )
     store = TableStore(spark, scratch)
-    H.append_receipts(store, day1)
-    assert H.append_receipts(store, day2) == 1
-    assert H.append_receipts(store, day2) == 0
+    assert H.append_daily_receipts(store, day1) == ["2025-01-01"]
+    assert H.append_daily_receipts(store, day2) == ["2025-01-02"]
+    assert H.append_daily_receipts(store, day2) == []
     got = rows_of(store.read("dds", "receipts_qc").select("receipt_id", "qty_received"))
     assert got == [("R1", 5), ("R2", 3)]
     other = TableStore(spark, scratch + "-catch-up")
@@ -60,8 +62,8 @@ def test_daily_receipts_continue_after_any_batch(spark, scratch):
         later = TableStore(spark, f"{scratch}-{stop}")
         H.append_daily_receipts(later, staged.where(f"receipt_date >= '2025-01-0{stop}' OR receipt_date IS NULL"))
         assert rows_of(later.read("dds", "receipts_qc").select("receipt_id", "qty_received")) == expected
-        log = spark.read.option("recursiveFileLookup", "true").json(f"{scratch}-{stop}/_commits").where("append").orderBy("seq").collect()
-        assert [entry.runs[0].split("=")[1] for entry in log] == ["2025-01-01", "2025-01-02", "2025-01-03", "none"]
+        days = sorted(os.listdir(f"{scratch}-{stop}/batches/dds/receipts_qc"))
+        assert days == ["batch=2025-01-01", "batch=2025-01-02", "batch=2025-01-03", "batch=none"]
 
 
 def _line(spark, lid, amount, status):
@@ -78,7 +80,5 @@ def test_line_upsert_replaces_by_id_and_repeats_cleanly(spark, scratch):
     batch = spark.createDataFrame([_line(spark, "L1", "12.00", "Закрыт"), _line(spark, "L3", "1.00", "Открыт")], spec.staging_schema)
     first = rows_of(H.upsert_po_lines(store, batch, contracts).select("po_line_id", "amount", "po_status"))
     again = rows_of(H.upsert_po_lines(store, batch, contracts).select("po_line_id", "amount", "po_status"))
-    H.compact_po_lines(store)
-    compacted = rows_of(H.current_po_lines(store).select("po_line_id", "amount", "po_status"))
-    assert first == again == compacted
+    assert first == again
     assert [r[0] for r in first] == ["L1", "L2", "L3"] and first[0][2] == "Закрыт"
