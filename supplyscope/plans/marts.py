@@ -270,6 +270,11 @@ def build_all_marts(
     if keep is not None:
         facts = keep("line_receipt_facts", facts)
         spend = keep("spend_facts", spend)
+    return marts_from_facts(facts, spend, suppliers, departments)
+
+
+def marts_from_facts(facts: DataFrame, spend: DataFrame, suppliers: DataFrame, departments: DataFrame) -> dict[str, DataFrame]:
+    """The six marts from the two fact tables they share."""
     return {
         "supplier_delay": supplier_delay_from_facts(facts, suppliers),
         "supplier_rejects": supplier_rejects_from_facts(facts, suppliers),

@@ -98,6 +98,9 @@ def _cleanse(pending: PendingWrites, load_ts) -> None:
         "receipts_qc": cleanse_receipts(stg["receipts_qc"], load_ts),
     }
     pending.write_all("dds", tables)
+    # Later batches flag order lines against all contract rows staged so far.
+    contract_rows = stg["contracts"].select("contract_id", "status", F.lit("full refresh").alias("batch"))
+    pending.write("dds_inputs", "contract_rows", contract_rows)
 
 
 def _marts(pending: PendingWrites) -> None:
