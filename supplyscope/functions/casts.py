@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 # Accepted forms of typed staging text.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 INT_PATTERN = r"^-?[0-9]+\z"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+
+
+def decimal_pattern(scale: int = 2) -> str:
+    """The form of numbers with up to ``scale`` decimals."""
+    return rf"^-?[0-9]+(\.[0-9]{{1,{scale}}})?\z"
 
 
 def _col(col: Column | str) -> Column:
@@ -34,7 +38,7 @@ def parse_int(col: Column | str) -> Column:
 
 def parse_decimal(col: Column | str, precision: int = 18, scale: int = 2) -> Column:
     c = _col(col)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(f"decimal({precision},{scale})"))
+    return F.when(c.rlike(decimal_pattern(scale)), c.try_cast(f"decimal({precision},{scale})"))
 
 
 def _strict(c: Column, parsed: Column, label: str, kind: str) -> Column:
@@ -55,7 +59,7 @@ def strict_int(col: Column | str, label: str = "value") -> Column:
 
 
 def strict_decimal(col: Column | str, label: str = "value", precision: int = 18, scale: int = 2) -> Column:
-    """The exact decimal of a text with at most two decimals; anything
+    """The exact decimal of a text with at most ``scale`` decimals; anything
     else, or more digits than the type holds, fails."""
     c = _col(col)
     return _strict(c, parse_decimal(c, precision, scale), label, f"decimal({precision},{scale})")

@@ -20,6 +20,6 @@ def test_separate_and_lone_nodes(spark):
 
 
 def test_patterns_refuse_a_trailing_line_break(spark):
-    for pattern, good in ((casts.DATE_PATTERN, "2024-01-05"), (casts.INT_PATTERN, "12"), (casts.DECIMAL_PATTERN, "1.50")):
+    for pattern, good in ((casts.DATE_PATTERN, "2024-01-05"), (casts.INT_PATTERN, "12"), (casts.decimal_pattern(), "1.50")):
         row = spark.range(1).select(F.lit(good).rlike(pattern), F.lit(good + "\n").rlike(pattern)).first()
         assert tuple(row) == (True, False)
