@@ -43,6 +43,12 @@ REPORT_ORDER = {
 }
 
 
+#: The columns that the two fact tables are made of.
+FACT_LINES = "po_line_id supplier_id promised_delivery_date"
+FACT_RECEIPTS = "po_line_id receipt_date qty_received qty_rejected reject_reason"
+SPEND_LINES = "supplier_id dept_id contract_flag amount"
+
+
 def in_report_order(mart: DataFrame, name: str) -> DataFrame:
     """The mart sorted as it is stored and read: many tasks write it, each a range
     of the order, and a reader sorts the ranges into one again."""
@@ -292,47 +298,51 @@ def _inputs(spark: SparkSession, tables_dir: str) -> Staged:
     return read_staged(spark, tables_dir)
 
 
+def _fact_receipts(staged: Staged) -> DataFrame:
+    return cleanse_receipts(staged.receipts_qc, columns=FACT_RECEIPTS)
+
+
 def supplier_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _inputs(spark, tables_dir)
-    return store_mart(spark, "supplier_delay", supplier_delay(line_rows(s), cleanse_receipts(s.receipts_qc), cleanse_suppliers(s.suppliers)))
+    return store_mart(spark, "supplier_delay", supplier_delay(line_rows(s, columns=FACT_LINES), _fact_receipts(s), cleanse_suppliers(s.suppliers)))
 
 
 def supplier_delay_by_exists_flag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _inputs(spark, tables_dir)
-    return supplier_delay(kept_lines(s), cleanse_receipts(s.receipts_qc), cleanse_suppliers(s.suppliers))
+    return supplier_delay(kept_lines(s, columns=FACT_LINES), _fact_receipts(s), cleanse_suppliers(s.suppliers))
 
 
 def supplier_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _inputs(spark, tables_dir)
-    mart = supplier_rejects(cleanse_receipts(s.receipts_qc), line_rows(s), cleanse_suppliers(s.suppliers))
+    mart = supplier_rejects(_fact_receipts(s), line_rows(s, columns=FACT_LINES), cleanse_suppliers(s.suppliers))
     return store_mart(spark, "supplier_rejects", mart)
 
 
 def supplier_reject_reasons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _inputs(spark, tables_dir)
-    mart = supplier_reject_reasons(cleanse_receipts(s.receipts_qc), line_rows(s), cleanse_suppliers(s.suppliers))
+    mart = supplier_reject_reasons(_fact_receipts(s), line_rows(s, columns=FACT_LINES), cleanse_suppliers(s.suppliers))
     return store_mart(spark, "supplier_reject_reasons", mart)
 
 
 def contract_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store_mart(spark, "contract_share", contract_share(line_rows(_inputs(spark, tables_dir))))
+    return store_mart(spark, "contract_share", contract_share(line_rows(_inputs(spark, tables_dir), columns=SPEND_LINES)))
 
 
 def no_contract_suppliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _inputs(spark, tables_dir)
-    return store_mart(spark, "no_contract_suppliers", no_contract_suppliers(line_rows(s), cleanse_suppliers(s.suppliers)))
+    return store_mart(spark, "no_contract_suppliers", no_contract_suppliers(line_rows(s, columns=SPEND_LINES), cleanse_suppliers(s.suppliers)))
 
 
 def no_contract_depts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = _inputs(spark, tables_dir)
-    return store_mart(spark, "no_contract_depts", no_contract_depts(line_rows(s), cleanse_departments(s.departments)))
+    return store_mart(spark, "no_contract_depts", no_contract_depts(line_rows(s, columns=SPEND_LINES), cleanse_departments(s.departments)))
 
 
 def line_delay_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each received line row with promised date, last receipt and days late:
     the rows the lateness mart aggregates."""
     s = _inputs(spark, tables_dir)
-    return line_delays(line_rows(s), cleanse_receipts(s.receipts_qc))
+    return line_delays(line_rows(s, columns=FACT_LINES), _fact_receipts(s))
 
 
 def receipt_lines(receipts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -367,7 +377,7 @@ _DELAY_ROWS = (
 )
 
 
-def _sql_supplier_delay(lines: str) -> str:
+def _sql_supplier_delay(rows: str, **columns: str) -> str:
     return with_cleansed(
         "SELECT d.supplier_id, s.supplier_name, count(*) AS lines_total, "
         "CAST(sum(CASE WHEN delay_days > 0 THEN 1 ELSE 0 END) AS BIGINT) AS lines_delayed, "
@@ -375,31 +385,26 @@ def _sql_supplier_delay(lines: str) -> str:
         + " AS delayed_share_pct, "
         + sql_round_ratio("sum(delay_days)", "count(*)")
         + " AS avg_delay_days, max(delay_days) AS max_delay_days FROM ("
-        + _DELAY_ROWS.format(lines=lines)
-        + ") AS d LEFT JOIN kept_suppliers AS s ON s.supplier_id = d.supplier_id GROUP BY d.supplier_id, s.supplier_name"
+        + _DELAY_ROWS.format(lines=rows)
+        + ") AS d LEFT JOIN kept_suppliers AS s ON s.supplier_id = d.supplier_id GROUP BY d.supplier_id, s.supplier_name",
+        **columns,
     )
 
 
-SUPPLIER_DELAY_SQL = _sql_supplier_delay("line_rows")
-SUPPLIER_DELAY_BY_EXISTS_FLAG_SQL = _sql_supplier_delay("kept_lines")
-LINE_DELAY_DAYS_SQL = with_cleansed(_DELAY_ROWS.format(lines="line_rows"))
-
-SUPPLIER_REJECTS_SQL = with_cleansed(
+_SUPPLIER_REJECTS = (
     "SELECT l.supplier_id, s.supplier_name, CAST(sum(r.qty_received) AS BIGINT) AS qty_received_total, "
     "CAST(sum(r.qty_rejected) AS BIGINT) AS qty_rejected_total, "
     + sql_percent("sum(r.qty_rejected)", "sum(r.qty_received)")
     + " AS reject_share_pct FROM kept_receipts AS r JOIN line_rows AS l ON l.po_line_id = r.po_line_id "
     "LEFT JOIN kept_suppliers AS s ON s.supplier_id = l.supplier_id GROUP BY l.supplier_id, s.supplier_name"
 )
-
-SUPPLIER_REJECT_REASONS_SQL = with_cleansed(
+_SUPPLIER_REJECT_REASONS = (
     f"SELECT l.supplier_id, s.supplier_name, COALESCE(r.reject_reason, '{UNSPECIFIED_REASON}') AS reject_reason, "
     "CAST(sum(r.qty_rejected) AS BIGINT) AS qty_rejected_total FROM kept_receipts AS r "
     "JOIN line_rows AS l ON l.po_line_id = r.po_line_id LEFT JOIN kept_suppliers AS s ON s.supplier_id = l.supplier_id "
     f"GROUP BY l.supplier_id, s.supplier_name, COALESCE(r.reject_reason, '{UNSPECIFIED_REASON}')"
 )
-
-CONTRACT_SHARE_SQL = with_cleansed(
+_CONTRACT_SHARE = (
     "SELECT contract_flag, sum(amount) AS amount_total, "
     + sql_percent("sum(amount)", "sum(sum(amount)) OVER ()", num_scale=2, den_scale=2)
     + " AS share_pct FROM line_rows GROUP BY contract_flag"
@@ -408,7 +413,7 @@ CONTRACT_SHARE_SQL = with_cleansed(
 
 def _sql_off_contract(key: str, name_col: str, dim: str) -> str:
     off = "sum(CASE WHEN l.contract_flag = 'no_contract' THEN l.amount ELSE 0 END)"
-    return with_cleansed(
+    return (
         f"SELECT l.{key}, d.{name_col}, {off} AS amount_no_contract, sum(l.amount) AS amount_total, "
         + sql_percent(off, "sum(l.amount)", num_scale=2, den_scale=2)
         + f" AS no_contract_share_pct FROM line_rows AS l LEFT JOIN {dim} AS d ON d.{key} = l.{key} "
@@ -416,8 +421,28 @@ def _sql_off_contract(key: str, name_col: str, dim: str) -> str:
     )
 
 
-NO_CONTRACT_SUPPLIERS_SQL = _sql_off_contract("supplier_id", "supplier_name", "kept_suppliers")
-NO_CONTRACT_DEPTS_SQL = _sql_off_contract("dept_id", "dept_name", "kept_departments")
+_NO_CONTRACT_SUPPLIERS = _sql_off_contract("supplier_id", "supplier_name", "kept_suppliers")
+_NO_CONTRACT_DEPTS = _sql_off_contract("dept_id", "dept_name", "kept_departments")
+
+_FACT_COLUMNS = {"lines": FACT_LINES, "receipts": FACT_RECEIPTS}
+SUPPLIER_DELAY_SQL = _sql_supplier_delay("line_rows", **_FACT_COLUMNS)
+SUPPLIER_DELAY_BY_EXISTS_FLAG_SQL = _sql_supplier_delay("kept_lines", **_FACT_COLUMNS)
+LINE_DELAY_DAYS_SQL = with_cleansed(_DELAY_ROWS.format(lines="line_rows"), **_FACT_COLUMNS)
+SUPPLIER_REJECTS_SQL = with_cleansed(_SUPPLIER_REJECTS, **_FACT_COLUMNS)
+SUPPLIER_REJECT_REASONS_SQL = with_cleansed(_SUPPLIER_REJECT_REASONS, **_FACT_COLUMNS)
+CONTRACT_SHARE_SQL = with_cleansed(_CONTRACT_SHARE, lines=SPEND_LINES)
+NO_CONTRACT_SUPPLIERS_SQL = with_cleansed(_NO_CONTRACT_SUPPLIERS, lines=SPEND_LINES)
+NO_CONTRACT_DEPTS_SQL = with_cleansed(_NO_CONTRACT_DEPTS, lines=SPEND_LINES)
+
+#: The marts as built from the stored cleansed tables, which were deduplicated on all columns.
+STORED_MARTS_SQL = {
+    "supplier_delay": _sql_supplier_delay("line_rows"),
+    "supplier_rejects": with_cleansed(_SUPPLIER_REJECTS),
+    "supplier_reject_reasons": with_cleansed(_SUPPLIER_REJECT_REASONS),
+    "contract_share": with_cleansed(_CONTRACT_SHARE),
+    "no_contract_suppliers": with_cleansed(_NO_CONTRACT_SUPPLIERS),
+    "no_contract_depts": with_cleansed(_NO_CONTRACT_DEPTS),
+}
 
 RECEIPT_LINES_SQL = with_cleansed(
     "SELECT r.receipt_id, r.po_line_id, l.supplier_id, l.dept_id, r.receipt_date, l.promised_delivery_date, "

@@ -21,7 +21,7 @@ from supplyscope.plans.cleanse import (
     cleanse_suppliers,
     now_load_ts,
 )
-from supplyscope.plans.marts import build_all_marts
+from supplyscope.plans.marts import STORED_MARTS_SQL, build_all_marts
 from supplyscope.sources.csv import read_csv_export, try_read_csv_export, write_csv_export
 from supplyscope.sources.specs import ALL_SPECS, PO_LINES
 from supplyscope.sources.tables import PendingWrites, TableStore
@@ -244,25 +244,12 @@ def _cleansed_counts_sql() -> list[tuple[str, str]]:
     ]
 
 
-def _mart_counts_sql() -> list[tuple[str, str]]:
-    from supplyscope.plans import marts as M
-
-    return [
-        ("supplier_delay", M.SUPPLIER_DELAY_SQL),
-        ("supplier_rejects", M.SUPPLIER_REJECTS_SQL),
-        ("supplier_reject_reasons", M.SUPPLIER_REJECT_REASONS_SQL),
-        ("contract_share", M.CONTRACT_SHARE_SQL),
-        ("no_contract_suppliers", M.NO_CONTRACT_SUPPLIERS_SQL),
-        ("no_contract_depts", M.NO_CONTRACT_DEPTS_SQL),
-    ]
-
-
 CLEANSE_ALL_SQL = " UNION ALL ".join(f"SELECT '{n}' AS table_name, {_count_of(q)} AS row_count" for n, q in _cleansed_counts_sql())
-BUILD_MARTS_SQL = " UNION ALL ".join(f"SELECT '{n}' AS table_name, {_count_of(q)} AS row_count" for n, q in _mart_counts_sql())
+BUILD_MARTS_SQL = " UNION ALL ".join(f"SELECT '{n}' AS table_name, {_count_of(q)} AS row_count" for n, q in STORED_MARTS_SQL.items())
 FULL_REFRESH_SQL = " UNION ALL ".join(
     [f"SELECT 'stg' AS layer, '{s.name}' AS table_name, (SELECT count(*) FROM {s.name}) AS row_count" for s in ALL_SPECS]
     + [f"SELECT 'dds', '{n}', {_count_of(q)}" for n, q in _cleansed_counts_sql()]
-    + [f"SELECT 'dm', '{n}', {_count_of(q)}" for n, q in _mart_counts_sql()]
+    + [f"SELECT 'dm', '{n}', {_count_of(q)}" for n, q in STORED_MARTS_SQL.items()]
 )
 STAGE_ALL_SQL = " UNION ALL ".join(
     f"SELECT '{s.name}' AS table_name, true AS loaded, (SELECT count(*) FROM {s.name}) AS row_count" for s in ALL_SPECS

@@ -38,6 +38,44 @@ from supplyscope.sources.tables import Staged, read_staged
 # The business day the reports are evaluated at.
 AS_OF = dt.date(2026, 6, 30)
 
+#: The columns that each report reads of the order lines and of the receipts.
+READS: dict[str, tuple[str, str]] = {
+    "supplier_scorecard": ("po_line_id supplier_id amount promised_delivery_date contract_flag", "po_line_id receipt_date qty_received qty_accepted qty_rejected"),
+    "otif_by_supplier": ("po_line_id supplier_id qty_ordered promised_delivery_date po_status", "po_line_id receipt_date qty_received"),
+    "monthly_supplier_delay": ("po_line_id po_date supplier_id promised_delivery_date", "po_line_id receipt_date qty_received qty_accepted qty_rejected"),
+    "top_late_suppliers": ("po_line_id supplier_id promised_delivery_date", "po_line_id receipt_date qty_received qty_accepted qty_rejected"),
+    "delay_histogram": ("po_line_id supplier_id promised_delivery_date", "po_line_id receipt_date qty_received qty_accepted qty_rejected"),
+    "exact_delay_percentiles": ("po_line_id supplier_id promised_delivery_date", "po_line_id receipt_date qty_received qty_accepted qty_rejected"),
+    "lead_time_vs_agreed": ("po_line_id po_date supplier_id contract_id promised_delivery_date", "po_line_id receipt_date qty_received qty_accepted qty_rejected"),
+    "open_overdue_lines": ("po_line_id supplier_id qty_ordered promised_delivery_date po_status", "po_line_id receipt_date qty_received qty_accepted qty_rejected"),
+    "delivery_balance": ("po_line_id qty_ordered", "po_line_id receipt_date qty_received qty_accepted qty_rejected"),
+    "split_deliveries": ("po_line_id supplier_id promised_delivery_date", "po_line_id receipt_date qty_received qty_accepted qty_rejected"),
+    "receipt_gaps": ("", "receipt_id po_line_id receipt_date"),
+    "monthly_contract_share": ("po_date amount contract_flag", ""),
+    "category_flag_spend": ("category amount contract_flag", ""),
+    "spend_cube": ("dept_id category amount contract_flag", ""),
+    "buyer_off_contract": ("buyer amount contract_flag", ""),
+    "dept_top_suppliers": ("supplier_id dept_id amount", ""),
+    "spend_by_contract_currency": ("contract_id amount", ""),
+    "supplier_abc_class": ("supplier_id amount", ""),
+    "item_price_stats": ("supplier_id item_id qty_ordered unit_price", ""),
+    "price_outliers": ("po_line_id supplier_id item_id unit_price", ""),
+    "blocked_supplier_spend": ("po_date supplier_id amount", ""),
+    "contract_expiry_watch": ("po_date contract_id amount", ""),
+    "contract_utilization": ("po_date contract_id amount", ""),
+    "reject_reason_pareto": ("", "reject_reason qty_rejected"),
+    "quality_trend_monthly": ("po_line_id category", "po_line_id receipt_date qty_received qty_rejected"),
+    "warehouse_weekly_receipts": ("", "receipt_date warehouse qty_received"),
+    "receipts_before_order": ("po_line_id po_date supplier_id", "receipt_id po_line_id receipt_date"),
+    "supplier_price_drift": ("po_date supplier_id item_id unit_price", ""),
+    "receipt_reason_by_warehouse": ("", "warehouse qty_rejected reject_reason"),
+    "buyer_lead_time": ("po_date contract_id buyer category promised_delivery_date", ""),
+    "supplier_concentration": ("supplier_id category amount", ""),
+    "supplier_scorecard_monthly": ("po_line_id po_date supplier_id amount promised_delivery_date contract_flag", "po_line_id receipt_date qty_received qty_accepted qty_rejected"),
+    "contract_renewal_gap": ("po_date supplier_id amount", ""),
+    "contract_category_mismatch": ("contract_id category amount", ""),
+}
+
 
 def receipt_facts_per_line(receipts: DataFrame) -> DataFrame:
     """One row per order line id with its receipt count, last date and
@@ -74,9 +112,13 @@ def _staged(spark: SparkSession, tables_dir: str) -> Staged:
     return read_staged(spark, tables_dir)
 
 
-def _lines_receipts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, Staged]:
+def _lines_receipts(spark: SparkSession, tables_dir: str, report: str) -> tuple[DataFrame, DataFrame, Staged]:
     s = _staged(spark, tables_dir)
-    return kept_lines(s), cleanse_receipts(s.receipts_qc), s
+    return kept_lines(s, columns=READS[report][0]), cleanse_receipts(s.receipts_qc, columns=READS[report][1]), s
+
+
+def _reads(report: str) -> dict[str, str | None]:
+    return dict(zip(("lines", "receipts"), READS[report]))
 
 
 # Lateness
@@ -118,7 +160,7 @@ def supplier_scorecard(lines: DataFrame, receipts: DataFrame, suppliers: DataFra
 
 
 def supplier_scorecard_job(spark, tables_dir):
-    lines, receipts, s = _lines_receipts(spark, tables_dir)
+    lines, receipts, s = _lines_receipts(spark, tables_dir, "supplier_scorecard")
     return supplier_scorecard(lines, receipts, cleanse_suppliers(s.suppliers))
 
 
@@ -150,7 +192,7 @@ def otif_by_supplier(lines: DataFrame, receipts: DataFrame, as_of: dt.date = AS_
 
 
 def otif_by_supplier_job(spark, tables_dir):
-    lines, receipts, _ = _lines_receipts(spark, tables_dir)
+    lines, receipts, _ = _lines_receipts(spark, tables_dir, "otif_by_supplier")
     return otif_by_supplier(lines, receipts)
 
 
@@ -171,7 +213,7 @@ def monthly_supplier_delay(lines: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def monthly_supplier_delay_job(spark, tables_dir):
-    lines, receipts, _ = _lines_receipts(spark, tables_dir)
+    lines, receipts, _ = _lines_receipts(spark, tables_dir, "monthly_supplier_delay")
     return monthly_supplier_delay(lines, receipts)
 
 
@@ -193,7 +235,7 @@ def top_late_suppliers(lines: DataFrame, receipts: DataFrame, min_lines: int = 2
 
 
 def top_late_suppliers_job(spark, tables_dir):
-    lines, receipts, _ = _lines_receipts(spark, tables_dir)
+    lines, receipts, _ = _lines_receipts(spark, tables_dir, "top_late_suppliers")
     return top_late_suppliers(lines, receipts)
 
 
@@ -219,7 +261,7 @@ def delay_histogram(lines: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def delay_histogram_job(spark, tables_dir):
-    lines, receipts, _ = _lines_receipts(spark, tables_dir)
+    lines, receipts, _ = _lines_receipts(spark, tables_dir, "delay_histogram")
     return delay_histogram(lines, receipts)
 
 
@@ -250,7 +292,7 @@ def exact_delay_percentiles(lines: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def exact_delay_percentiles_job(spark, tables_dir):
-    lines, receipts, _ = _lines_receipts(spark, tables_dir)
+    lines, receipts, _ = _lines_receipts(spark, tables_dir, "exact_delay_percentiles")
     return exact_delay_percentiles(lines, receipts)
 
 
@@ -282,7 +324,7 @@ def lead_time_vs_agreed(lines: DataFrame, receipts: DataFrame, contracts: DataFr
 
 
 def lead_time_vs_agreed_job(spark, tables_dir):
-    lines, receipts, s = _lines_receipts(spark, tables_dir)
+    lines, receipts, s = _lines_receipts(spark, tables_dir, "lead_time_vs_agreed")
     return lead_time_vs_agreed(lines, receipts, cleanse_contracts(s.contracts))
 
 
@@ -305,7 +347,7 @@ def open_overdue_lines(lines: DataFrame, receipts: DataFrame, as_of: dt.date = A
 
 
 def open_overdue_lines_job(spark, tables_dir):
-    lines, receipts, _ = _lines_receipts(spark, tables_dir)
+    lines, receipts, _ = _lines_receipts(spark, tables_dir, "open_overdue_lines")
     return open_overdue_lines(lines, receipts)
 
 
@@ -323,7 +365,7 @@ def delivery_balance(lines: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def delivery_balance_job(spark, tables_dir):
-    lines, receipts, _ = _lines_receipts(spark, tables_dir)
+    lines, receipts, _ = _lines_receipts(spark, tables_dir, "delivery_balance")
     return delivery_balance(lines, receipts)
 
 
@@ -338,7 +380,7 @@ def split_deliveries(lines: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def split_deliveries_job(spark, tables_dir):
-    lines, receipts, _ = _lines_receipts(spark, tables_dir)
+    lines, receipts, _ = _lines_receipts(spark, tables_dir, "split_deliveries")
     return split_deliveries(lines, receipts)
 
 
@@ -356,7 +398,7 @@ def receipt_gaps(receipts: DataFrame) -> DataFrame:
 
 
 def receipt_gaps_job(spark, tables_dir):
-    return receipt_gaps(cleanse_receipts(_staged(spark, tables_dir).receipts_qc))
+    return receipt_gaps(cleanse_receipts(_staged(spark, tables_dir).receipts_qc, columns=READS["receipt_gaps"][1]))
 
 
 # Spend
@@ -373,7 +415,7 @@ def monthly_contract_share(lines: DataFrame) -> DataFrame:
 
 
 def monthly_contract_share_job(spark, tables_dir):
-    return monthly_contract_share(kept_lines(_staged(spark, tables_dir)))
+    return monthly_contract_share(kept_lines(_staged(spark, tables_dir), columns=READS["monthly_contract_share"][0]))
 
 
 def category_flag_spend(lines: DataFrame) -> DataFrame:
@@ -392,7 +434,7 @@ def category_flag_spend(lines: DataFrame) -> DataFrame:
 
 
 def category_flag_spend_job(spark, tables_dir):
-    return category_flag_spend(kept_lines(_staged(spark, tables_dir)))
+    return category_flag_spend(kept_lines(_staged(spark, tables_dir), columns=READS["category_flag_spend"][0]))
 
 
 def spend_cube(lines: DataFrame) -> DataFrame:
@@ -410,7 +452,7 @@ def spend_cube(lines: DataFrame) -> DataFrame:
 
 
 def spend_cube_job(spark, tables_dir):
-    return spend_cube(kept_lines(_staged(spark, tables_dir)))
+    return spend_cube(kept_lines(_staged(spark, tables_dir), columns=READS["spend_cube"][0]))
 
 
 def buyer_off_contract(lines: DataFrame) -> DataFrame:
@@ -420,7 +462,7 @@ def buyer_off_contract(lines: DataFrame) -> DataFrame:
 
 
 def buyer_off_contract_job(spark, tables_dir):
-    return buyer_off_contract(kept_lines(_staged(spark, tables_dir)))
+    return buyer_off_contract(kept_lines(_staged(spark, tables_dir), columns=READS["buyer_off_contract"][0]))
 
 
 def dept_top_suppliers(lines: DataFrame, top: int = 5) -> DataFrame:
@@ -436,7 +478,7 @@ def dept_top_suppliers(lines: DataFrame, top: int = 5) -> DataFrame:
 
 
 def dept_top_suppliers_job(spark, tables_dir):
-    return dept_top_suppliers(kept_lines(_staged(spark, tables_dir)))
+    return dept_top_suppliers(kept_lines(_staged(spark, tables_dir), columns=READS["dept_top_suppliers"][0]))
 
 
 def spend_by_contract_currency(lines: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -451,7 +493,7 @@ def spend_by_contract_currency(lines: DataFrame, contracts: DataFrame) -> DataFr
 
 def spend_by_contract_currency_job(spark, tables_dir):
     s = _staged(spark, tables_dir)
-    return spend_by_contract_currency(kept_lines(s), cleanse_contracts(s.contracts))
+    return spend_by_contract_currency(kept_lines(s, columns=READS["spend_by_contract_currency"][0]), cleanse_contracts(s.contracts))
 
 
 def supplier_abc_class(lines: DataFrame, a_limit: int = 80, b_limit: int = 95) -> DataFrame:
@@ -477,7 +519,7 @@ def supplier_abc_class(lines: DataFrame, a_limit: int = 80, b_limit: int = 95) -
 
 
 def supplier_abc_class_job(spark, tables_dir):
-    return supplier_abc_class(kept_lines(_staged(spark, tables_dir)))
+    return supplier_abc_class(kept_lines(_staged(spark, tables_dir), columns=READS["supplier_abc_class"][0]))
 
 
 def item_price_stats(lines: DataFrame) -> DataFrame:
@@ -502,7 +544,7 @@ def item_price_stats(lines: DataFrame) -> DataFrame:
 
 
 def item_price_stats_job(spark, tables_dir):
-    return item_price_stats(kept_lines(_staged(spark, tables_dir)))
+    return item_price_stats(kept_lines(_staged(spark, tables_dir), columns=READS["item_price_stats"][0]))
 
 
 def price_outliers(lines: DataFrame, factor: int = 3) -> DataFrame:
@@ -523,7 +565,7 @@ def price_outliers(lines: DataFrame, factor: int = 3) -> DataFrame:
 
 
 def price_outliers_job(spark, tables_dir):
-    return price_outliers(kept_lines(_staged(spark, tables_dir)))
+    return price_outliers(kept_lines(_staged(spark, tables_dir), columns=READS["price_outliers"][0]))
 
 
 def blocked_supplier_spend(lines: DataFrame, suppliers: DataFrame, blocked: str = BLOCKED_SUPPLIER_STATUS) -> DataFrame:
@@ -538,7 +580,7 @@ def blocked_supplier_spend(lines: DataFrame, suppliers: DataFrame, blocked: str
 
 def blocked_supplier_spend_job(spark, tables_dir):
     s = _staged(spark, tables_dir)
-    return blocked_supplier_spend(kept_lines(s), cleanse_suppliers(s.suppliers))
+    return blocked_supplier_spend(kept_lines(s, columns=READS["blocked_supplier_spend"][0]), cleanse_suppliers(s.suppliers))
 
 
 def contract_expiry_watch(lines: DataFrame, contracts: DataFrame, as_of: dt.date = AS_OF, horizon_days: int = 30, recent_days: int = 90) -> DataFrame:
@@ -565,7 +607,7 @@ def contract_expiry_watch(lines: DataFrame, contracts: DataFrame, as_of: dt.date
 
 def contract_expiry_watch_job(spark, tables_dir):
     s = _staged(spark, tables_dir)
-    return contract_expiry_watch(kept_lines(s), cleanse_contracts(s.contracts))
+    return contract_expiry_watch(kept_lines(s, columns=READS["contract_expiry_watch"][0]), cleanse_contracts(s.contracts))
 
 
 def contract_utilization(lines: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -593,7 +635,7 @@ def contract_utilization(lines: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def contract_utilization_job(spark, tables_dir):
     s = _staged(spark, tables_dir)
-    return contract_utilization(kept_lines(s), cleanse_contracts(s.contracts))
+    return contract_utilization(kept_lines(s, columns=READS["contract_utilization"][0]), cleanse_contracts(s.contracts))
 
 
 # Quality
@@ -619,7 +661,7 @@ def reject_reason_pareto(receipts: DataFrame) -> DataFrame:
 
 
 def reject_reason_pareto_job(spark, tables_dir):
-    return reject_reason_pareto(cleanse_receipts(_staged(spark, tables_dir).receipts_qc))
+    return reject_reason_pareto(cleanse_receipts(_staged(spark, tables_dir).receipts_qc, columns=READS["reject_reason_pareto"][1]))
 
 
 def quality_trend_monthly(lines: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -644,7 +686,7 @@ def quality_trend_monthly(lines: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def quality_trend_monthly_job(spark, tables_dir):
-    lines, receipts, _ = _lines_receipts(spark, tables_dir)
+    lines, receipts, _ = _lines_receipts(spark, tables_dir, "quality_trend_monthly")
     return quality_trend_monthly(lines, receipts)
 
 
@@ -657,7 +699,7 @@ def warehouse_weekly_receipts(receipts: DataFrame) -> DataFrame:
 
 
 def warehouse_weekly_receipts_job(spark, tables_dir):
-    return warehouse_weekly_receipts(cleanse_receipts(_staged(spark, tables_dir).receipts_qc))
+    return warehouse_weekly_receipts(cleanse_receipts(_staged(spark, tables_dir).receipts_qc, columns=READS["warehouse_weekly_receipts"][1]))
 
 
 # Reference SQL (DuckDB) over the staged tables.
@@ -679,8 +721,8 @@ _OFF = "sum(CASE WHEN contract_flag = 'no_contract' THEN amount ELSE 0 END)"
 _NOT_CANCELLED = f"(po_status IS NULL OR po_status <> '{CANCELLED_LINE_STATUS}')"
 
 
-def _rl(body: str, *more: str) -> str:
-    return with_cleansed(body, _RF, _RL, *more)
+def _rl(body: str, *more: str, **columns: str | None) -> str:
+    return with_cleansed(body, _RF, _RL, *more, **columns)
 
 
 SUPPLIER_SCORECARD_SQL = with_cleansed(
@@ -700,6 +742,7 @@ SUPPLIER_SCORECARD_SQL = with_cleansed(
     "LEFT JOIN kept_suppliers AS s ON s.supplier_id = l.supplier_id WHERE l.supplier_id IS NOT NULL "
     "GROUP BY l.supplier_id, s.supplier_name",
     _RF,
+    **_reads("supplier_scorecard"),
 )
 
 OTIF_BY_SUPPLIER_SQL = with_cleansed(
@@ -711,12 +754,14 @@ OTIF_BY_SUPPLIER_SQL = with_cleansed(
     f"AND {_NOT_CANCELLED} AND promised_delivery_date IS NOT NULL AND promised_delivery_date <= {_D})",
     "ot AS (SELECT d.po_line_id, sum(r.qty_received) AS q FROM due AS d JOIN kept_receipts AS r ON r.po_line_id = d.po_line_id "
     "WHERE r.receipt_date <= d.promised_delivery_date GROUP BY d.po_line_id)",
+    **_reads("otif_by_supplier"),
 )
 
 MONTHLY_SUPPLIER_DELAY_SQL = _rl(
     "SELECT supplier_id, strftime(po_date, '%Y-%m') AS month, count(*) AS lines_total, "
     f"CAST({_DELAYED} AS BIGINT) AS lines_delayed, " + sql_percent(_DELAYED, "count(*)") + " AS delayed_share_pct, "
-    "max(delay_days) AS max_delay_days FROM rl GROUP BY supplier_id, strftime(po_date, '%Y-%m')"
+    "max(delay_days) AS max_delay_days FROM rl GROUP BY supplier_id, strftime(po_date, '%Y-%m')",
+    **_reads("monthly_supplier_delay"),
 )
 
 TOP_LATE_SUPPLIERS_SQL = _rl(
@@ -725,12 +770,14 @@ TOP_LATE_SUPPLIERS_SQL = _rl(
     f"agg AS (SELECT supplier_id, count(*) AS lines_total, CAST({_DELAYED} AS BIGINT) AS lines_delayed, "
     + sql_percent(_DELAYED, "count(*)")
     + " AS delayed_share_pct FROM rl WHERE supplier_id IS NOT NULL GROUP BY supplier_id HAVING count(*) >= 20)",
+    **_reads("top_late_suppliers"),
 )
 
 DELAY_HISTOGRAM_SQL = _rl(
     "SELECT bucket, count(*) AS lines, " + sql_percent("count(*)", "sum(count(*)) OVER ()") + " AS share_pct FROM ("
     "SELECT CASE WHEN delay_days <= 0 THEN '0' WHEN delay_days <= 3 THEN '1-3' WHEN delay_days <= 7 THEN '4-7' "
-    "WHEN delay_days <= 14 THEN '8-14' WHEN delay_days <= 30 THEN '15-30' ELSE '31+' END AS bucket FROM rl) GROUP BY bucket"
+    "WHEN delay_days <= 14 THEN '8-14' WHEN delay_days <= 30 THEN '15-30' ELSE '31+' END AS bucket FROM rl) GROUP BY bucket",
+    **_reads("delay_histogram"),
 )
 
 EXACT_DELAY_PERCENTILES_SQL = _rl(
@@ -739,6 +786,7 @@ EXACT_DELAY_PERCENTILES_SQL = _rl(
     "CAST(max(CASE WHEN rn = (9 * n + 9) // 10 THEN delay_days END) AS INTEGER) AS delay_p90 FROM ranked GROUP BY supplier_id",
     "ranked AS (SELECT supplier_id, delay_days, row_number() OVER (PARTITION BY supplier_id ORDER BY delay_days) AS rn, "
     "count(*) OVER (PARTITION BY supplier_id) AS n FROM rl)",
+    **_reads("exact_delay_percentiles"),
 )
 
 LEAD_TIME_VS_AGREED_SQL = _rl(
@@ -748,7 +796,8 @@ LEAD_TIME_VS_AGREED_SQL = _rl(
     + sql_round_ratio("sum(c.agreed_lead_time_days)", "count(*)")
     + " AS avg_agreed_days, CAST(sum(CASE WHEN date_diff('day', rl.po_date, rl.last_receipt_date) > c.agreed_lead_time_days "
     "THEN 1 ELSE 0 END) AS BIGINT) AS lines_over_agreed FROM rl JOIN kept_contracts AS c ON c.contract_id = rl.contract_id "
-    "WHERE c.agreed_lead_time_days IS NOT NULL GROUP BY rl.supplier_id"
+    "WHERE c.agreed_lead_time_days IS NOT NULL GROUP BY rl.supplier_id",
+    **_reads("lead_time_vs_agreed"),
 )
 
 OPEN_OVERDUE_LINES_SQL = with_cleansed(
@@ -757,6 +806,7 @@ OPEN_OVERDUE_LINES_SQL = with_cleansed(
     f"LEFT JOIN rf ON rf.po_line_id = l.po_line_id WHERE {_NOT_CANCELLED.replace('po_status', 'l.po_status')} "
     f"AND l.promised_delivery_date < {_D} AND coalesce(rf.qr, 0) < l.qty_ordered",
     _RF,
+    **_reads("open_overdue_lines"),
 )
 
 DELIVERY_BALANCE_SQL = with_cleansed(
@@ -764,54 +814,63 @@ DELIVERY_BALANCE_SQL = with_cleansed(
     "CASE WHEN rf.qr < l.qty_ordered THEN 'short' WHEN rf.qr = l.qty_ordered THEN 'full' WHEN rf.qr > l.qty_ordered THEN 'over' END "
     "AS balance FROM kept_lines AS l JOIN rf ON rf.po_line_id = l.po_line_id",
     _RF,
+    **_reads("delivery_balance"),
 )
 
 SPLIT_DELIVERIES_SQL = _rl(
     "SELECT supplier_id, count(*) AS received_lines, CAST(sum(CASE WHEN receipts >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS split_lines, "
     + sql_percent("sum(CASE WHEN receipts >= 2 THEN 1 ELSE 0 END)", "count(*)")
-    + " AS split_share_pct FROM rl GROUP BY supplier_id"
+    + " AS split_share_pct FROM rl GROUP BY supplier_id",
+    **_reads("split_deliveries"),
 )
 
 RECEIPT_GAPS_SQL = with_cleansed(
     "SELECT receipt_id, po_line_id, CAST(row_number() OVER w AS INTEGER) AS receipt_seq, "
     "CAST(date_diff('day', lag(receipt_date) OVER w, receipt_date) AS INTEGER) AS days_since_previous "
-    "FROM kept_receipts WHERE po_line_id IS NOT NULL WINDOW w AS (PARTITION BY po_line_id ORDER BY receipt_date, receipt_id)"
+    "FROM kept_receipts WHERE po_line_id IS NOT NULL WINDOW w AS (PARTITION BY po_line_id ORDER BY receipt_date, receipt_id)",
+    **_reads("receipt_gaps"),
 )
 
 MONTHLY_CONTRACT_SHARE_SQL = with_cleansed(
     "SELECT strftime(po_date, '%Y-%m') AS month, contract_flag, sum(amount) AS amount_total, "
     + sql_percent("sum(amount)", "sum(sum(amount)) OVER (PARTITION BY strftime(po_date, '%Y-%m'))", num_scale=2, den_scale=2)
-    + " AS share_pct FROM kept_lines GROUP BY strftime(po_date, '%Y-%m'), contract_flag"
+    + " AS share_pct FROM kept_lines GROUP BY strftime(po_date, '%Y-%m'), contract_flag",
+    **_reads("monthly_contract_share"),
 )
 
 CATEGORY_FLAG_SPEND_SQL = with_cleansed(
     "SELECT category, sum(CASE WHEN contract_flag = 'in_contract' THEN amount ELSE 0 END) AS amount_in_contract, "
     "sum(CASE WHEN contract_flag = 'expired' THEN amount ELSE 0 END) AS amount_expired, "
     "sum(CASE WHEN contract_flag = 'no_contract' THEN amount ELSE 0 END) AS amount_no_contract, "
-    "sum(amount) AS amount_total FROM kept_lines GROUP BY category"
+    "sum(amount) AS amount_total FROM kept_lines GROUP BY category",
+    **_reads("category_flag_spend"),
 )
 
 SPEND_CUBE_SQL = with_cleansed(
     "SELECT dept_id, category, contract_flag, CAST(grouping(dept_id, category, contract_flag) AS INTEGER) AS grouping_id, "
-    "count(*) AS lines, sum(amount) AS amount_total FROM kept_lines GROUP BY CUBE (dept_id, category, contract_flag)"
+    "count(*) AS lines, sum(amount) AS amount_total FROM kept_lines GROUP BY CUBE (dept_id, category, contract_flag)",
+    **_reads("spend_cube"),
 )
 
 BUYER_OFF_CONTRACT_SQL = with_cleansed(
     f"SELECT buyer, {_OFF} AS amount_no_contract, sum(amount) AS amount_total, "
     + sql_percent(_OFF, "sum(amount)", num_scale=2, den_scale=2)
-    + f" AS no_contract_share_pct FROM kept_lines GROUP BY buyer HAVING {_OFF} > 0"
+    + f" AS no_contract_share_pct FROM kept_lines GROUP BY buyer HAVING {_OFF} > 0",
+    **_reads("buyer_off_contract"),
 )
 
 DEPT_TOP_SUPPLIERS_SQL = with_cleansed(
     "SELECT * FROM (SELECT dept_id, supplier_id, amount_total, "
     "CAST(rank() OVER (PARTITION BY dept_id ORDER BY amount_total DESC) AS INTEGER) AS spend_rank FROM ("
     "SELECT dept_id, supplier_id, sum(amount) AS amount_total FROM kept_lines WHERE dept_id IS NOT NULL AND supplier_id IS NOT NULL "
-    "GROUP BY dept_id, supplier_id)) WHERE spend_rank <= 5"
+    "GROUP BY dept_id, supplier_id)) WHERE spend_rank <= 5",
+    **_reads("dept_top_suppliers"),
 )
 
 SPEND_BY_CONTRACT_CURRENCY_SQL = with_cleansed(
     "SELECT c.currency, count(*) AS lines, sum(l.amount) AS amount_total FROM kept_lines AS l "
-    "LEFT JOIN kept_contracts AS c ON c.contract_id = l.contract_id GROUP BY c.currency"
+    "LEFT JOIN kept_contracts AS c ON c.contract_id = l.contract_id GROUP BY c.currency",
+    **_reads("spend_by_contract_currency"),
 )
 
 SUPPLIER_ABC_CLASS_SQL = with_cleansed(
@@ -822,14 +881,16 @@ SUPPLIER_ABC_CLASS_SQL = with_cleansed(
     "SELECT supplier_id, amount_total, row_number() OVER (ORDER BY amount_total DESC, supplier_id) AS spend_rank, "
     "sum(amount_total) OVER (ORDER BY amount_total DESC, supplier_id ROWS UNBOUNDED PRECEDING) AS cum, "
     "sum(amount_total) OVER () AS total FROM (SELECT supplier_id, sum(amount) AS amount_total FROM kept_lines "
-    "WHERE supplier_id IS NOT NULL GROUP BY supplier_id))"
+    "WHERE supplier_id IS NOT NULL GROUP BY supplier_id))",
+    **_reads("supplier_abc_class"),
 )
 
 ITEM_PRICE_STATS_SQL = with_cleansed(
     "SELECT item_id, supplier_id, count(*) AS lines, CAST(sum(qty_ordered) AS BIGINT) AS qty_total, "
     "min(unit_price) AS min_unit_price, max(unit_price) AS max_unit_price, "
     + sql_round_ratio("sum(unit_price)", "count(*)", num_scale=2)
-    + " AS avg_unit_price FROM kept_lines GROUP BY item_id, supplier_id"
+    + " AS avg_unit_price FROM kept_lines GROUP BY item_id, supplier_id",
+    **_reads("item_price_stats"),
 )
 
 PRICE_OUTLIERS_SQL = with_cleansed(
@@ -839,11 +900,13 @@ PRICE_OUTLIERS_SQL = with_cleansed(
     "ranked AS (SELECT item_id, unit_price, row_number() OVER (PARTITION BY item_id ORDER BY unit_price) AS rn, "
     "count(*) OVER (PARTITION BY item_id) AS n FROM kept_lines WHERE item_id IS NOT NULL)",
     "med AS (SELECT item_id, max(CASE WHEN rn = (n + 1) // 2 THEN unit_price END) AS median_price FROM ranked GROUP BY item_id)",
+    **_reads("price_outliers"),
 )
 
 BLOCKED_SUPPLIER_SPEND_SQL = with_cleansed(
     "SELECT supplier_id, count(*) AS lines, sum(amount) AS amount_total, max(po_date) AS last_po_date FROM kept_lines "
-    f"WHERE supplier_id IN (SELECT supplier_id FROM kept_suppliers WHERE status = '{BLOCKED_SUPPLIER_STATUS}') GROUP BY supplier_id"
+    f"WHERE supplier_id IN (SELECT supplier_id FROM kept_suppliers WHERE status = '{BLOCKED_SUPPLIER_STATUS}') GROUP BY supplier_id",
+    **_reads("blocked_supplier_spend"),
 )
 
 CONTRACT_EXPIRY_WATCH_SQL = with_cleansed(
@@ -851,14 +914,16 @@ CONTRACT_EXPIRY_WATCH_SQL = with_cleansed(
     "CAST(coalesce((SELECT sum(l.amount) FROM kept_lines AS l WHERE l.contract_id = c.contract_id "
     f"AND l.po_date BETWEEN DATE '{(AS_OF - dt.timedelta(days=89)).isoformat()}' AND {_D}), 0) AS DECIMAL(28,2)) AS amount_last_90d "
     f"FROM kept_contracts AS c WHERE c.status = '{ACTIVE_CONTRACT_STATUS}' "
-    f"AND c.end_date BETWEEN {_D} AND DATE '{(AS_OF + dt.timedelta(days=30)).isoformat()}'"
+    f"AND c.end_date BETWEEN {_D} AND DATE '{(AS_OF + dt.timedelta(days=30)).isoformat()}'",
+    **_reads("contract_expiry_watch"),
 )
 
 CONTRACT_UTILIZATION_SQL = with_cleansed(
     "SELECT c.contract_id, count(*) AS lines, CAST(sum(l.amount) AS DECIMAL(28,2)) AS amount_total, "
     "min(l.po_date) AS first_po_date, max(l.po_date) AS last_po_date, "
     "CAST(sum(CASE WHEN l.po_date < c.start_date OR l.po_date > c.end_date THEN l.amount ELSE 0 END) AS DECIMAL(28,2)) "
-    "AS amount_outside FROM kept_lines AS l JOIN kept_contracts AS c ON c.contract_id = l.contract_id GROUP BY c.contract_id"
+    "AS amount_outside FROM kept_lines AS l JOIN kept_contracts AS c ON c.contract_id = l.contract_id GROUP BY c.contract_id",
+    **_reads("contract_utilization"),
 )
 
 REJECT_REASON_PARETO_SQL = with_cleansed(
@@ -867,7 +932,8 @@ REJECT_REASON_PARETO_SQL = with_cleansed(
     + " AS cumulative_share_pct FROM (SELECT reason, q, row_number() OVER (ORDER BY q DESC, reason) AS rk, "
     "sum(q) OVER (ORDER BY q DESC, reason ROWS UNBOUNDED PRECEDING) AS cum, sum(q) OVER () AS total FROM ("
     "SELECT COALESCE(reject_reason, 'НЕ УКАЗАНО') AS reason, CAST(sum(qty_rejected) AS BIGINT) AS q FROM kept_receipts "
-    "WHERE qty_rejected > 0 GROUP BY COALESCE(reject_reason, 'НЕ УКАЗАНО')))"
+    "WHERE qty_rejected > 0 GROUP BY COALESCE(reject_reason, 'НЕ УКАЗАНО')))",
+    **_reads("reject_reason_pareto"),
 )
 
 QUALITY_TREND_MONTHLY_SQL = with_cleansed(
@@ -875,12 +941,14 @@ QUALITY_TREND_MONTHLY_SQL = with_cleansed(
     "CAST(sum(r.qty_rejected) AS BIGINT) AS qty_rejected_total, "
     + sql_percent("sum(r.qty_rejected)", "sum(r.qty_received)")
     + " AS reject_share_pct FROM kept_receipts AS r JOIN kept_lines AS l ON l.po_line_id = r.po_line_id "
-    "GROUP BY l.category, strftime(r.receipt_date, '%Y-%m')"
+    "GROUP BY l.category, strftime(r.receipt_date, '%Y-%m')",
+    **_reads("quality_trend_monthly"),
 )
 
 WAREHOUSE_WEEKLY_RECEIPTS_SQL = with_cleansed(
     "SELECT warehouse, CAST(date_trunc('week', receipt_date) AS DATE) AS week_start, count(*) AS receipts, "
-    "CAST(sum(qty_received) AS BIGINT) AS qty_received_total FROM kept_receipts GROUP BY warehouse, date_trunc('week', receipt_date)"
+    "CAST(sum(qty_received) AS BIGINT) AS qty_received_total FROM kept_receipts GROUP BY warehouse, date_trunc('week', receipt_date)",
+    **_reads("warehouse_weekly_receipts"),
 )
 
 
@@ -899,7 +967,7 @@ def receipts_before_order(lines: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def receipts_before_order_job(spark, tables_dir):
-    lines, receipts, _ = _lines_receipts(spark, tables_dir)
+    lines, receipts, _ = _lines_receipts(spark, tables_dir, "receipts_before_order")
     return receipts_before_order(lines, receipts)
 
 
@@ -926,13 +994,14 @@ def supplier_price_drift(lines: DataFrame) -> DataFrame:
 
 
 def supplier_price_drift_job(spark, tables_dir):
-    return supplier_price_drift(kept_lines(_staged(spark, tables_dir)))
+    return supplier_price_drift(kept_lines(_staged(spark, tables_dir), columns=READS["supplier_price_drift"][0]))
 
 
 RECEIPTS_BEFORE_ORDER_SQL = with_cleansed(
     "SELECT r.receipt_id, r.po_line_id, l.supplier_id, l.po_date, r.receipt_date, "
     "CAST(date_diff('day', r.receipt_date, l.po_date) AS INTEGER) AS days_early FROM kept_receipts AS r "
-    "JOIN kept_lines AS l ON l.po_line_id = r.po_line_id WHERE r.receipt_date <= l.po_date"
+    "JOIN kept_lines AS l ON l.po_line_id = r.po_line_id WHERE r.receipt_date <= l.po_date",
+    **_reads("receipts_before_order"),
 )
 
 _AVG_PRICE = sql_round_ratio("sum(unit_price)", "count(*)", num_scale=2)
@@ -941,7 +1010,8 @@ SUPPLIER_PRICE_DRIFT_SQL = with_cleansed(
     + sql_percent("avg_unit_price - prev", "prev", num_scale=2, den_scale=2)
     + " AS change_pct FROM (SELECT *, lag(avg_unit_price) OVER (PARTITION BY item_id, supplier_id ORDER BY month) AS prev FROM ("
     f"SELECT item_id, supplier_id, strftime(po_date, '%Y-%m') AS month, count(*) AS lines, {_AVG_PRICE} AS avg_unit_price "
-    "FROM kept_lines WHERE item_id IS NOT NULL AND supplier_id IS NOT NULL GROUP BY item_id, supplier_id, strftime(po_date, '%Y-%m')))"
+    "FROM kept_lines WHERE item_id IS NOT NULL AND supplier_id IS NOT NULL GROUP BY item_id, supplier_id, strftime(po_date, '%Y-%m')))",
+    **_reads("supplier_price_drift"),
 )
 
 
@@ -959,7 +1029,7 @@ def receipt_reason_by_warehouse(receipts: DataFrame) -> DataFrame:
 
 
 def receipt_reason_by_warehouse_job(spark, tables_dir):
-    return receipt_reason_by_warehouse(cleanse_receipts(_staged(spark, tables_dir).receipts_qc))
+    return receipt_reason_by_warehouse(cleanse_receipts(_staged(spark, tables_dir).receipts_qc, columns=READS["receipt_reason_by_warehouse"][1]))
 
 
 def buyer_lead_time(lines: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -994,7 +1064,7 @@ def buyer_lead_time(lines: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def buyer_lead_time_job(spark, tables_dir):
     s = _staged(spark, tables_dir)
-    return buyer_lead_time(kept_lines(s), cleanse_contracts(s.contracts))
+    return buyer_lead_time(kept_lines(s, columns=READS["buyer_lead_time"][0]), cleanse_contracts(s.contracts))
 
 
 def supplier_concentration(lines: DataFrame) -> DataFrame:
@@ -1026,7 +1096,7 @@ def supplier_concentration(lines: DataFrame) -> DataFrame:
 
 
 def supplier_concentration_job(spark, tables_dir):
-    return supplier_concentration(kept_lines(_staged(spark, tables_dir)))
+    return supplier_concentration(kept_lines(_staged(spark, tables_dir), columns=READS["supplier_concentration"][0]))
 
 
 RECEIPT_REASON_BY_WAREHOUSE_SQL = with_cleansed(
@@ -1034,7 +1104,8 @@ RECEIPT_REASON_BY_WAREHOUSE_SQL = with_cleansed(
     + sql_percent("qty_rejected_total", "sum(qty_rejected_total) OVER (PARTITION BY warehouse)")
     + " AS share_pct FROM (SELECT warehouse, COALESCE(reject_reason, 'НЕ УКАЗАНО') AS reason, count(*) AS receipts, "
     "CAST(sum(qty_rejected) AS BIGINT) AS qty_rejected_total FROM kept_receipts WHERE qty_rejected > 0 "
-    "GROUP BY warehouse, COALESCE(reject_reason, 'НЕ УКАЗАНО'))"
+    "GROUP BY warehouse, COALESCE(reject_reason, 'НЕ УКАЗАНО'))",
+    **_reads("receipt_reason_by_warehouse"),
 )
 
 _LEAD = "date_diff('day', l.po_date, l.promised_delivery_date)"
@@ -1047,7 +1118,8 @@ BUYER_LEAD_TIME_SQL = with_cleansed(
     + f" AS avg_agreed_lead_days, CAST({_OVER} AS BIGINT) AS lines_over_agreed, "
     + sql_percent(_OVER, "count(*)")
     + " AS over_agreed_share_pct FROM kept_lines AS l JOIN kept_contracts AS c ON c.contract_id = l.contract_id "
-    "WHERE l.promised_delivery_date IS NOT NULL AND c.agreed_lead_time_days IS NOT NULL GROUP BY l.buyer, l.category"
+    "WHERE l.promised_delivery_date IS NOT NULL AND c.agreed_lead_time_days IS NOT NULL GROUP BY l.buyer, l.category",
+    **_reads("buyer_lead_time"),
 )
 
 SUPPLIER_CONCENTRATION_SQL = with_cleansed(
@@ -1055,7 +1127,8 @@ SUPPLIER_CONCENTRATION_SQL = with_cleansed(
     + sql_percent("max(spend)", "max(total)", num_scale=2, den_scale=2)
     + " AS top_supplier_share_pct, round(sum((CAST(spend AS DOUBLE) * 100.0 / CAST(total AS DOUBLE)) ^ 2), 2) AS hhi FROM ("
     "SELECT category, spend, sum(spend) OVER (PARTITION BY category) AS total FROM (SELECT category, supplier_id, sum(amount) AS spend "
-    "FROM kept_lines WHERE supplier_id IS NOT NULL AND amount > 0 GROUP BY category, supplier_id)) GROUP BY category"
+    "FROM kept_lines WHERE supplier_id IS NOT NULL AND amount > 0 GROUP BY category, supplier_id)) GROUP BY category",
+    **_reads("supplier_concentration"),
 )
 
 
@@ -1094,7 +1167,7 @@ def supplier_scorecard_monthly(lines: DataFrame, receipts: DataFrame) -> DataFra
 
 
 def supplier_scorecard_monthly_job(spark, tables_dir):
-    lines, receipts, _ = _lines_receipts(spark, tables_dir)
+    lines, receipts, _ = _lines_receipts(spark, tables_dir, "supplier_scorecard_monthly")
     return supplier_scorecard_monthly(lines, receipts)
 
 
@@ -1109,6 +1182,7 @@ SUPPLIER_SCORECARD_MONTHLY_SQL = with_cleansed(
     + " AS reject_share_pct FROM kept_lines AS l LEFT JOIN rf ON rf.po_line_id = l.po_line_id "
     "WHERE l.supplier_id IS NOT NULL GROUP BY l.supplier_id, strftime(l.po_date, '%Y-%m')",
     _RF,
+    **_reads("supplier_scorecard_monthly"),
 )
 
 
@@ -1149,7 +1223,7 @@ def contract_renewal_gap(lines: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def contract_renewal_gap_job(spark, tables_dir):
     s = _staged(spark, tables_dir)
-    return contract_renewal_gap(kept_lines(s), cleanse_contracts(s.contracts))
+    return contract_renewal_gap(kept_lines(s, columns=READS["contract_renewal_gap"][0]), cleanse_contracts(s.contracts))
 
 
 CONTRACT_RENEWAL_GAP_SQL = with_cleansed(
@@ -1160,6 +1234,7 @@ CONTRACT_RENEWAL_GAP_SQL = with_cleansed(
     "SELECT supplier_id, start_date, max(end_date) OVER (PARTITION BY supplier_id ORDER BY start_date, end_date "
     "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered FROM kept_contracts WHERE supplier_id IS NOT NULL "
     "AND start_date IS NOT NULL AND end_date IS NOT NULL) WHERE covered IS NOT NULL AND covered + 1 <= start_date - 1)",
+    **_reads("contract_renewal_gap"),
 )
 
 
@@ -1196,7 +1271,7 @@ def contract_category_mismatch(lines: DataFrame, contracts: DataFrame) -> DataFr
 
 def contract_category_mismatch_job(spark, tables_dir):
     s = _staged(spark, tables_dir)
-    return contract_category_mismatch(kept_lines(s), cleanse_contracts(s.contracts))
+    return contract_category_mismatch(kept_lines(s, columns=READS["contract_category_mismatch"][0]), cleanse_contracts(s.contracts))
 
 
 CONTRACT_CATEGORY_MISMATCH_SQL = with_cleansed(
@@ -1207,4 +1282,5 @@ CONTRACT_CATEGORY_MISMATCH_SQL = with_cleansed(
     "FROM kept_lines AS l JOIN kept_contracts AS c ON c.contract_id = l.contract_id WHERE c.category IS NOT NULL "
     "GROUP BY l.contract_id, c.supplier_id, c.category, l.category) "
     "WHERE line_category IS NOT NULL AND line_category <> contract_category",
+    **_reads("contract_category_mismatch"),
 )

@@ -52,3 +52,10 @@ def test_marts_over_stored_tables_prune_columns(spark, tiny_dir, scratch):
     scans = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
     assert scans and all("item_name" not in line for line in scans)
     assert any("contract_flag" in line and "amount" in line for line in scans)
+
+
+@pytest.mark.parametrize("job", [marts.no_contract_depts_job, reports.exact_delay_percentiles_job, reports.monthly_contract_share_job], ids=lambda j: j.__name__)
+def test_reports_scan_only_the_columns_they_need(spark, tiny_dir, monkeypatch, job):
+    monkeypatch.setattr(marts, "store_mart", lambda spark, name, mart: mart)
+    scans = [line for line in _plan(job(spark, tiny_dir)).splitlines() if line.startswith("ReadSchema:") and "po_line_id" in line]
+    assert scans and all("item_name" not in line and "warehouse" not in line for line in scans)
