@@ -49,6 +49,8 @@ PART_NAMES = frozenset(
     replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget alert contentinfo complementary
     """.split()
 )
+#: Words that may stand beside these in one class without changing what it names.
+PLAIN_NAMES = frozenset("area bar block bottom box container content group inner left links list main outer page panel post right row section site top user wrap wrapper".split())
 TAG = re.compile(r"""<(?:!--(?:.*?-->|.*)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*>?))""", re.S)
 #: Why an element is outside the article: by its class or id alone, which may also name a mere wrapper, or for sure.
 BY_NAME, FOR_SURE = 1, 2
@@ -64,6 +66,7 @@ DRAWING_PART = re.compile(
     re.I | re.S | re.X,
 )
 WORD = re.compile(r"[^\W\d_]+")
+SENTENCE_END = re.compile(r"[.!?…](?=\s|$)|[。！？।]")
 
 
 @dataclass
@@ -84,12 +87,19 @@ def words_of(value: str) -> set[str]:
     return set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower()))
 
 
+def names_part(value: str) -> bool:
+    """Whether one of the names in a class, id or role means a part outside the
+    article.  "site-footer" does; "has-sidebar" or "builder-widget-text" say
+    something else about the element."""
+    return any((words := words_of(name) - {""}) & PART_NAMES and words <= PART_NAMES | PLAIN_NAMES for name in value.split())
+
+
 def names_other_part(attributes: str) -> int:
     """``FOR_SURE`` if hidden or if the role names a part outside the article,
     ``BY_NAME`` if only class or id do, else 0."""
     if "=" not in attributes:
         return 0
-    named = {kind.lower() for kind, *value in NAMED.findall(attributes) if words_of("".join(value)) & PART_NAMES}
+    named = {kind.lower() for kind, *value in NAMED.findall(attributes) if names_part("".join(value))}
     return FOR_SURE if "role" in named or HIDDEN.search(attributes) else BY_NAME if named else 0
 
 
@@ -129,6 +139,22 @@ def has_end(name: str, page: str, at: int) -> bool:
     return bool(found and found[1])
 
 
+FORM = re.compile(r"<(/?)form(?=[\s/>])", re.I)
+
+
+def forms_around_page(page: str, share: float = 0.6) -> set[int]:
+    """Where forms start that hold most of the page, as some frameworks write it."""
+    found, start = set(), None
+    for tag in FORM.finditer(page):
+        if not tag[1]:
+            start = tag.start() if start is None else start
+        elif start is not None:
+            if tag.start() - start > share * len(page):
+                found.add(start)
+            start = None
+    return found
+
+
 def blocks_of(page: str) -> list[Block]:
     """The non-empty blocks of a page in order."""
     blocks: list[Block] = []
@@ -138,6 +164,7 @@ def blocks_of(page: str) -> list[Block]:
     #: Where in the stack the open elements of each name are.
     places: defaultdict[str, list[int]] = defaultdict(list)
     current, number, links, at = None, 0, 0, 0
+    page_forms = forms_around_page(page)
 
     def border(heading: bool = False) -> None:
         nonlocal current
@@ -160,6 +187,8 @@ def blocks_of(page: str) -> list[Block]:
         if tag[2] is None:
             continue
         name = tag[2].lower()
+        if tag.start() in page_forms:
+            name = "div"
         if tag[1]:
             if name == "a":
                 links = 0
@@ -184,7 +213,7 @@ def blocks_of(page: str) -> list[Block]:
             at = end if (end := page.find("<", at)) >= 0 else len(page)
             continue
         if name == "a" and stack[-1][4] is None:
-            links = 1
+            links = int("href" in tag[3].lower() and has_end(name, page, at))
         if name == "br":
             current.parts.append(" ")
         if name in VOID:
@@ -212,7 +241,7 @@ def blocks_of(page: str) -> list[Block]:
 
 def decide(block: Block, least_chars: int = 70, stop_share: float = 0.2, link_share: float = 0.3) -> bool | None:
     """True for main text, False for anything else, None if the block is too
-    short or too odd to tell."""
+    short or too odd to tell.  With a ``stop_share`` of 0 its sentences tell."""
     if block.outside:
         return False
     chars = len(block.text.replace(" ", ""))
@@ -220,7 +249,7 @@ def decide(block: Block, least_chars: int = 70, stop_share: float = 0.2, link_sh
         return False
     words = WORD.findall(block.text.lower())
     stops = sum(w in STOP_WORDS for w in words)
-    if len(block.text) >= least_chars and words and stops >= stop_share * len(words):
+    if len(block.text) >= least_chars and words and stops >= stop_share * len(words) and (stop_share or SENTENCE_END.search(block.text)):
         return True
     return None
 
@@ -231,6 +260,9 @@ def main_text(page: str | None) -> str:
         return ""
     blocks = blocks_of(page)
     first = [decide(b) for b in blocks]
+    if True not in first:
+        # Perhaps a language whose stop words are not listed: length and links decide.
+        first = [decide(b, stop_share=0.0) for b in blocks]
     labels = list(first)
     shared = lambda a, b: sum(x == y for x, y in zip(a.zones, b.zones))
     decided = [i for i, label in enumerate(first) if label is not None]

@@ -215,3 +215,27 @@ def test_paragraph_goes_on_after_a_control():
     for part in ("<button><div>Share<a>x</div></button>", "<object data=x><p>a</p></object>", "<svg><foreignObject><p>a</p></foreignObject></svg>"):
         assert html_text.main_text(f"<p>{SENTENCE[:half]}{part}{SENTENCE[half:]}</p>") == SENTENCE
     assert html_text.main_text(f"<div><button>Menu</div><article><p>{SENTENCE}</p></article></button>") == SENTENCE
+
+
+def test_articles_in_odd_but_common_pages_are_kept():
+    """Made-up pages: a page builder's wrappers, one form around the page, an anchor without end, unlisted languages."""
+    menu = "<div><a href=1>Home</a> <a href=2>News</a></div>"
+    article = f"<div><p>{SENTENCE}</p></div>"
+    assert html_text.main_text(f'<main><article><div class="builder-widget-container">{article}</div></article></main>') == SENTENCE
+    assert html_text.main_text(f"<body><form action=x>{menu}{article}</form></body>") == SENTENCE
+    assert html_text.main_text(f"<body>{article}<form><p>{SENTENCE}</p></form></body>") == SENTENCE
+    assert html_text.main_text(f"<body><a name=top>{menu}{article}</body>") == SENTENCE
+    assert html_text.main_text(f'<body>{article}<div class="post-comments">{article}</div></body>') == SENTENCE
+    for text in ("В городе построят новый мост через реку, и жители очень рады этому решению властей.", "市政府宣布将在明年春天开始建设一座新的大桥，居民们对此表示欢迎。" * 3):
+        assert html_text.main_text(f"<body>{menu}<div>{text}</div></body>") == text
+
+
+def test_rules_are_learned_beyond_the_base_test(spark):
+    """Made-up documents: shouted ones are bad and pass the base test, as do the good ones; short ones fail it."""
+    draw = random.Random(6)
+    words = ["".join(draw.choice("abcdefgh") for _ in range(6)) for _ in range(400)]
+    text = lambda n: " ".join(draw.choice(words) for _ in range(n))
+    docs = [(i, text(80).upper() if i % 5 == 0 else text(10) if i % 5 == 1 else text(80)) for i in range(600)]
+    labels = [(i, int(i % 5 > 1)) for i, _ in docs if i % 2]
+    found = {r.doc_id: r.kept for r in quality_rules.quality_verdicts(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int")).collect()}
+    assert found == {i: i % 5 > 1 for i, _ in docs}
