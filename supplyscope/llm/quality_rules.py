@@ -100,8 +100,9 @@ def learn_rules(labelled: DataFrame, most_rules: int = 6, most_thresholds: int =
     ``labelled`` has the columns of ``text_statistics`` and a boolean
     ``reject``; rows where it is null teach nothing.  A rule is kept if at
     least ``least_rows`` documents and ``precision`` of those it covers are to
-    be rejected, on the part of the documents that pruned it and on all.  With
-    no such rule the list is empty.
+    be rejected, on the part of the documents that pruned it and on all.  One
+    that falls short is put aside with what it covers, and the search goes on
+    among the rest.  With no such rule the list is empty.
     """
     spark = labelled.sparkSession
     folder = fresh_folder(spark, "labelled")
@@ -115,9 +116,10 @@ def learn_rules(labelled: DataFrame, most_rules: int = 6, most_thresholds: int =
     rows.withColumn("cells", F.array(*cells)).write.parquet(f"{folder}/cells")
     rows = spark.read.parquet(f"{folder}/cells")
     rules: list[list[Threshold]] = []
-    while len(rules) < most_rules and len(found) == 2:
+    tried: list[list[Threshold]] = []
+    while len(tried) < most_rules and len(found) == 2:
         left = rows
-        for rule in rules:
+        for rule in tried:
             left = left.where(~both(rule))
         rule: list[Threshold] = []
         while len(rule) < most_thresholds:
@@ -134,9 +136,9 @@ def learn_rules(labelled: DataFrame, most_rules: int = 6, most_thresholds: int =
         worth = {k: (counts[f"bad{k}"] + 1) / (counts[f"all{k}"] + 2) for k in range(1, len(rule) + 1)}
         size = max(worth, key=lambda k: (worth[k], -k))
         exact = lambda bad, total: counts[f"{bad}{size}"] >= precision * counts[f"{total}{size}"]
-        if counts[f"every_bad{size}"] < least_rows or not exact("bad", "all") or not exact("every_bad", "every"):
-            break
-        rules.append(rule[:size])
+        tried.append(rule[:size])
+        if counts[f"every_bad{size}"] >= least_rows and exact("bad", "all") and exact("every_bad", "every"):
+            rules.append(rule[:size])
     return rules
 
 
@@ -177,14 +179,15 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per document its statistics, ``base_failed`` and ``kept``.
 
     Rules are learned from ``labels`` (doc_id, quality) where quality is 0 or
-    1.  Rows that repeat a doc_id are each judged.
+    1, on the documents that pass the base test.  Rows that repeat a doc_id are
+    each judged.
     """
     spark = docs.sparkSession
     folder = fresh_folder(spark, "statistics")
     text_statistics(docs).write.parquet(folder)
     stored = spark.read.parquet(folder)
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((F.min("quality") == 0).alias("reject"))
-    rules = learn_rules(stored.join(known, "doc_id"))
+    rules = learn_rules(stored.where(~base_failed()).join(known, "doc_id"))
     return stored.withColumn("base_failed", base_failed()).withColumn("kept", ~base_failed() & verdict(rules))
 
 
@@ -204,7 +207,7 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     text_statistics(docs.select(F.struct(*docs.columns).alias("document"), "text"), "document").write.parquet(folder)
     stored = spark.read.parquet(folder)
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((F.min("quality") == 0).alias("reject"))
-    rules = learn_rules(stored.withColumn("doc_id", F.col("document.doc_id")).drop("document").join(known, "doc_id"))
+    rules = learn_rules(stored.where(~base_failed()).withColumn("doc_id", F.col("document.doc_id")).drop("document").join(known, "doc_id"))
     return stored.where(~base_failed() & verdict(rules)).select("document.*")
 
 
