@@ -9,6 +9,7 @@ members of other writers are decompressed to find their end.
 
 from __future__ import annotations
 
+import gzip
 import io
 import re
 import struct
@@ -120,47 +121,66 @@ def fields(head: bytes) -> dict[str, str]:
 
 
 def stream_records(source: io.BufferedReader, wanted: Callable[[dict[str, str]], bool]) -> Iterator[tuple[dict[str, str], bytes | None]]:
-    """Headers and block of every record; the block is None, and is not
-    decoded, where ``wanted(headers)`` is false."""
+    """Headers and block of every record; the block is None, and is not kept,
+    where ``wanted(headers)`` is false.
+
+    A compressed record that names its length, as those written here do, is then
+    not even unpacked.  Other compressed archives are read as one stream, however
+    their records are packed.  An archive that ends within a record raises EOFError."""
     while start := source.peek(1)[:1]:
         if start == b"\x1f":
             at = source.tell()
             first = source.read(24)
-            length = struct.unpack("<I", first[16:20])[0] if first[3] == 4 and first[12:14] == b"sl" else None
             source.seek(at)
-            unpacker, content, block_at = zlib.decompressobj(31), b"", -1
-            while block_at < 0 and not unpacker.eof:
-                data = source.read(2048)
-                if not data:
-                    return
-                content += unpacker.decompress(data)
-                block_at = content.find(b"\r\n\r\n")
-            if block_at < 0:
-                continue
-            headers = fields(content[:block_at])
-            keep = wanted(headers)
-            if keep or length is None:
-                parts = [content[block_at + 4 :]]
-                while not unpacker.eof and (data := source.read(1 << 16)):
-                    part = unpacker.decompress(data)
-                    if keep:
-                        parts.append(part)
-                content = b"".join(parts)
-            source.seek(at + length if length else source.tell() - len(unpacker.unused_data))
-            yield headers, content[: int(headers.get("content-length", 0))] if keep else None
+            if first[3:4] != b"\x04" or first[12:14] != b"sl":
+                yield from plain_records(io.BufferedReader(gzip.GzipFile(fileobj=source)), wanted)
+                return
+            yield packed_record(source, wanted)
+            source.seek(at + struct.unpack("<I", first[16:20])[0])
         else:
-            head = []
-            while (line := source.readline()) not in (b"\r\n", b"\n", b""):
-                head.append(line)
-            if not head:
-                continue
-            headers = fields(b"".join(head))
-            size = int(headers.get("content-length", 0))
-            if wanted(headers):
-                yield headers, source.read(size)
-            else:
-                source.seek(size, io.SEEK_CUR)
-                yield headers, None
+            yield from plain_records(source, wanted)
+
+
+def packed_record(source: io.BufferedReader, wanted: Callable[[dict[str, str]], bool]) -> tuple[dict[str, str], bytes | None]:
+    """The one record of a compressed member; its block is only unpacked if wanted."""
+    unpacker, content, block_at = zlib.decompressobj(31), b"", -1
+    while block_at < 0:
+        data = source.read(2048)
+        if not data:
+            raise EOFError("the archive ends within a record")
+        content += unpacker.decompress(data)
+        block_at = content.find(b"\r\n\r\n")
+    headers = fields(content[:block_at])
+    if not wanted(headers):
+        return headers, None
+    parts = [content[block_at + 4 :]]
+    while not unpacker.eof and (data := source.read(1 << 16)):
+        parts.append(unpacker.decompress(data))
+    if not unpacker.eof:
+        raise EOFError("the archive ends within a record")
+    return headers, b"".join(parts)[: int(headers.get("content-length", 0))]
+
+
+def plain_records(source: io.BufferedReader, wanted: Callable[[dict[str, str]], bool]) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """The records of an unpacked stream, up to its end or a compressed one."""
+    while (start := source.peek(1)[:1]) and start != b"\x1f":
+        head = []
+        while (line := source.readline()) not in (b"\r\n", b"\n", b""):
+            head.append(line)
+        if not head:
+            continue
+        headers = fields(b"".join(head))
+        size = int(headers.get("content-length", 0))
+        if wanted(headers):
+            block = source.read(size)
+            complete = len(block) == size
+        else:
+            block = None
+            source.seek(max(0, size - 1), io.SEEK_CUR)
+            complete = not size or source.read(1)
+        if not complete or not line:
+            raise EOFError("the archive ends within a record")
+        yield headers, block
 
 
 class WarcReader(DataSourceReader):

@@ -5,6 +5,7 @@ import hashlib
 import os
 
 import numpy as np
+import pytest
 
 from supplyscope.llm import vectors, warc
 
@@ -52,3 +53,23 @@ def test_vectors_link_as_all_pairs_do(spark):
     assert all(found[i].component_id == np.flatnonzero(near[i])[0] for i in range(len(rows)))
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(len(rows), len(rows) + len(odd)))
     assert vectors.similar_vectors(table.limit(0)).count() == 0
+
+
+def test_records_packed_together_and_cut_archives(spark, scratch):
+    """Made-up archives: three records in one member after an empty one, and one that ends too early."""
+    record = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:%d>\r\nContent-Length: 6\r\n\r\nbody %d\r\n\r\n"
+    three = b"".join(record % (i, i) for i in range(3))
+    os.mkdir(f"{scratch}/whole")
+    os.mkdir(f"{scratch}/cut")
+    with open(f"{scratch}/whole/a.warc.gz", "wb") as file:
+        file.write(gzip.compress(b"") + gzip.compress(three) + gzip.compress(record % (3, 3)))
+    warc.register(spark)
+    found = spark.read.format("warc").load(f"{scratch}/whole").orderBy("record_id").collect()
+    assert [(r.record_id, bytes(r.payload)) for r in found] == [(f"urn:{i}", b"body %d" % i) for i in range(4)]
+    for name, content in (("a.warc", three[:-8]), ("b.warc.gz", gzip.compress(three)[:-20])):
+        with open(f"{scratch}/cut/{name}", "wb") as file:
+            file.write(content)
+        for read in (spark.read.format("warc").load(f"{scratch}/cut"), spark.read.format("warc").option("payload", "false").load(f"{scratch}/cut")):
+            with pytest.raises(Exception, match="EOFError|end-of-stream"):
+                read.collect()
+        os.rename(f"{scratch}/cut/{name}", f"{scratch}/cut/{name}.done")
