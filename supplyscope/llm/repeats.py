@@ -32,6 +32,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Characters of passages in one automaton, which takes some fifty bytes for each.
 AUTOMATON_CHARS = 1_500_000
 BASE = 0x9E3779B97F4A7C15
+#: Lowest bits of a run's place, which hold its number of windows and a mark.
+COUNT_BITS = 24
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -103,7 +105,7 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
                 windows, phrases = window_hashes(text.as_py() or "", window)
                 if len(windows):
                     first, count, phrase, whole, again = runs_of(windows, phrases, longest)
-                    out.append((np.full(len(first), key), first << 8 | count << 1 | again, phrase.view(np.int64), whole.view(np.int64)))
+                    out.append((np.full(len(first), key), first << COUNT_BITS | count << 1 | again, phrase.view(np.int64), whole.view(np.int64)))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["row", "place", "phrase", "whole"])
 
@@ -115,7 +117,7 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     wholes = met.groupBy("phrase", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "place")).alias("one"))
     wholes.write.parquet(f"{folder}/wholes")
     wholes = spark.read.parquet(f"{folder}/wholes")
-    settled = met.join(wholes.where("n > 1").select("phrase", "whole"), ["phrase", "whole"]).select("row", F.shiftright("place", 8).alias("first"), F.shiftright(F.col("place").bitwiseAND(F.lit(255)), 1).alias("count"))
+    settled = met.join(wholes.where("n > 1").select("phrase", "whole"), ["phrase", "whole"]).select("row", F.shiftright("place", COUNT_BITS).alias("first"), F.shiftright(F.col("place").bitwiseAND(F.lit((1 << COUNT_BITS) - 1)), 1).alias("count"))
     open_phrases = wholes.where("n = 1").select("phrase").distinct()
     # A settled run stands for all its copies with two votes for each of its windows.
     asked = wholes.join(open_phrases, "phrase").select("one.row", F.struct(F.col("one.place").alias("place"), (F.col("n") > 1).alias("settled")).alias("run"))
@@ -124,21 +126,21 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in batches:
             out = []
             for key, text, asked_runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                hashes = window_hashes(text.as_py(), window)[0]
+                hashes, phrases = window_hashes(text.as_py(), window)
                 place = asked_runs.values.field(0).to_numpy()
                 votes = asked_runs.values.field(1).to_numpy(zero_copy_only=False)
-                count = (place & 255) >> 1
-                at = np.repeat((place >> 8) - (np.cumsum(count) - count), count) + np.arange(count.sum())
-                out.append((np.full(len(at), key), at, hashes[at].view(np.int64), np.repeat(np.where(votes, 2, 1), count)))
+                count = (place & ((1 << COUNT_BITS) - 1)) >> 1
+                at = np.repeat((place >> COUNT_BITS) - (np.cumsum(count) - count), count) + np.arange(count.sum())
+                out.append((np.full(len(at), key), at, hashes[at].view(np.int64), phrases[at].view(np.int64), np.repeat(np.where(votes, 2, 1), count)))
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["row", "first", "hash", "votes"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["row", "first", "hash", "phrase", "votes"])
 
     per_row = asked.groupBy("row").agg(F.collect_set("run").alias("runs"))
     once = texts.select("row", "text").join(per_row.hint("shuffle_hash"), "row")
-    once.mapInArrow(windows, "row bigint, first bigint, hash bigint, votes bigint").write.parquet(f"{folder}/windows")
+    once.mapInArrow(windows, "row bigint, first bigint, hash bigint, phrase bigint, votes bigint").write.parquet(f"{folder}/windows")
     counted = spark.read.parquet(f"{folder}/windows")
-    repeated = counted.groupBy("hash").agg(F.sum("votes").alias("n")).where("n > 1").select("hash")
-    single = counted.where("votes = 1").join(repeated, "hash").select("row", "first", F.lit(1).cast("bigint").alias("count"))
+    repeated = counted.groupBy("hash", "phrase").agg(F.sum("votes").alias("n")).where("n > 1").select("hash", "phrase")
+    single = counted.where("votes = 1").join(repeated, ["hash", "phrase"]).select("row", "first", F.lit(1).cast("bigint").alias("count"))
     return settled.unionByName(single).groupBy("row").agg(F.collect_set(F.struct("first", "count")).alias("spans"))
 
 
