@@ -37,6 +37,15 @@ REFITS = 2
 COMMON_WORDS = 200_000
 #: Distinct words that a task counts before it hands them on.
 FLUSH = 400_000
+#: Fewer words of similar length than this are summed up one by one.
+FEW_WORDS = 16
+
+
+def log_sum(a: float, b: float) -> float:
+    """The log of the sum of two numbers given by their logs."""
+    if a < b:
+        a, b = b, a
+    return a if b == -math.inf else a + math.log1p(math.exp(b - a))
 
 
 class Pieces:
@@ -66,6 +75,7 @@ class Pieces:
         self.table = PairTable(keys, np.fromiter(arcs.values(), np.int32, len(arcs)))
         self.ends = np.full(len(arcs) + 1, -1)
         self.ends[list(ends)] = list(ends.values())
+        self.arcs, self.pieces = arcs, ends
 
     def groups(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Words of similar length: their places, lengths and code points."""
@@ -120,17 +130,54 @@ class Pieces:
         if arcs is not None:
             arcs.append((i, j, *arc))
 
+    def arcs_from(self, codes: list[int], i: int, weights: list[float]) -> Iterator[tuple[int, int, int, float]]:
+        """End, piece, uses and log weight of every piece that starts at ``i``."""
+        node, spelled = 0, False
+        for j in range(i, len(codes)):
+            node = self.arcs.get((node, codes[j]), 0)
+            if not node:
+                break
+            if (piece := self.pieces.get(node)) is not None:
+                spelled = spelled or j == i
+                yield j + 1, piece, 1, weights[piece]
+        if not spelled:
+            size = 1 + (codes[i] > 0x7F) + (codes[i] > 0x7FF) + (codes[i] > 0xFFFF)
+            yield i + 1, len(weights) - 1, size, size * (weights[-1] - math.log(256))
+
+    def long_word(self, codes: list[int], weights: list[float], uses: np.ndarray | None = None) -> float:
+        """The same sums for a single word, in time that grows with its length
+        alone; ``uses`` takes up how often each piece is expected."""
+        before = [-math.inf] * len(codes) + [-math.inf]
+        before[0] = 0.0
+        for i in range(len(codes)):
+            for j, _, _, cost in self.arcs_from(codes, i, weights):
+                before[j] = log_sum(before[j], before[i] + cost)
+        if uses is not None:
+            rest = [-math.inf] * len(codes) + [0.0]
+            for i in range(len(codes) - 1, -1, -1):
+                for j, piece, times, cost in self.arcs_from(codes, i, weights):
+                    rest[i] = log_sum(rest[i], cost + rest[j])
+                    uses[piece] += times * math.exp(before[i] + cost + rest[j] - before[-1])
+        return before[-1]
+
     def marginals(self, words: list[str], weights: np.ndarray) -> np.ndarray:
         """Natural log of each word's probability over all segmentations."""
-        out = np.zeros(len(words))
+        out, listed = np.zeros(len(words)), weights.tolist()
         for block, lengths, matrix in self.groups(words):
+            if len(block) < FEW_WORDS:
+                out[block] = [self.long_word(row[:n].tolist(), listed) for row, n in zip(matrix, lengths)]
+                continue
             out[block] = self.forward(lengths, matrix, weights)[np.arange(len(block)), lengths]
         return out
 
     def expected(self, words: list[str], weights: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all segmentations of all words."""
-        uses = np.zeros(len(weights))
+        uses, listed = np.zeros(len(weights)), weights.tolist()
         for block, lengths, matrix in self.groups(words):
+            if len(block) < FEW_WORDS:
+                for row, n in zip(matrix, lengths):
+                    self.long_word(row[:n].tolist(), listed, uses)
+                continue
             arcs: list = []
             before = self.forward(lengths, matrix, weights, arcs)
             rest = np.full(before.shape, -np.inf)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -239,3 +240,27 @@ def test_rules_are_learned_beyond_the_base_test(spark):
     labels = [(i, int(i % 5 > 1)) for i, _ in docs if i % 2]
     found = {r.doc_id: r.kept for r in quality_rules.quality_verdicts(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int")).collect()}
     assert found == {i: i % 5 > 1 for i, _ in docs}
+
+
+def test_few_and_long_words_sum_up_like_many(monkeypatch):
+    pieces = word_lattice.pieces_of(word_lattice.read_vocabulary(word_lattice.VOCABULARY))
+    draw = random.Random(9)
+    words = ["".join(draw.choice("thestonéя漢 -") for _ in range(draw.randint(1, 30))) for _ in range(40)]
+    monkeypatch.setattr(word_lattice, "FEW_WORDS", 0)
+    sums, uses = pieces.marginals(words, pieces.weights), pieces.expected(words, pieces.weights)
+    monkeypatch.setattr(word_lattice, "FEW_WORDS", 1000)
+    assert np.allclose(pieces.marginals(words, pieces.weights), sums) and np.allclose(pieces.expected(words, pieces.weights), uses)
+    start = time.process_time()
+    pieces.expected(["abcde" * 40_000], pieces.weights)
+    assert time.process_time() - start < 10
+
+
+def test_windows_of_any_length_are_removed(documents):
+    """Made-up texts that share a passage of 450 words."""
+    draw = random.Random(3)
+    fresh = lambda n: [f"{draw.randrange(10**9)}" for _ in range(n)]
+    shared = fresh(450)
+    texts = [fresh(100) + shared + fresh(50), shared + fresh(30), fresh(600)]
+    for window in (35, 200, 400):
+        kept = {r.doc_id: r.kept_text.split() for r in repeats.remove_repeats(documents([" ".join(t) for t in texts]), window).collect()}
+        assert kept == {i: [w for w in t if w not in set(shared)] for i, t in enumerate(texts)}
