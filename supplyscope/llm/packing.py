@@ -43,7 +43,7 @@ class JsonTokenizer:
         self.tokenizer.encode_special_tokens = True
         size = self.tokenizer.get_vocab_size()
         self.token_bytes = np.fromiter((len(self.tokenizer.id_to_token(i) or "") for i in range(size)), np.int64, size)
-        self.memo = ChunkMemo(self.chunks)
+        self.memo = ChunkMemo(self.chunks, limit=250_000)
 
     def chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks, joined, and the number of ids of each.
@@ -86,7 +86,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
         encoder = json_tokenizer(tokenizer)
         for batch in batches:
             texts, keys = batch.column(1).to_pylist(), batch.column(0)
-            for a, b in slices(texts):
+            for a, b in slices(texts, 1_000_000):
                 ids, counts = encoder.memo.texts(texts[a:b])
                 rows: list[tuple[int, int, int, int, int]] = []
                 for i, one in enumerate(np.split(ids, np.cumsum(counts)[:-1])):
