@@ -112,7 +112,8 @@ def learn_rules(labelled: DataFrame, most_rules: int = 6, most_thresholds: int =
     shares = [i / CUTS for i in range(1, CUTS)] + [0.98, 0.99]
     found = rows.groupBy("reject").agg(*(F.percentile_approx(features()[n], shares, 1000).alias(n) for n in names)).collect()
     cuts = {n: sorted({float(x) for r in found for x in r[n] or []}) for n in names}
-    cells = [sum((F.when(value >= cut, 1).otherwise(0) for cut in cuts[name]), F.lit(0)) for name, value in features().items()]
+    reached = lambda value: lambda cut: value >= cut
+    cells = [F.size(F.filter(F.array(*map(F.lit, cuts[name])).cast("array<double>"), reached(value))) for name, value in features().items()]
     rows.withColumn("cells", F.array(*cells)).write.parquet(f"{folder}/cells")
     rows = spark.read.parquet(f"{folder}/cells")
     rules: list[list[Threshold]] = []
