@@ -16,8 +16,20 @@ from supplyscope.llm.simhash import one_per_group
 from supplyscope.session import fresh_folder
 
 
+#: Rows that a Python worker gets at once: documents are long, and the default of 10,000 takes much memory on both sides.
+BATCH_ROWS = 1000
+
+
+def short_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size to ``BATCH_ROWS``, unless it is lower already."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language is clear."""
+    short_batches(spark)
     return documents_in_known_language(docs)
 
 
@@ -28,17 +40,20 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each SimHash group."""
+    short_batches(spark)
     return one_per_group(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages that occur more than once."""
+    short_batches(spark)
     cut = remove_repeats(docs).withColumn("text", F.col("kept_text")).withColumn("n_chars", F.length("text").cast("bigint"))
     return cut.select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The pieces of all documents with their places in training sequences."""
+    short_batches(spark)
     return packed_documents(docs, read_vocabulary(VOCABULARY).decode())
 
 
