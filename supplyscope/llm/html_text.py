@@ -10,7 +10,6 @@ neighbours, first within the same part of the page.
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd

@@ -15,7 +15,6 @@ looked up where the text is read; the others meet their scores in a join.
 from __future__ import annotations
 
 import math
-import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
