@@ -152,6 +152,18 @@ class TableStore:
         load = new_load_id()
         keyed = df.withColumn("batch", F.coalesce(batch.cast("string"), F.lit("none")))
         keyed.repartition("batch", F.pmod(F.xxhash64(*df.columns), F.lit(8))).write.partitionBy("batch").parquet(f"{self.root}/{load}/{layer}/{table}")
+        return self._add_batches(load, layer, table)
+
+    def append_batch(self, layer: str, table: str, df: DataFrame, batch: int | str) -> DataFrame:
+        """Add the rows of a single batch, written by the tasks that compute them
+        however many they are; returns the rows as stored."""
+        load = new_load_id()
+        df.write.parquet(f"{self.root}/{load}/{layer}/{table}/batch={batch}")
+        self._add_batches(load, layer, table)
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/batches/{layer}/{table}/batch={batch}/load={load}")
+
+    def _add_batches(self, load: str, layer: str, table: str) -> list[str]:
+        """Move the batches that a load wrote into the table, in order."""
         found = [p.rsplit("/", 1)[1] for p in self._find(f"{load}/{layer}/{table}/batch=*")]
         files = self._files()
         for folder in found:

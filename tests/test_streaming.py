@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from table_rows import rows_of
@@ -60,3 +61,28 @@ def test_supplier_delay_stream_is_incremental_and_replay_safe(spark, tiny_dir, s
         "supplier_id", "lines_total", "lines_delayed", "delayed_share_pct", "max_delay_days"
     )
     assert rows_of(jobs.current_supplier_delay(store)) == rows_of(expected)
+
+
+def test_only_later_receipts_change_a_line(spark):
+    day = dt.date
+    newest = spark.createDataFrame(
+        [("new", day(2025, 1, 9)), ("later", day(2025, 1, 9)), ("same", day(2025, 1, 3)), ("undated", None), ("unknown", day(2025, 1, 9))],
+        "po_line_id string, last_receipt_date date",
+    )
+    lines = spark.createDataFrame(
+        [(k, "S", day(2025, 1, 4)) for k in ("new", "later", "same", "undated")], "po_line_id string, supplier_id string, promised_delivery_date date"
+    )
+    before = spark.createDataFrame(
+        [("later", day(2025, 1, 2)), ("later", day(2025, 1, 6)), ("same", day(2025, 1, 3))], "po_line_id string, last_receipt_date date"
+    )
+    got = jobs._lines_changed(newest, lines, before).select("po_line_id", "d_lines", "d_delayed", "d_delay_sum", "delay")
+    assert sorted(map(tuple, got.collect())) == [("later", 0, 0, 3, 5), ("new", 1, 1, 5, 5), ("undated", 1, 0, 0, 0)]
+
+
+def test_a_large_batch_is_written_by_all_its_tasks(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = spark.range(0, 300, 1, 30)
+    assert store.append_batch("stream", "numbers", rows, 4).count() == 300
+    assert len(store.read("stream", "numbers").inputFiles()) == 30
+    assert store.append_batch("stream", "numbers", rows, 4).count() == 300
+    assert store.read("stream", "numbers").count() == 600
