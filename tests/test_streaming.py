@@ -86,3 +86,15 @@ def test_a_large_batch_is_written_by_all_its_tasks(spark, scratch):
     assert len(store.read("stream", "numbers").inputFiles()) == 30
     assert store.append_batch("stream", "numbers", rows, 4).count() == 300
     assert store.read("stream", "numbers").count() == 600
+
+
+def test_state_is_kept_on_disk_and_the_session_as_it_was(spark, scratch):
+    source, checkpoint = os.path.join(scratch, "in"), os.path.join(scratch, "ck")
+    usual = spark.conf.get(jobs.STATE_STORE)
+    spark.createDataFrame([("a",), ("a",), ("b",)], "receipt_id string").write.parquet(source)
+    seen = []
+    ids = spark.readStream.schema("receipt_id string").parquet(source).dropDuplicates(["receipt_id"])
+    jobs.run(ids, lambda batch, _: seen.extend(sorted(r[0] for r in batch.collect())), checkpoint, "append")
+    assert seen == ["a", "b"]
+    assert "RocksDB" in open(os.path.join(checkpoint, "offsets", "0")).read()
+    assert spark.conf.get(jobs.STATE_STORE) == usual
