@@ -32,6 +32,9 @@ log = logging.getLogger(__name__)
 
 NULL_SENTINEL = "\u0000"
 
+# About 100 MB of order lines.
+ROWS_PER_FILE = 400_000
+
 
 def read_csv_export(
     spark: SparkSession,
@@ -79,10 +82,12 @@ def write_csv_export(df: DataFrame, path: str, mode: str = "errorifexists") -> N
     """Write an export: header, commas, CRLF line ends, doubled quotes,
     padding kept, NULL and '' both as an empty unquoted field.  Values with a
     comma, quote or line break are quoted.  Output is a folder of part files,
-    each with its own header, which :func:`read_csv_export` reads back."""
+    each with its own header, which :func:`read_csv_export` reads back.  A file
+    holds at most ``ROWS_PER_FILE`` rows, since one task has to read it whole."""
     (
         df.select(*[F.col(c).cast("string") for c in df.columns])
         .write.mode(mode)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("header", True)
         .option("sep", ",")
         .option("quote", '"')

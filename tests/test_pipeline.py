@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from table_rows import assert_same_rows, rows_of
 
 from supplyscope.plans import pipeline as P
 from supplyscope.plans.cleanse import PINNED_LOAD_TS
+from supplyscope.sources import csv
 from supplyscope.sources.csv import read_csv_export
-from supplyscope.sources.specs import SPECS_BY_NAME
+from supplyscope.sources.specs import PO_LINES, SPECS_BY_NAME
 from supplyscope.sources.tables import TableStore, read_staged
 
 
@@ -82,3 +84,17 @@ def test_marts_are_stored_in_report_order(spark, tiny_dir):
 
     shares = [r.delayed_share_pct for r in supplier_delay_job(spark, tiny_dir).collect()]
     assert shares == sorted(shares, key=lambda v: (v is not None, v), reverse=True)
+
+
+def _lines_in_one_task(spark, n: int):
+    """Made-up order lines whose item names hold line breaks and quotes."""
+    names = [F.col("id").cast("string").alias(c) if c != "item_name" else F.concat(F.lit('a "b"\n,'), "id").alias(c) for c in PO_LINES.column_names]
+    return spark.range(0, n, 1, 1).select(*names)
+
+
+def test_an_export_is_cut_into_files_that_one_task_can_read(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    lines = _lines_in_one_task(spark, 35)
+    back = P.csv_roundtrip(lines, os.path.join(scratch, "po_lines.csv"))
+    assert len(back.inputFiles()) == 4
+    assert rows_of(back) == rows_of(lines)
