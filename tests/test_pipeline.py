@@ -98,3 +98,13 @@ def test_an_export_is_cut_into_files_that_one_task_can_read(spark, scratch, monk
     back = P.csv_roundtrip(lines, os.path.join(scratch, "po_lines.csv"))
     assert len(back.inputFiles()) == 4
     assert rows_of(back) == rows_of(lines)
+
+
+def test_staging_reads_every_file_of_an_export(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    folder = os.path.join(scratch, "exports")
+    P.export_tables({"po_lines": _lines_in_one_task(spark, 35)}, folder)
+    assert sum(name.endswith(".csv") for name in os.listdir(os.path.join(folder, "po_lines.csv"))) == 4
+    counts = {r.table_name: (r.loaded, r.row_count) for r in P.stage_all(spark, folder, TableStore(spark, os.path.join(scratch, "store"))).collect()}
+    assert counts["po_lines"] == (True, 35)
+    assert counts["suppliers"] == (False, 0)
