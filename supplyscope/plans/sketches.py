@@ -24,8 +24,12 @@ from supplyscope.sources.tables import read_staged
 
 
 def approx_orders_per_supplier(lines: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Lines and an estimate of distinct orders per supplier and order month."""
-    return lines.groupBy("supplier_id", month_text(F.col("po_date")).alias("month")).agg(
+    """Lines and an estimate of distinct orders per supplier and order month.
+
+    A register set takes far more room than the few lines of a usual group, so
+    the lines move to their group and not a register set per group and task."""
+    dated = lines.select("supplier_id", month_text(F.col("po_date")).alias("month"), "po_id")
+    return dated.repartition("supplier_id", "month").groupBy("supplier_id", "month").agg(
         F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("po_id", relative_sd).cast("bigint").alias("orders_estimate")
     )
 

@@ -30,6 +30,14 @@ def test_orders_estimate_within_five_percent(spark, odd_dir):
         assert abs(r.orders_estimate - truth) <= max(1, 0.05 * truth)
 
 
+def test_lines_move_and_not_register_sets(spark):
+    lines = spark.range(0, 100, 1, 4).selectExpr("cast(id % 3 AS string) AS supplier_id", "date_add(date'2025-01-01', cast(id AS int)) AS po_date", "cast(id AS string) AS po_id")
+    plan = sketches.approx_orders_per_supplier(lines)._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("Exchange") :]
+    assert plan.count("Exchange") == 1
+    assert "HashAggregate" not in below
+
+
 def test_delay_quantiles_within_rank_error(spark, odd_dir):
     s = read_staged(spark, odd_dir)
     lines, receipts = kept_lines(s), cleanse_receipts(s.receipts_qc)
