@@ -17,8 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplyscope.session import stored
+
 _ROW = "_kept_row"
 
+#: Hashes of repeated keys that are sent to every executor, about 100 MB.
+MOST_REPEATED = 5_000_000
+
 
 def _unpack(cols: Sequence[str], keys: Sequence[str]) -> list:
     """The kept row's columns; key columns come from the grouping key itself
@@ -36,6 +41,23 @@ def dedup_by_key(df: DataFrame, key: str | Sequence[str], columns: Sequence[str]
     return kept.select(*_unpack(cols, keys))
 
 
+def dedup_wide(df: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows of :func:`dedup_by_key`, for stored tables of wide rows.
+
+    A hash per row finds the keys that stand more than once, and only their rows
+    move to be compared; all others are kept where they are read.  Keys that share
+    a hash are compared too, which changes nothing.  Where very many keys repeat,
+    all rows are compared."""
+    cols = list(columns or df.columns)
+    hashes = df.select(F.xxhash64(key).alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = stored(hashes.where(F.col("_rows") > 1).select("_hash"), "repeated-keys")
+    if repeated.count() > MOST_REPEATED:
+        return dedup_by_key(df, key, cols)
+    repeated, same = F.broadcast(repeated), F.xxhash64(key) == F.col("_hash")
+    single = df.select(*cols).join(repeated, same, "left_anti")
+    return single.unionByName(dedup_by_key(df.select(*cols).join(repeated, same, "left_semi"), key, cols))
+
+
 def dedup_latest(df: DataFrame, key: str, version: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Keep the row with the greatest ``version`` text per key, NULL ranking
     above every value (the order of a descending sort with NULLs first)."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from supplyscope.functions.casts import STRICT
 from supplyscope.functions.domain import contract_flag, reject_flag
 from supplyscope.functions.text import clean_text
-from supplyscope.operators.dedup import dedup_by_key, dedup_latest, sql_dedup
+from supplyscope.operators.dedup import dedup_by_key, dedup_latest, dedup_wide, sql_dedup
 from supplyscope.sources.specs import (
     ACTIVE_CONTRACT_STATUS,
     CONTRACTS,
@@ -78,6 +78,8 @@ def deduplicate(stg: DataFrame, spec: TableSpec, columns: str | None = None) ->
     names = source_columns(spec, columns)
     if spec.version:
         return dedup_latest(stg, spec.key, spec.version, names)
+    if columns is None and spec is PO_LINES:
+        return dedup_wide(stg, spec.key, names)
     return dedup_by_key(stg, spec.key, names)
 
 
