@@ -78,7 +78,7 @@ def deduplicate(stg: DataFrame, spec: TableSpec, columns: str | None = None) ->
     names = source_columns(spec, columns)
     if spec.version:
         return dedup_latest(stg, spec.key, spec.version, names)
-    if columns is None and spec is PO_LINES:
+    if columns is None and spec in (PO_LINES, RECEIPTS):
         return dedup_wide(stg, spec.key, names)
     return dedup_by_key(stg, spec.key, names)
 
