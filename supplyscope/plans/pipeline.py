@@ -180,10 +180,11 @@ def csv_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_roundtrip(read_staged(spark, tables_dir).po_lines, fresh_folder(spark, "csv-export") + "/po_lines.csv")
 
 
-def export_tables(tables: dict[str, DataFrame], data_dir: str) -> None:
-    """Write each table as ``<data_dir>/<name>.csv`` in the export format."""
+def export_tables(tables: dict[str, DataFrame], data_dir: str, compression: str = "none") -> None:
+    """Write each table as ``<data_dir>/<name>.csv`` in the export format.  Plain
+    exports are many times larger than the tables; ``"gzip"`` makes them as small."""
     for name, df in tables.items():
-        write_csv_export(df, f"{data_dir.rstrip('/')}/{name}.csv")
+        write_csv_export(df, f"{data_dir.rstrip('/')}/{name}.csv", compression=compression)
 
 
 def stored_load_times(store: TableStore) -> DataFrame:

@@ -78,16 +78,18 @@ def try_read_csv_export(spark: SparkSession, path: str, spec: TableSpec, **optio
         raise
 
 
-def write_csv_export(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv_export(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
     """Write an export: header, commas, CRLF line ends, doubled quotes,
     padding kept, NULL and '' both as an empty unquoted field.  Values with a
     comma, quote or line break are quoted.  Output is a folder of part files,
     each with its own header, which :func:`read_csv_export` reads back.  A file
-    holds at most ``ROWS_PER_FILE`` rows, since one task has to read it whole."""
+    holds at most ``ROWS_PER_FILE`` rows, since one task has to read it whole.
+    With ``compression="gzip"`` the files end in ``.csv.gz`` and are read as well."""
     (
         df.select(*[F.col(c).cast("string") for c in df.columns])
         .write.mode(mode)
         .option("maxRecordsPerFile", ROWS_PER_FILE)
+        .option("compression", compression)
         .option("header", True)
         .option("sep", ",")
         .option("quote", '"')

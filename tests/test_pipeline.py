@@ -108,3 +108,11 @@ def test_staging_reads_every_file_of_an_export(spark, scratch, monkeypatch):
     counts = {r.table_name: (r.loaded, r.row_count) for r in P.stage_all(spark, folder, TableStore(spark, os.path.join(scratch, "store"))).collect()}
     assert counts["po_lines"] == (True, 35)
     assert counts["suppliers"] == (False, 0)
+
+
+def test_compressed_exports_are_staged_alike(spark, tiny_dir, scratch):
+    lines = read_staged(spark, tiny_dir).po_lines
+    P.export_tables({"po_lines": lines}, scratch, compression="gzip")
+    files = [name for name in os.listdir(os.path.join(scratch, "po_lines.csv")) if name.startswith("part-")]
+    assert files and all(name.endswith(".csv.gz") for name in files)
+    assert rows_of(read_csv_export(spark, os.path.join(scratch, "po_lines.csv"), PO_LINES)) == rows_of(lines.replace("", None))
