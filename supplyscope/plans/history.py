@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from supplyscope.functions.casts import strict_date
 from supplyscope.functions.text import clean_text
-from supplyscope.operators.dedup import dedup_by_key, sql_dedup
+from supplyscope.operators.dedup import MOST_REPEATED, dedup_by_key, sql_dedup
 from supplyscope.plans.cleanse import cleanse_po_lines, cleanse_receipts, cleanse_suppliers
 from supplyscope.session import stored
 from supplyscope.sources.specs import RECEIPTS, SUPPLIERS
@@ -91,6 +91,35 @@ def replace_rows(table: DataFrame, key: str, rows: DataFrame) -> DataFrame:
     return table.join(known, F.col(key).eqNullSafe(F.col("_key")), "left_anti").unionByName(rows.select(table.columns))
 
 
+def with_files(table: DataFrame) -> DataFrame:
+    """A table as read from its files, with a number for the file of each row."""
+    return table.withColumn("_file", F.xxhash64(F.input_file_name()))
+
+
+def part_replaced(table: DataFrame, key: str, rows: DataFrame, *also: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of a large stored table whose ``key`` is not in ``rows``, and the
+    key and ``also`` columns of all others.
+
+    Only keys move to be compared.  A file whose rows are all replaced, as those of a
+    batch that is applied again, is left out whole.  Elsewhere the hashes of replaced
+    keys go to every task, and rows that share one are compared by key.  Where very
+    many are replaced one by one, all rows move.  ``table`` comes from its files or
+    from :func:`with_files`."""
+    filed = table if "_file" in table.columns else with_files(table)
+    keys, same = rows.select(F.col(key).alias("_key")), F.col(key).eqNullSafe(F.col("_key"))
+    replaced = stored(filed.select(key, *also, "_file").join(keys, same, "left_semi"), "replaced-keys")
+    hits = replaced.groupBy("_file").agg(F.count(F.lit(1)).alias("_hits"))
+    held = filed.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    whole = F.broadcast(stored(held.join(hits, "_file").where("_rows = _hits").select("_file"), "replaced-files"))
+    single = stored(replaced.join(whole, "_file", "left_anti").select(F.xxhash64(key).alias("_hash")).distinct(), "replaced-hashes")
+    rest = filed.join(whole, "_file", "left_anti").drop("_file")
+    if single.count() > MOST_REPEATED:
+        return rest.join(keys, same, "left_anti"), replaced.drop("_file")
+    single, alike = F.broadcast(single), F.xxhash64(key) == F.col("_hash")
+    kept = rest.join(single, alike, "left_anti").unionByName(rest.join(single, alike, "left_semi").join(keys, same, "left_anti"))
+    return kept, replaced.drop("_file")
+
+
 def upsert_po_lines(
     store: TableStore, batch_staged: DataFrame, stg_contracts: DataFrame, load_ts=None, layer: str = "dds", table: str = "po_lines"
 ) -> DataFrame:
@@ -101,7 +130,9 @@ def upsert_po_lines(
     Applying a batch again changes nothing."""
     merged = cleanse_po_lines(batch_staged, stg_contracts, load_ts, contract_match="exists")
     if store.exists(layer, table):
-        merged = replace_rows(store.read(layer, table), "po_line_id", stored(merged, "line-batch"))
+        merged = stored(merged, "line-batch")
+        kept, _ = part_replaced(store.read(layer, table), "po_line_id", merged)
+        merged = kept.unionByName(merged.select(kept.columns))
     store.replace_layer(layer, {table: merged})
     return store.read(layer, table)
 

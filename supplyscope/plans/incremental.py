@@ -29,7 +29,7 @@ from supplyscope.plans.cleanse import (
     now_load_ts,
     typed_columns,
 )
-from supplyscope.plans.history import merge_supplier_versions, replace_rows
+from supplyscope.plans.history import merge_supplier_versions, part_replaced, replace_rows, with_files
 from supplyscope.plans.marts import REPORT_ORDER, in_report_order, line_receipt_facts, marts_from_facts, spend_facts
 from supplyscope.session import stored
 from supplyscope.sources.csv import try_read_csv_export
@@ -49,8 +49,8 @@ def _distinct(name: str, *columns: DataFrame) -> DataFrame:
 
 
 def _merge_lines(pending: PendingWrites, batch: dict[str, DataFrame], name: str, load_ts) -> DataFrame:
-    """Write the cleansed lines after the batch; returns the ids of lines that
-    were cleansed or flagged again."""
+    """Write the cleansed lines after the batch; returns those that were cleansed
+    or flagged again."""
     contract_rows = pending.read("dds_inputs", "contract_rows")
     before = contract_rows.where(F.col("batch") == name)
     contract_rows = contract_rows.where(F.col("batch") != name).unionByName(
@@ -59,16 +59,18 @@ def _merge_lines(pending: PendingWrites, batch: dict[str, DataFrame], name: str,
     cited = _distinct("touched-contracts", batch["contracts"].select("contract_id"), before.select("contract_id"))
     pending.write("dds_inputs", "contract_rows", contract_rows)
 
-    old = pending.read("dds", "po_lines")
+    old, cited = with_files(pending.read("dds", "po_lines")), cited.where("contract_id IS NOT NULL")
     kept = deduplicate(batch["po_lines"], PO_LINES)
     incoming = stored(kept.select(*typed_columns(kept, PO_LINES)), "incoming-lines")
     # Contract rows repeat a line; one copy is enough to flag it again.
-    again = _among(_among(old, "contract_id", cited.where("contract_id IS NOT NULL")), "po_line_id", incoming.select("po_line_id"), "left_anti")
+    again = _among(_among(old, "contract_id", cited), "po_line_id", incoming.select("po_line_id"), "left_anti")
     typed = incoming.unionByName(again.select(incoming.columns).dropDuplicates(["po_line_id"]))
     flagged = flag_lines(typed, pending.read("dds_inputs", "contract_rows")).withColumn("load_dttm", load_ts_column(load_ts))
     flagged = stored(flagged, "flagged-lines")
-    pending.write("dds", "po_lines", replace_rows(old, "po_line_id", flagged))
-    return flagged.select("po_line_id")
+    # Lines that cite a touched contract are replaced or flagged again, all of them.
+    kept, _ = part_replaced(_among(old, "contract_id", cited, "left_anti"), "po_line_id", incoming)
+    pending.write("dds", "po_lines", kept.unionByName(flagged.select(kept.columns)))
+    return flagged
 
 
 def apply_batch(store: TableStore, batch: dict[str, DataFrame], name: str, load_ts=None) -> None:
@@ -89,17 +91,20 @@ def apply_batch(store: TableStore, batch: dict[str, DataFrame], name: str, load_
     pending.write("dds", "departments", replace_rows(old["departments"], "dept_id", cleanse_departments(batch["departments"], load_ts)))
     pending.write("dds", "contracts", replace_rows(old["contracts"], "contract_id", cleanse_contracts(batch["contracts"], load_ts)))
     receipts = stored(cleanse_receipts(batch["receipts_qc"], load_ts), "incoming-receipts")
-    pending.write("dds", "receipts_qc", replace_rows(old["receipts_qc"], "receipt_id", receipts))
+    kept, replaced = part_replaced(old["receipts_qc"], "receipt_id", receipts, "po_line_id")
+    pending.write("dds", "receipts_qc", kept.unionByName(receipts.select(kept.columns)))
     relined = _merge_lines(pending, batch, name, load_ts)
 
-    moved = _among(old["receipts_qc"], "receipt_id", receipts.select("receipt_id")).select("po_line_id")
-    touched = _distinct("touched-lines", relined, receipts.select("po_line_id"), moved)
+    touched = _distinct("touched-lines", relined.select("po_line_id"), receipts.select("po_line_id"), replaced.select("po_line_id"))
     lines = pending.read("dds", "po_lines")
     old_facts = store.read("dm_facts", "line_receipt_facts")
-    new_facts = stored(line_receipt_facts(_among(lines, "po_line_id", touched), _among(pending.read("dds", "receipts_qc"), "po_line_id", touched)), "new-facts")
-    pending.write("dm_facts", "line_receipt_facts", _among(old_facts, "po_line_id", touched, "left_anti").unionByName(new_facts))
+    # Lines without an id have no facts; a plain join leaves rows where the facts need them.
+    ids = touched.where("po_line_id IS NOT NULL")
+    new_facts = line_receipt_facts(*[t.join(ids, "po_line_id", "left_semi") for t in (lines, pending.read("dds", "receipts_qc"))])
+    pending.write("dm_facts", "line_receipt_facts", old_facts.join(ids, "po_line_id", "left_anti").unionByName(new_facts))
 
-    owners = [_among(old["po_lines"], "po_line_id", touched).select("supplier_id"), _among(lines, "po_line_id", touched).select("supplier_id")]
+    # Touched lines that were not written anew have the supplier they had.
+    owners = [_among(old["po_lines"], "po_line_id", touched).select("supplier_id"), relined.select("supplier_id")]
     suppliers = _distinct("touched-suppliers", *owners, batch["suppliers"].select("supplier_id"))
     old_spend = store.read("dm_facts", "spend_facts")
     new_spend = spend_facts(_among(lines, "supplier_id", suppliers))

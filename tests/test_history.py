@@ -82,3 +82,28 @@ def test_line_upsert_replaces_by_id_and_repeats_cleanly(spark, scratch):
     again = rows_of(H.upsert_po_lines(store, batch, contracts).select("po_line_id", "amount", "po_status"))
     assert first == again
     assert [r[0] for r in first] == ["L1", "L2", "L3"] and first[0][2] == "Закрыт"
+
+
+def _keys(spark, *keys):
+    return spark.createDataFrame([(k,) for k in keys], "id string")
+
+
+def test_replaced_rows_are_found_by_key_and_by_whole_file(spark, scratch, monkeypatch):
+    for n, keys in enumerate((["a", "b", None], ["c", "d"], ["e", "e", "f"])):
+        _keys(spark, *keys).selectExpr("id", f"{n} AS n").coalesce(1).write.mode("append").parquet(scratch)
+    table = spark.read.parquet(scratch)
+    cases = [("c", "d", "x"), ("c", "d", None, "e"), ("x",), ("a", "b", "c", "d", "e", "f", None)]
+    for most in (H.MOST_REPEATED, 0):
+        monkeypatch.setattr(H, "MOST_REPEATED", most)
+        for keys in cases:
+            kept, replaced = H.part_replaced(table, "id", _keys(spark, *keys), "n")
+            rows = [("a", 0), ("b", 0), ("c", 1), ("d", 1), ("e", 2), ("e", 2), ("f", 2), (None, 0)]
+            assert rows_of(kept) == [r for r in rows if r[0] not in keys]
+            assert rows_of(replaced) == [r for r in rows if r[0] in keys]
+
+
+def test_stored_rows_stay_where_they_are_when_a_few_are_replaced(spark, scratch):
+    _keys(spark, *"abcdefgh").selectExpr("id", "repeat(id, 9) AS wide").write.mode("append").parquet(scratch)
+    kept, _ = H.part_replaced(spark.read.parquet(scratch), "id", _keys(spark, "a", "b"))
+    moved = [line for line in kept._jdf.queryExecution().optimizedPlan().toString().splitlines() if "LeftAnti" in line]
+    assert any("_hash" in line and "rightHint=(strategy=broadcast)" in line for line in moved)
