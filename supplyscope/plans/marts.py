@@ -94,9 +94,10 @@ def reason_label(col: Column) -> Column:
 
 def line_receipt_facts(lines: DataFrame, receipts: DataFrame) -> DataFrame:
     """The shared input of the lateness and reject marts: one row per
-    received order line and reject reason, with the line's supplier and
-    promised date, its number of line rows (``copies``), the last receipt
-    date and the received and rejected quantity of those receipts.
+    received order line, with its supplier and promised date, its number of
+    line rows (``copies``), its last receipt date and, in ``reasons``, the
+    received and rejected quantity per reject reason.  No mart has to bring
+    the rows of a line together again.
 
     Both sides are hash-partitioned on ``po_line_id`` once (receipts
     explicitly, since their deduplication partitioned them on the receipt
@@ -105,7 +106,7 @@ def line_receipt_facts(lines: DataFrame, receipts: DataFrame) -> DataFrame:
     line row repeated k times (its contract staged k times) has ``copies`` k
     and counts k times in every mart, as a join of line rows would.
     """
-    per_reason = (
+    per_line = (
         receipts.where(F.col("po_line_id").isNotNull())
         .repartition("po_line_id")
         .groupBy("po_line_id", reason_label(F.col("reject_reason")).alias("reject_reason"))
@@ -114,6 +115,11 @@ def line_receipt_facts(lines: DataFrame, receipts: DataFrame) -> DataFrame:
             F.sum("qty_received").cast("bigint").alias("qty_received"),
             F.sum("qty_rejected").cast("bigint").alias("qty_rejected"),
         )
+        .groupBy("po_line_id")
+        .agg(
+            F.max("last_receipt_date").alias("last_receipt_date"),
+            F.collect_list(F.struct("reject_reason", "qty_received", "qty_rejected")).alias("reasons"),
+        )
     )
     # Copies of one line id share its supplier and promised date; keying the
     # count by the line id alone reuses a partitioning on it when the lines
@@ -127,7 +133,12 @@ def line_receipt_facts(lines: DataFrame, receipts: DataFrame) -> DataFrame:
             F.max("promised_delivery_date").alias("promised_delivery_date"),
         )
     )
-    return copies.join(per_reason, "po_line_id")
+    return copies.join(per_line, "po_line_id")
+
+
+def _by_reason(facts: DataFrame) -> DataFrame:
+    """A row per received order line and reject reason."""
+    return facts.select("supplier_id", "copies", F.inline("reasons"))
 
 
 def spend_facts(lines: DataFrame) -> DataFrame:
@@ -137,11 +148,8 @@ def spend_facts(lines: DataFrame) -> DataFrame:
 
 
 def supplier_delay_from_facts(facts: DataFrame, suppliers: DataFrame) -> DataFrame:
-    per_line = facts.groupBy("po_line_id", "supplier_id", "promised_delivery_date", "copies").agg(
-        F.max("last_receipt_date").alias("last_receipt_date")
-    )
     late = delay_days(F.col("last_receipt_date"), F.col("promised_delivery_date"))
-    agg = per_line.withColumn("delay_days", late).groupBy("supplier_id").agg(
+    agg = facts.withColumn("delay_days", late).groupBy("supplier_id").agg(
         F.sum("copies").cast("bigint").alias("lines_total"),
         F.sum(F.when(F.col("delay_days") > 0, F.col("copies")).otherwise(0)).cast("bigint").alias("lines_delayed"),
         F.sum(F.col("delay_days") * F.col("copies")).cast("bigint").alias("_delay_sum"),
@@ -168,7 +176,7 @@ def supplier_delay(lines: DataFrame, receipts: DataFrame, suppliers: DataFrame)
 
 
 def supplier_rejects_from_facts(facts: DataFrame, suppliers: DataFrame) -> DataFrame:
-    agg = facts.groupBy("supplier_id").agg(
+    agg = _by_reason(facts).groupBy("supplier_id").agg(
         F.sum(F.col("qty_received") * F.col("copies")).cast("bigint").alias("qty_received_total"),
         F.sum(F.col("qty_rejected") * F.col("copies")).cast("bigint").alias("qty_rejected_total"),
     )
@@ -190,7 +198,7 @@ def supplier_rejects(receipts: DataFrame, lines: DataFrame, suppliers: DataFrame
 
 
 def supplier_reject_reasons_from_facts(facts: DataFrame, suppliers: DataFrame) -> DataFrame:
-    agg = facts.groupBy("supplier_id", "reject_reason").agg(
+    agg = _by_reason(facts).groupBy("supplier_id", "reject_reason").agg(
         F.sum(F.col("qty_rejected") * F.col("copies")).cast("bigint").alias("qty_rejected_total")
     )
     named = lookup(agg, suppliers, "supplier_id", ["supplier_name"])
