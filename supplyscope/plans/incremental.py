@@ -3,7 +3,9 @@
 The outcome is that of a full refresh over all batches, but the work follows the
 batch: only its rows are cleansed, only order lines that it touches are flagged
 and joined with receipts again, and only the marts' rows of suppliers behind such
-lines are computed anew.  Everything else is copied from the stored tables.
+lines are computed anew.  Everything else is copied from the stored tables.  Only
+where a batch touches a large share of the lines are the facts of all lines joined
+again, from the stored cleansed tables, as that moves fewer rows.
 
 What a batch touches:
 
@@ -36,6 +38,9 @@ from supplyscope.sources.csv import try_read_csv_export
 from supplyscope.sources.specs import ALL_SPECS, PO_LINES
 from supplyscope.sources.tables import PendingWrites, TableStore
 
+#: The share of touched order lines above which the facts of all lines are made anew.
+MOST_TOUCHED = 0.1
+
 
 def _among(rows: DataFrame, column: str, keys: DataFrame, kind: str = "left_semi") -> DataFrame:
     """Rows whose ``column`` is (or with ``left_anti`` is not) in ``keys``, NULL included."""
@@ -96,12 +101,15 @@ def apply_batch(store: TableStore, batch: dict[str, DataFrame], name: str, load_
     relined = _merge_lines(pending, batch, name, load_ts)
 
     touched = _distinct("touched-lines", relined.select("po_line_id"), receipts.select("po_line_id"), replaced.select("po_line_id"))
-    lines = pending.read("dds", "po_lines")
-    old_facts = store.read("dm_facts", "line_receipt_facts")
-    # Lines without an id have no facts; a plain join leaves rows where the facts need them.
-    ids = touched.where("po_line_id IS NOT NULL")
-    new_facts = line_receipt_facts(*[t.join(ids, "po_line_id", "left_semi") for t in (lines, pending.read("dds", "receipts_qc"))])
-    pending.write("dm_facts", "line_receipt_facts", old_facts.join(ids, "po_line_id", "left_anti").unionByName(new_facts))
+    lines, all_receipts = pending.read("dds", "po_lines"), pending.read("dds", "receipts_qc")
+    if touched.count() > MOST_TOUCHED * lines.count():
+        new_facts = line_receipt_facts(lines, all_receipts)
+    else:
+        # Lines without an id have no facts; a plain join leaves rows where the facts need them.
+        ids = touched.where("po_line_id IS NOT NULL")
+        new_facts = line_receipt_facts(*[t.join(ids, "po_line_id", "left_semi") for t in (lines, all_receipts)])
+        new_facts = store.read("dm_facts", "line_receipt_facts").join(ids, "po_line_id", "left_anti").unionByName(new_facts)
+    pending.write("dm_facts", "line_receipt_facts", new_facts)
 
     # Touched lines that were not written anew have the supplier they had.
     owners = [_among(old["po_lines"], "po_line_id", touched).select("supplier_id"), relined.select("supplier_id")]

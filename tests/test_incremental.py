@@ -28,9 +28,12 @@ def contents(store):
     return tables | {name: rows_of(store.read("dm", name)) for name in REPORT_ORDER}
 
 
-def test_batches_equal_one_load_in_every_table(spark, odd_dir, scratch):
+@pytest.mark.parametrize("most_touched", [incremental.MOST_TOUCHED, 1000])
+def test_batches_equal_one_load_in_every_table(spark, odd_dir, scratch, monkeypatch, most_touched):
     """Tables with nulls and repeated keys, dealt by key into three batches, so that
-    contracts, lines and receipts arrive in every order."""
+    contracts, lines and receipts arrive in every order; facts are made anew for all
+    lines or for touched ones."""
+    monkeypatch.setattr(incremental, "MOST_TOUCHED", most_touched)
     staged = read_staged(spark, odd_dir)
     part = {name: F.abs(F.hash(F.coalesce(F.col(key), F.lit("")))) % 3 for name, key in KEYS.items()}
     batches = [{name: staged.get(name).where(part[name] == i) for name in KEYS} for i in range(3)]
